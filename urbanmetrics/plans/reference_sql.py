@@ -1,0 +1,15 @@
+"""Load the reference SQL files that sit beside the jobs (used by tests)."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def load_sql(name: str, **params) -> str:
+    """Text of ``<name>.sql`` in this folder with ``{param}`` placeholders filled."""
+    text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
+    for k, v in params.items():
+        text = text.replace("{" + k + "}", str(v))
+    return text
