@@ -93,3 +93,37 @@ def ensure_spark_checkpoint(spark: SparkSession) -> None:
             spark.sparkContext.setCheckpointDir(root)
     except Exception:
         pass
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Operators that run Python (entity decoding, sentiment scoring,
+    tessellation) call this before building their plan.  The package is
+    zipped once per application into the shared folder and registered with
+    ``addPyFile``; nothing happens when it is already importable there.
+    """
+    import zipfile
+    from pathlib import Path
+
+    try:
+        key = spark.sparkContext.applicationId
+    except Exception:
+        key = "connect"
+    if key in _SHIPPED:
+        return
+    package_dir = Path(__file__).resolve().parent
+    folder = new_run_folder(spark, "pyfiles").replace("file:", "")
+    archive = os.path.join(folder, "urbanmetrics.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package_dir.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts and path.suffix in (".py", ".sql"):
+                zf.write(path, path.relative_to(package_dir.parent).as_posix())
+    try:
+        spark.sparkContext.addPyFile(archive)
+    except Exception:
+        spark.addArtifacts(archive, pyfile=True)
+    _SHIPPED.add(key)
