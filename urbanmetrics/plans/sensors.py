@@ -13,6 +13,7 @@ from urbanmetrics.operators import constraints
 from urbanmetrics.operators.codes import known_codes
 from urbanmetrics.operators.grid import first_observation_day, flatten_payloads
 from urbanmetrics.operators.joins import bounded_broadcast
+from urbanmetrics.sources.feeds import station_catalog
 from urbanmetrics.operators.profile import hourly_completeness as _completeness, null_profile as _null_profile, \
     value_counts
 from urbanmetrics.tables import Tables
@@ -191,3 +192,8 @@ def weekly_air_report(spark: SparkSession, tables: str, as_of="2024-01-15") -> D
     metrics = bounded_broadcast(t.dim_metric.select("metric_id", "metric_name"))
     out = facts.join(stations, "station_id").join(metrics, "metric_id")
     return out.select("date", "station_id", "station_name", "district_name", "metric_id", "metric_name", "measure")
+
+
+def read_noise_station_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """The noise station catalog with numeric code and start day."""
+    return station_catalog(Tables(spark, tables).noise_stations)
