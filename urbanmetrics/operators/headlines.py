@@ -13,7 +13,7 @@ from __future__ import annotations
 import html as _html
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from urbanmetrics.functions.links import link_date
 from urbanmetrics.session import ship_package
@@ -29,7 +29,7 @@ NO_DESCRIPTION = "No description found."
 FETCH_ERROR = "Error: Unable to fetch the webpage with status code "
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _unescape(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else _html.unescape(v))
 
