@@ -64,6 +64,6 @@ def stamp_date(name) -> Column:
 def day_spine(spark, start, end):
     """One row per day of the closed range ``[start, end]``; empty when start > end."""
     s, e = to_day(start), to_day(end)
-    df = spark.range(1).select(
-        F.explode(F.sequence(F.lit(s), F.lit(e), F.expr("interval 1 day"))).alias("day"))
-    return df.where(F.lit(s <= e))
+    if s > e:
+        return spark.range(0).select(F.lit(None).cast("date").alias("day"))
+    return spark.range(1).select(F.explode(F.sequence(F.lit(s), F.lit(e), F.expr("interval 1 day"))).alias("day"))
