@@ -6,16 +6,17 @@ distance is Euclidean, as on the map.
 Both operators are distributed and exact without comparing every pair of
 sites.  Sites are hashed into square buckets sized to the site density of
 their group; a site only looks at sites in the ring of buckets around its own
-(``ring`` buckets in every direction).  A result is *verified* when no site
+(``RING`` buckets in every direction).  A result is *verified* when no site
 outside the ring can change it:
 
-* a cell is final when its farthest vertex lies within ``ring * size / 2`` of
-  its site, because a site at least ``ring * size`` away can only cut a cell
+* a cell is final when its farthest vertex lies within ``RING * size / 2`` of
+  its site, because a site at least ``RING * size`` away can only cut a cell
   whose vertices are more than half that distance out;
-* a nearest station is final when it is closer than ``ring * size``.
+* a nearest station is final when it is closer than ``RING * size``.
 
-Unverified sites go round again with the ring doubled, so sparse or
-irregular layouts cost extra rounds, never wrong answers, and no limit is
+Unverified sites go round again on a grid twice as coarse, so each round
+probes the same number of buckets, sparse or irregular layouts cost a few
+more (logarithmically many) rounds, never wrong answers, and no limit is
 placed on how many candidates a site may have.
 """
 
@@ -31,7 +32,9 @@ from urbanmetrics.session import ensure_spark_checkpoint, ship_package
 
 VERTEX_TYPE = T.ArrayType(T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())]))
 PAD = 0.2
-FIRST_RING = 2
+RING = 2
+# Smallest bucket side in degrees (about 100 m), for degenerate extents.
+MIN_SIZE = 1e-3
 
 
 def _clip(poly, ax, ay, b):
@@ -101,12 +104,11 @@ def polygon_area(poly) -> float:
     return abs(s) / 2.0
 
 
-def _cells_udf(ring: int):
+def _cells_udf():
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             verts, areas, ok = [], [], []
-            for sx, sy, size, cands in zip(pdf["x"], pdf["y"], pdf["_size"], pdf["_cands"]):
-                half = ring * size
+            for sx, sy, half, cands in zip(pdf["x"], pdf["y"], pdf["_reach"], pdf["_cands"]):
                 pts = [(c["cx"], c["cy"]) for c in cands] if cands is not None else []
                 poly, radius = cell_around(float(sx), float(sy), pts, half)
                 verified = radius <= half / 2.0
@@ -144,7 +146,7 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
         (F.min("y") - pad).alias("_y0"), (F.max("y") + pad).alias("_y1"), F.count(F.lit(1)).alias("_n"))
     # Bucket side: about one site per bucket on average.
     size = F.sqrt((F.col("_x1") - F.col("_x0")) * (F.col("_y1") - F.col("_y0")) / (F.col("_n") + 4))
-    bounds = bounds.withColumn("_size", F.greatest(size, F.lit(1e-9)))
+    bounds = bounds.withColumn("_size", F.greatest(size, F.lit(MIN_SIZE)))
     corners = bounds.select(*g, F.explode(F.array(
         F.struct(F.col("_x0").alias("x"), F.col("_y0").alias("y")),
         F.struct(F.col("_x1").alias("x"), F.col("_y0").alias("y")),
@@ -153,31 +155,34 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
         *g, F.col("_c.x").alias("x"), F.col("_c.y").alias("y"))
     everything = (locs.withColumn("_corner", F.lit(False))
                   .unionByName(corners.withColumn("_corner", F.lit(True))))
-    everything = everything.join(bounds.select(*g, "_x0", "_y0", "_size"), g)
-    everything = (everything.withColumn("_bx", F.floor((F.col("x") - F.col("_x0")) / F.col("_size")))
-                  .withColumn("_by", F.floor((F.col("y") - F.col("_y0")) / F.col("_size")))
-                  .drop("_x0", "_y0")).checkpoint()
-    buckets = everything.select(*g, "_bx", "_by", F.col("x").alias("cx"), F.col("y").alias("cy"))
-    pending = everything.where(~F.col("_corner")).select(*g, "x", "y", "_size", "_bx", "_by")
+    everything = everything.join(bounds.select(*g, "_x0", "_y0", "_size"), g).checkpoint()
+    pending = everything.where(~F.col("_corner")).select(*g, "x", "y", "_x0", "_y0", "_size")
     done = []
-    ring = FIRST_RING
+    scale = 1
     while True:
-        probe = (pending.withColumn("_qx", F.explode(F.sequence(F.col("_bx") - ring, F.col("_bx") + ring)))
-                 .withColumn("_qy", F.explode(F.sequence(F.col("_by") - ring, F.col("_by") + ring))))
-        near = probe.join(buckets.withColumnRenamed("_bx", "_qx").withColumnRenamed("_by", "_qy"),
-                          g + ["_qx", "_qy"])
-        grouped = near.groupBy(*g, "x", "y", "_size", "_bx", "_by").agg(
-            F.collect_list(F.struct("cx", "cy")).alias("_cands"))
+        def bucketed(df):
+            size = F.col("_size") * scale
+            return (df.withColumn("_bx", F.floor((F.col("x") - F.col("_x0")) / size))
+                    .withColumn("_by", F.floor((F.col("y") - F.col("_y0")) / size)))
+        buckets = bucketed(everything).select(*g, F.col("_bx").alias("_qx"), F.col("_by").alias("_qy"),
+                                              F.col("x").alias("cx"), F.col("y").alias("cy"))
+        probe = (bucketed(pending)
+                 .withColumn("_qx", F.explode(F.sequence(F.col("_bx") - RING, F.col("_bx") + RING)))
+                 .withColumn("_qy", F.explode(F.sequence(F.col("_by") - RING, F.col("_by") + RING))))
+        near = probe.join(buckets, g + ["_qx", "_qy"])
+        grouped = (near.groupBy(*g, "x", "y", "_x0", "_y0", "_size")
+                   .agg(F.collect_list(F.struct("cx", "cy")).alias("_cands"))
+                   .withColumn("_reach", F.col("_size") * (scale * RING)))
         fields = [f for f in grouped.schema.fields if f.name != "_cands"]
         schema = T.StructType(fields + [T.StructField("vertices", VERTEX_TYPE),
                                         T.StructField("area", T.DoubleType()),
                                         T.StructField("_verified", T.BooleanType())])
-        cells = grouped.mapInPandas(_cells_udf(ring), schema).checkpoint()
+        cells = grouped.mapInPandas(_cells_udf(), schema).checkpoint()
         done.append(cells.where(F.col("_verified")).select(*g, "x", "y", "vertices", "area"))
-        pending = cells.where(~F.col("_verified")).select(*g, "x", "y", "_size", "_bx", "_by")
+        pending = cells.where(~F.col("_verified")).select(*g, "x", "y", "_x0", "_y0", "_size")
         if pending.isEmpty():
             break
-        ring *= 2
+        scale *= 2
     result = done[0]
     for d in done[1:]:
         result = result.unionByName(d)
@@ -201,35 +206,36 @@ def nearest_sites(points: DataFrame, sites: DataFrame, point_key: str = "point_i
     ext = s.agg(F.min("x").alias("_x0"), F.max("x").alias("_x1"), F.min("y").alias("_y0"),
                 F.max("y").alias("_y1"), F.count(F.lit(1)).alias("_n"))
     size = F.greatest(F.sqrt(F.greatest((F.col("_x1") - F.col("_x0")) * (F.col("_y1") - F.col("_y0")),
-                                        F.lit(1e-12)) / F.col("_n")), F.lit(1e-6))
+                                        F.lit(0.0)) / F.col("_n")), F.lit(MIN_SIZE))
     # One row: the grid origin and bucket side, joined to every row on a constant key.
     grid = F.broadcast(ext.select(F.lit(0).alias("_k"), "_x0", "_y0", size.alias("_size")))
-
-    def bucket(df):
-        return (df.withColumn("_k", F.lit(0)).join(grid, "_k")
-                .withColumn("_bx", F.floor((F.col("x") - F.col("_x0")) / F.col("_size")))
-                .withColumn("_by", F.floor((F.col("y") - F.col("_y0")) / F.col("_size"))))
-
-    site_b = bucket(s).select("_bx", "_by", "station_id", F.col("x").alias("sx"), F.col("y").alias("sy"))
-    pending = bucket(points.select(point_key, F.col("x").cast("double"), F.col("y").cast("double"))) \
-        .select(point_key, "x", "y", "_size", "_bx", "_by").checkpoint()
+    sites_g = s.withColumn("_k", F.lit(0)).join(grid, "_k").drop("_k").checkpoint()
+    pending = (points.select(point_key, F.col("x").cast("double"), F.col("y").cast("double"))
+               .withColumn("_k", F.lit(0)).join(grid, "_k").drop("_k").checkpoint())
     done = []
-    ring = FIRST_RING
+    scale = 1
     while True:
-        probe = (pending.withColumn("_qx", F.explode(F.sequence(F.col("_bx") - ring, F.col("_bx") + ring)))
-                 .withColumn("_qy", F.explode(F.sequence(F.col("_by") - ring, F.col("_by") + ring))))
-        near = probe.join(site_b.withColumnRenamed("_bx", "_qx").withColumnRenamed("_by", "_qy"), ["_qx", "_qy"])
+        def bucketed(df):
+            size = F.col("_size") * scale
+            return (df.withColumn("_bx", F.floor((F.col("x") - F.col("_x0")) / size))
+                    .withColumn("_by", F.floor((F.col("y") - F.col("_y0")) / size)))
+        site_b = bucketed(sites_g).select(F.col("_bx").alias("_qx"), F.col("_by").alias("_qy"), "station_id",
+                                          F.col("x").alias("sx"), F.col("y").alias("sy"))
+        probe = (bucketed(pending)
+                 .withColumn("_qx", F.explode(F.sequence(F.col("_bx") - RING, F.col("_bx") + RING)))
+                 .withColumn("_qy", F.explode(F.sequence(F.col("_by") - RING, F.col("_by") + RING))))
+        near = probe.join(site_b, ["_qx", "_qy"])
         d2 = (F.col("sx") - F.col("x")) ** 2 + (F.col("sy") - F.col("y")) ** 2
         best = near.groupBy(point_key).agg(F.min(F.struct(d2.alias("d2"), F.col("station_id"))).alias("_b"))
-        cand = pending.join(best, point_key, "left").withColumn("_reach", F.col("_size") * ring)
+        cand = pending.join(best, point_key, "left").withColumn("_reach", F.col("_size") * (scale * RING))
         cand = cand.withColumn("_ok", F.col("_b").isNotNull() & (F.sqrt(F.col("_b.d2")) < F.col("_reach")))
         cand = cand.checkpoint()
         done.append(cand.where("_ok").select(point_key, F.col("_b.station_id").alias("station_id"),
                                              F.sqrt(F.col("_b.d2")).alias("distance")))
-        pending = cand.where(~F.col("_ok")).select(point_key, "x", "y", "_size", "_bx", "_by")
+        pending = cand.where(~F.col("_ok")).select(point_key, "x", "y", "_x0", "_y0", "_size")
         if pending.isEmpty():
             break
-        ring *= 2
+        scale *= 2
     result = done[0]
     for d in done[1:]:
         result = result.unionByName(d)
