@@ -41,3 +41,14 @@ def hourly_completeness(feed_name: str, raw: DataFrame) -> DataFrame:
         F.max("_hours").cast("int").alias("best_hours"))
     return out.select(F.lit(feed_name).alias("feed"), "ESTACION", "MAGNITUD", "data_day", "rows", "landings",
                       "best_hours", (F.col("best_hours") == 24).cast("int").alias("full_days"))
+
+
+def preview(df: DataFrame, order: list[str], n: int = 5, last: bool = False) -> DataFrame:
+    """First (or last) ``n`` rows by an explicit order: a top-k, never a full sort to the driver."""
+    keys = [F.col(c).desc() if last else F.col(c).asc() for c in order]
+    return df.orderBy(*keys).limit(n)
+
+
+def peak_level(df: DataFrame, column: str) -> DataFrame:
+    """Largest value of one column as a one-row table."""
+    return df.agg(F.max(column).alias(f"max_{column}"))

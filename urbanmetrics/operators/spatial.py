@@ -240,3 +240,15 @@ def nearest_sites(points: DataFrame, sites: DataFrame, point_key: str = "point_i
     for d in done[1:]:
         result = result.unionByName(d)
     return result
+
+
+def padded_bounds(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFrame:
+    """Per group, the sites' extent widened by ``pad`` on every side."""
+    g = list(group_cols)
+    return sites.groupBy(*g).agg((F.min("x") - pad).alias("x_min"), (F.max("x") + pad).alias("x_max"),
+                                 (F.min("y") - pad).alias("y_min"), (F.max("y") + pad).alias("y_max"))
+
+
+def stations_with_data(stations: DataFrame, facts: DataFrame) -> DataFrame:
+    """Stations that appear in a set of facts (a semi join)."""
+    return stations.join(facts.select("station_id"), "station_id", "left_semi")
