@@ -4,6 +4,7 @@ import datetime as dt
 import math
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings, strategies as st
 
 from urbanmetrics.operators.keys import assign_measure_ids
@@ -37,9 +38,17 @@ def test_shared_site_shares_cell(spark):
     assert rows[1].vertices == rows[2].vertices and rows[1].area == rows[2].area
 
 
+@pytest.fixture(params=["whole-group", "bucketed"])
+def small_group(request, monkeypatch):
+    import urbanmetrics.operators.spatial as spatial
+    if request.param == "bucketed":
+        monkeypatch.setattr(spatial, "SMALL_GROUP", 2)
+    return request.param
+
+
 @SLOW
 @given(coords)
-def test_cells_match_brute_force_and_are_voronoi(spark, pts):
+def test_cells_match_brute_force_and_are_voronoi(spark, small_group, pts):
     points = [(x / 100.0, y / 100.0) for x, y in pts]
     df = spark.createDataFrame([(i, p[0], p[1]) for i, p in enumerate(points)], "station_id bigint, x double, y double")
     got = {r.station_id: r for r in voronoi_cells(df).collect()}

@@ -34,7 +34,7 @@ def map_codes(df: DataFrame, code_map: DataFrame, feed: str, kind: str, code_col
     """
     key = key_alias or KEY_FOR_KIND[kind]
     tmp = f"_code_{kind}"
-    lookup = bounded_broadcast(code_lookup(code_map, feed, kind, tmp, key))
+    lookup = bounded_broadcast(code_lookup(code_map, feed, kind, tmp, key), bounded_by=code_map)
     code = F.col(code_col) if isinstance(code_col, str) else code_col
     return df.join(lookup, code == F.col(tmp), "left").drop(tmp)
 

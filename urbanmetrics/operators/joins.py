@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, functions as F
 
 # Largest lookup side that is shipped whole to every task.  Dimensions, code
@@ -10,12 +12,31 @@ from pyspark.sql import DataFrame, functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+_COUNTS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def row_count(df: DataFrame) -> int:
+    """Row count of a lookup table, counted once per DataFrame object."""
+    try:
+        return _COUNTS[df]
+    except (KeyError, TypeError):
+        n = df.count()
+        try:
+            _COUNTS[df] = n
+        except TypeError:
+            pass
+        return n
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bounded_by: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only after counting that the side is within ``max_rows``.
 
-    Counting a small lookup table is one cheap job.  A side above the bound is
-    returned unchanged, so Spark (with adaptive execution) chooses a
-    shuffle-based join instead of shipping an unbounded table to every task.
+    Counting a small lookup table is one cheap job.  When ``bounded_by`` is
+    given, ``df`` is derived from it (a filter or projection of it), so its
+    count bounds ``df``'s and one count serves every lookup cut from the same
+    table.  A side above the bound is returned unchanged, so Spark (with
+    adaptive execution) chooses a shuffle-based join instead of shipping an
+    unbounded table to every task.
     """
-    n = df.count()
+    n = row_count(bounded_by if bounded_by is not None else df)
     return F.broadcast(df) if n <= max_rows else df

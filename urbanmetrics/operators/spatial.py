@@ -14,6 +14,10 @@ outside the ring can change it:
   whose vertices are more than half that distance out;
 * a nearest station is final when it is closer than ``RING * size``.
 
+Groups of at most ``SMALL_GROUP`` distinct sites skip the search: all their
+sites are candidates of each other, so the cells of such a group are computed
+together in one Arrow batch (bounded work: at most ``SMALL_GROUP``² pairs).
+
 Unverified sites go round again on a grid twice as coarse, so each round
 probes the same number of buckets, sparse or irregular layouts cost a few
 more (logarithmically many) rounds, never wrong answers, and no limit is
@@ -35,6 +39,8 @@ PAD = 0.2
 RING = 2
 # Smallest bucket side in degrees (about 100 m), for degenerate extents.
 MIN_SIZE = 1e-3
+# Groups with at most this many distinct sites are tessellated whole, without the bucketed search.
+SMALL_GROUP = 64
 
 
 def _clip(poly, ax, ay, b):
@@ -123,6 +129,32 @@ def _cells_udf():
     return run
 
 
+def _group_cells_udf(group_cols: list[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out_rows = []
+            for rec in pdf.to_dict("records"):
+                pts = [(p["x"], p["y"]) for p in rec["_pts"]]
+                x0, x1, y0, y1 = rec["_x0"], rec["_x1"], rec["_y0"], rec["_y1"]
+                corners = [(x0, y0), (x1, y0), (x1, y1), (x0, y1)]
+                everything = pts + corners
+                half = 2.0 * max(x1 - x0, y1 - y0, MIN_SIZE)
+                keys = {k: rec[k] for k in group_cols}
+                for sx, sy in pts:
+                    size = half
+                    poly, radius = cell_around(sx, sy, everything, size)
+                    # A vertex on the starting square means the square, not a site, bounded the
+                    # cell; cells of non-corner sites are bounded, so a larger square settles it.
+                    while radius >= size:
+                        size *= 8.0
+                        poly, radius = cell_around(sx, sy, everything, size)
+                    out_rows.append({**keys, "x": sx, "y": sy, "vertices": ordered_vertices(poly),
+                                     "area": polygon_area(poly)})
+            cols = list(group_cols) + ["x", "y", "vertices", "area"]
+            yield pd.DataFrame(out_rows, columns=cols)
+    return run
+
+
 def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFrame:
     """Nearest-site cells of every site, per group.
 
@@ -146,7 +178,18 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
         (F.min("y") - pad).alias("_y0"), (F.max("y") + pad).alias("_y1"), F.count(F.lit(1)).alias("_n"))
     # Bucket side: about one site per bucket on average.
     size = F.sqrt((F.col("_x1") - F.col("_x0")) * (F.col("_y1") - F.col("_y0")) / (F.col("_n") + 4))
-    bounds = bounds.withColumn("_size", F.greatest(size, F.lit(MIN_SIZE)))
+    bounds = bounds.withColumn("_size", F.greatest(size, F.lit(MIN_SIZE))).checkpoint()
+    small = bounds.where(F.col("_n") <= SMALL_GROUP)
+    grouped_small = (locs.join(small.select(*g, "_x0", "_x1", "_y0", "_y1"), g)
+                     .groupBy(*g, "_x0", "_x1", "_y0", "_y1")
+                     .agg(F.collect_list(F.struct("x", "y")).alias("_pts")))
+    key_fields = [grouped_small.schema[c] for c in g]
+    small_schema = T.StructType(key_fields + [T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType()),
+                                              T.StructField("vertices", VERTEX_TYPE),
+                                              T.StructField("area", T.DoubleType())])
+    small_cells = grouped_small.mapInPandas(_group_cells_udf(g), small_schema)
+    bounds = bounds.where(F.col("_n") > SMALL_GROUP)
+    locs = locs.join(bounds.select(*g), g, "left_semi")
     corners = bounds.select(*g, F.explode(F.array(
         F.struct(F.col("_x0").alias("x"), F.col("_y0").alias("y")),
         F.struct(F.col("_x1").alias("x"), F.col("_y0").alias("y")),
@@ -157,9 +200,9 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
                   .unionByName(corners.withColumn("_corner", F.lit(True))))
     everything = everything.join(bounds.select(*g, "_x0", "_y0", "_size"), g).checkpoint()
     pending = everything.where(~F.col("_corner")).select(*g, "x", "y", "_x0", "_y0", "_size")
-    done = []
+    done = [small_cells.select(*g, "x", "y", "vertices", "area")]
     scale = 1
-    while True:
+    while not pending.isEmpty():
         def bucketed(df):
             size = F.col("_size") * scale
             return (df.withColumn("_bx", F.floor((F.col("x") - F.col("_x0")) / size))
@@ -180,8 +223,6 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
         cells = grouped.mapInPandas(_cells_udf(), schema).checkpoint()
         done.append(cells.where(F.col("_verified")).select(*g, "x", "y", "vertices", "area"))
         pending = cells.where(~F.col("_verified")).select(*g, "x", "y", "_x0", "_y0", "_size")
-        if pending.isEmpty():
-            break
         scale *= 2
     result = done[0]
     for d in done[1:]:
