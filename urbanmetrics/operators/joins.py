@@ -40,3 +40,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bounded
     """
     n = row_count(bounded_by if bounded_by is not None else df)
     return F.broadcast(df) if n <= max_rows else df
+
+
+def python_parallelism(spark) -> int:
+    """Tasks to give a Python-heavy stage: at least the cluster's cores and the shuffle width."""
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        cores = 8
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def spread(df: DataFrame, *cols) -> DataFrame:
+    """Hash-spread rows over an explicit number of tasks before per-row Python work.
+
+    Adaptive execution coalesces small shuffles into one or two partitions,
+    which would leave a single Python worker doing all the clipping or
+    scoring; an explicit partition count keeps every core busy.
+    """
+    n = python_parallelism(df.sparkSession)
+    return df.repartition(n, *cols) if cols else df.repartition(n)

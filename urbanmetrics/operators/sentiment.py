@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from urbanmetrics.functions.links import polarity
+from urbanmetrics.operators.joins import spread
 from urbanmetrics.session import ship_package
 
 # Baseline lexicon of Spanish news words with a clear tone.  It exists so that
@@ -88,4 +89,4 @@ def score_distinct(df: DataFrame, text_col: str = "title",
                    model_factory: Callable[[], object] = lexicon_model) -> DataFrame:
     """``(text, label, score, sentiment)`` for each distinct non-NULL text."""
     distinct = df.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    return score_texts(distinct, text_col, model_factory)
+    return score_texts(spread(distinct, text_col), text_col, model_factory)

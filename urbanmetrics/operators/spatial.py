@@ -32,6 +32,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from urbanmetrics.operators.joins import spread
 from urbanmetrics.session import ensure_spark_checkpoint, ship_package
 
 VERTEX_TYPE = T.ArrayType(T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())]))
@@ -187,7 +188,7 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
     small_schema = T.StructType(key_fields + [T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType()),
                                               T.StructField("vertices", VERTEX_TYPE),
                                               T.StructField("area", T.DoubleType())])
-    small_cells = grouped_small.mapInPandas(_group_cells_udf(g), small_schema)
+    small_cells = spread(grouped_small, *g).mapInPandas(_group_cells_udf(g), small_schema)
     bounds = bounds.where(F.col("_n") > SMALL_GROUP)
     locs = locs.join(bounds.select(*g), g, "left_semi")
     corners = bounds.select(*g, F.explode(F.array(
@@ -220,7 +221,7 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
         schema = T.StructType(fields + [T.StructField("vertices", VERTEX_TYPE),
                                         T.StructField("area", T.DoubleType()),
                                         T.StructField("_verified", T.BooleanType())])
-        cells = grouped.mapInPandas(_cells_udf(), schema).checkpoint()
+        cells = spread(grouped, *g, "x", "y").mapInPandas(_cells_udf(), schema).checkpoint()
         done.append(cells.where(F.col("_verified")).select(*g, "x", "y", "vertices", "area"))
         pending = cells.where(~F.col("_verified")).select(*g, "x", "y", "_x0", "_y0", "_size")
         scale *= 2

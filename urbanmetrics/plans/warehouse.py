@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from urbanmetrics.functions.dates import date_from_parts, file_stamp, last_sunday, trailing_window
 from urbanmetrics.operators import conform as cf
-from urbanmetrics.operators.constraints import split_valid
+from urbanmetrics.operators.constraints import split_valid, with_reasons
 from urbanmetrics.operators.keys import assign_measure_ids as _assign_ids, max_measure_id
 from urbanmetrics.operators.merge import TRIPLE, latest_per_triple, latest_stored, merge_facts as _merge
 from urbanmetrics.session import ensure_spark_checkpoint, new_run_folder
-from urbanmetrics.sinks.files import export_csv, write_table
+from urbanmetrics.sinks.files import export_csv, write_sorted, write_table
 from urbanmetrics.tables import Tables
 
 FACT_OUT = ["measure_id", "metric_id", "station_id", "measure", "date"]
@@ -33,6 +33,8 @@ def select_week(t: Tables, as_of) -> dict[str, DataFrame]:
     start, end = trailing_window(as_of)
     in_week = lambda c: F.col(c).between(F.lit(start), F.lit(end))
     noise = t.noise_daily.where(F.col("published_on") <= F.lit(end))
+    # The year bound reaches the scan; the exact day bound follows.
+    noise = noise.where(F.col("anio").between(start.year, end.year))
     noise = noise.where(date_from_parts("anio", "mes", "dia").between(F.lit(start), F.lit(end)))
     value_cols = [c for c in noise.columns if c != "published_on"]
     noise = noise.groupBy(*value_cols).agg(F.min("published_on").alias("published_on"))
@@ -116,7 +118,7 @@ def merge_facts(spark: SparkSession, tables: str, as_of="2024-03-11", out: str |
     valid, _ = split_valid(batch, t.dim_station, t.dim_metric)
     merged = _merge(t.fact_measure.select(*FACT_OUT), valid)
     out = out or new_run_folder(spark, "merge-facts")
-    write_table(merged, f"{out}/fact_measure", partition_col="date")
+    write_sorted(merged, f"{out}/fact_measure", "date")
     return spark.read.parquet(f"{out}/fact_measure").select(*FACT_OUT)
 
 
@@ -127,11 +129,17 @@ def conform_history(t: Tables) -> DataFrame:
 
 
 def rebuilt_facts(t: Tables, quarantine: str | None = None) -> DataFrame:
-    """One fact per triple from the whole raw history: latest landing wins."""
-    valid, rejected = split_valid(conform_history(t), t.dim_station, t.dim_metric)
+    """One fact per triple from the whole raw history: latest landing wins.
+
+    With a quarantine folder the checked history is checkpointed once, so the
+    raw feeds are scanned and conformed a single time for both outputs.
+    """
+    checked = with_reasons(conform_history(t), t.dim_station, t.dim_metric)
     if quarantine:
-        _quarantine(rejected, quarantine)
-    return latest_per_triple(valid)
+        ensure_spark_checkpoint(t.spark)
+        checked = checked.checkpoint(eager=True)
+        _quarantine(checked.where(F.size("reasons") > 0), quarantine)
+    return latest_per_triple(checked.where(F.size("reasons") == 0).drop("reasons"))
 
 
 def backfill_facts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

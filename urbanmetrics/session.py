@@ -98,14 +98,53 @@ def ensure_spark_checkpoint(spark: SparkSession) -> None:
 _SHIPPED: set[str] = set()
 
 
+def _is_local(path: str) -> bool:
+    return path.startswith("file:") or "://" not in path
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file to a local or cluster file system path."""
+    if _is_local(path):
+        local = path.replace("file:", "")
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb") as fh:
+            fh.write(data)
+        return
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(target, True)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a local or cluster folder (empty when it does not exist)."""
+    if _is_local(path):
+        local = path.replace("file:", "")
+        return sorted(os.listdir(local)) if os.path.isdir(local) else []
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(folder))
+
+
+_SHIPPED: set[str] = set()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
     Operators that run Python (entity decoding, sentiment scoring,
     tessellation) call this before building their plan.  The package is
     zipped once per application into the shared folder and registered with
-    ``addPyFile``; nothing happens when it is already importable there.
+    ``addPyFile``.
     """
+    import io
     import zipfile
     from pathlib import Path
 
@@ -116,12 +155,13 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     package_dir = Path(__file__).resolve().parent
-    folder = new_run_folder(spark, "pyfiles").replace("file:", "")
-    archive = os.path.join(folder, "urbanmetrics.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in sorted(package_dir.rglob("*")):
             if path.is_file() and "__pycache__" not in path.parts and path.suffix in (".py", ".sql"):
                 zf.write(path, path.relative_to(package_dir.parent).as_posix())
+    archive = f"{new_run_folder(spark, 'pyfiles')}/urbanmetrics.zip"
+    write_bytes(spark, archive, buffer.getvalue())
     try:
         spark.sparkContext.addPyFile(archive)
     except Exception:

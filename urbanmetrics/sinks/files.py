@@ -11,20 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched.
+# Upper bound on rows per written file, so a large day still splits into several files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def cluster_by(df: DataFrame, partition_col: str) -> DataFrame:
+    """Cluster rows by the partition column over an explicit number of tasks.
 
-    Rows are clustered by the partition column first so each task writes few
-    files per partition.
+    Each task then writes one file per partition value it holds.  The explicit
+    count keeps adaptive execution from collapsing a small shuffle into a
+    single task that would write every folder alone.
     """
-    (df.repartition(partition_col)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(n, partition_col)
+
+
+def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
+    """Replace exactly the partitions present in ``df``; others stay untouched."""
+    (cluster_by(df, partition_col)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(partition_col).format(fmt).save(path))
 
 
 def append_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
     """Append rows into their partitions."""
-    df.repartition(partition_col).write.mode("append").partitionBy(partition_col).format(fmt).save(path)
+    (cluster_by(df, partition_col).write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy(partition_col).format(fmt).save(path))
 
 
 def export_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
@@ -42,6 +55,18 @@ def write_table(df: DataFrame, path: str, partition_col: str | None = None, mode
     """Write a table version as Parquet."""
     w = df.write.mode(mode)
     if partition_col:
-        df = df.repartition(partition_col)
-        w = df.write.mode(mode).partitionBy(partition_col)
+        w = (cluster_by(df, partition_col).write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+             .partitionBy(partition_col))
     w.parquet(path)
+
+
+def write_sorted(df: DataFrame, path: str, sort_col: str, mode: str = "errorifexists") -> None:
+    """Write a table range-partitioned and sorted by ``sort_col``.
+
+    Each file covers a narrow, non-overlapping range of ``sort_col``, so
+    filters on it skip files and row groups through their statistics, without
+    a folder (and small files) per value.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    (df.repartitionByRange(n, sort_col).sortWithinPartitions(sort_col)
+     .write.mode(mode).parquet(path))

@@ -9,13 +9,11 @@ replayed batch rewrites its own version from the same predecessor.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from urbanmetrics.operators.newsstore import STORE_SCHEMA, landed_as_documents, upsert_news
 from urbanmetrics.operators.sentiment import lexicon_model, score_distinct
-from urbanmetrics.session import ship_package
+from urbanmetrics.session import list_folder, ship_package
 from urbanmetrics.streaming.common import file_stream, path_exists, run_available
 
 
@@ -42,7 +40,6 @@ def upsert_news_stream(spark: SparkSession, source: str, base_store: str, versio
 
 def current_store(spark: SparkSession, base_store: str, versions: str) -> DataFrame:
     """The newest written store version, or the base store when none exists."""
-    local = versions.replace("file:", "")
-    names = sorted(n for n in os.listdir(local) if n.startswith("v")) if os.path.isdir(local) else []
+    names = [n for n in list_folder(spark, versions) if n.startswith("v")]
     path = f"{versions}/{names[-1]}" if names else base_store
     return spark.read.schema(STORE_SCHEMA).parquet(path)
