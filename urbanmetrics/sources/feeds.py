@@ -60,13 +60,27 @@ def read_hourly_csv(spark: SparkSession, path: str, sep: str = ";", day_col: str
     return data.select(*cols, stamp_date(F.col("_name")).alias(day_col))
 
 
+def read_daily_csv(spark: SparkSession, root: str, prefix: str, days, sep: str = ";") -> DataFrame:
+    """Each day's ``<prefix>yyyy_MM_dd.csv`` of an hour-wide feed in one scan.
+
+    Days without a file are skipped; the scan fails when none of them exists.
+    """
+    from urbanmetrics.sources.news import daily_file_glob
+    return read_hourly_csv(spark, daily_file_glob(root, prefix, days, ".csv"), sep=sep)
+
+
+def rename_noise_columns(df: DataFrame) -> DataFrame:
+    """Published noise header names to landed names; names not present are ignored."""
+    return df.withColumnsRenamed({k: v for k, v in NOISE_RENAMES.items() if k in df.columns})
+
+
 def read_noise_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
                    day_col: str = "published_on") -> DataFrame:
     """Published noise files: ``;``-separated, Latin-1, decimal commas; renamed to landed names."""
     raw = (spark.read.option("header", True).option("sep", ";").option("encoding", encoding)
            .option("inferSchema", False).csv(path))
     raw = raw.withColumn("_name", F.col("_metadata.file_name"))
-    renamed = raw.withColumnsRenamed({k: v for k, v in NOISE_RENAMES.items() if k in raw.columns})
+    renamed = rename_noise_columns(raw)
     cols = []
     for name, typ in NOISE_TYPES:
         value = F.col(name)
