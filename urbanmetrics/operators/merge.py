@@ -16,10 +16,23 @@ from urbanmetrics.operators.keys import assign_measure_ids, max_measure_id
 TRIPLE = ["metric_id", "station_id", "date"]
 
 
+# Orders (landing day, measure) as one long: day number times a span wider than
+# every decimal(10,2) measure in cents, plus the shifted cents.  A single long
+# ordering keeps the aggregation a hash aggregate (a struct ordering would not).
+_CENTS_SPAN = 20_000_000_002
+_CENTS_SHIFT = 10_000_000_001
+
+
+def landing_order(landed_on="landed_on", measure="measure"):
+    """Long key increasing with the landing day, then with the measure."""
+    cents = (F.col(measure) * 100).cast("bigint")
+    return F.unix_date(F.col(landed_on)).cast("bigint") * F.lit(_CENTS_SPAN) + cents + F.lit(_CENTS_SHIFT)
+
+
 def latest_per_triple(batch: DataFrame) -> DataFrame:
     """One row per triple: latest ``landed_on``, ties to the larger measure."""
-    best = F.max(F.struct(F.col("landed_on"), F.col("measure"))).alias("_best")
-    return batch.groupBy(*TRIPLE).agg(best).select(*TRIPLE[:2], F.col("_best.measure").alias("measure"), "date")
+    return batch.groupBy(*TRIPLE).agg(F.max_by("measure", landing_order()).alias("measure")).select(
+        *TRIPLE[:2], "measure", "date")
 
 
 def merge_facts(existing: DataFrame, batch: DataFrame, start_id: int | None = None) -> DataFrame:
@@ -39,6 +52,5 @@ def merge_facts(existing: DataFrame, batch: DataFrame, start_id: int | None = No
 
 def latest_stored(facts: DataFrame) -> DataFrame:
     """The stored row with the largest ``measure_id`` per triple."""
-    best = F.max(F.struct("measure_id", "measure")).alias("_b")
-    return facts.groupBy(*TRIPLE).agg(best).select(
-        *TRIPLE, F.col("_b.measure_id").alias("measure_id"), F.col("_b.measure").alias("measure"))
+    return facts.groupBy(*TRIPLE).agg(F.max("measure_id").alias("measure_id"),
+                                      F.max_by("measure", "measure_id").alias("measure"))

@@ -77,27 +77,29 @@ def reporting_stations_by_day(spark: SparkSession, tables: str) -> DataFrame:
 def recent_facts_per_series(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
     """The ``k`` most recent facts of every (metric, station) series.
 
-    A series can hold years of rows and the busy station a tenth of all facts,
-    so the ranking window never sees a whole series: per-day counts find each
-    series' cutoff day (the k-th most recent), and only rows on or after it
-    are ranked.
+    A series can hold years of rows and the busy station a tenth of all facts.
+    The ranking is a ``row_number() <= k`` filter, which Spark plans as a
+    partial top-k (``WindowGroupLimit``) in every map task before the shuffle,
+    so at most ``k`` rows per series and task travel and no whole series is
+    sorted in one task.
     """
     facts = Tables(spark, tables).fact_measure
     series = ["metric_id", "station_id"]
-    per_day = facts.groupBy(*series, "date").agg(F.count(F.lit(1)).alias("_n"))
-    newer = Window.partitionBy(*series).orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per_day = per_day.withColumn("_before", F.coalesce(F.sum("_n").over(newer), F.lit(0)))
-    cutoff = per_day.where(F.col("_before") < k).groupBy(*series).agg(F.min("date").alias("_cutoff"))
-    recent = facts.join(cutoff, series).where(F.col("date") >= F.col("_cutoff"))
     rank = F.row_number().over(Window.partitionBy(*series).orderBy(F.col("date").desc(),
                                                                     F.col("measure_id").desc()))
-    ranked = recent.withColumn("rank", rank).where(F.col("rank") <= k)
+    ranked = facts.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("metric_id", "station_id", F.col("rank").cast("int"), "measure_id", "date", "measure")
 
 
+def _series_clustered(facts: DataFrame) -> DataFrame:
+    """Facts clustered by (metric, station): the de-duplication per day and the
+    per-series aggregation after it then share this one shuffle."""
+    return facts.repartition("metric_id", "station_id")
+
+
 def station_monthly_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly day count, min, max and mean per station and metric over de-duplicated facts."""
-    daily = latest_stored(Tables(spark, tables).fact_measure)
+    daily = latest_stored(_series_clustered(Tables(spark, tables).fact_measure))
     month = F.trunc("date", "month").alias("month")
     return daily.groupBy("station_id", "metric_id", month).agg(
         F.count(F.lit(1)).alias("days"), F.min("measure").alias("min_measure"),
@@ -107,7 +109,7 @@ def station_monthly_summary(spark: SparkSession, tables: str) -> DataFrame:
 def red_days_by_station(spark: SparkSession, tables: str) -> DataFrame:
     """Days at or above the top of the display range per station and metric."""
     t = Tables(spark, tables)
-    daily = latest_stored(t.fact_measure)
+    daily = latest_stored(_series_clustered(t.fact_measure))
     scales = _metrics(t, "scale_max")
     daily = daily.join(scales, "metric_id", "left").withColumn(
         "_hi", F.coalesce(F.col("scale_max"), F.lit(100.0)))
