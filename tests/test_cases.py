@@ -128,11 +128,11 @@ def test_dates(spark):
 
 
 @pytest.mark.parametrize("journal, link, expected", [
-    ("EL_MIRADOR", "https://a.example/madrid/2024-04-02/x.html", dt.date(2024, 4, 2)),
-    ("GACETA_SUR", "https://b.example/madrid/x-20240402180803-nt.html", dt.date(2024, 4, 2)),
+    ("EL_MIRADOR", "https://a.example/city/2024-04-02/x.html", dt.date(2024, 4, 2)),
+    ("GACETA_SUR", "https://b.example/city/x-20240402180803-nt.html", dt.date(2024, 4, 2)),
     ("GACETA_SUR", "https://b.example/", None),
     ("EL_MIRADOR", "/x", None),
-    ("OTHER", "https://a.example/madrid/2024-04-02/x.html", None),
+    ("OTHER", "https://a.example/city/2024-04-02/x.html", None),
 ])
 def test_link_dates(spark, journal, link, expected):
     df = spark.createDataFrame([(journal, link)], "journal string, link string")

@@ -84,8 +84,10 @@ def test_fact_stream_merges_late_landings(spark):
                                    "measure_id bigint, metric_id int, station_id bigint, measure decimal(10,2), date date")
     src = f"{root}/air"
     spark.createDataFrame([row("1", dt.date(2024, 5, 1))], schema).write.mode("append").parquet(src)
-    run = lambda: ingest_feed_stream(spark, "air", src, spark.createDataFrame([], schema).schema, code_map,
-                                     stations, metrics, f"{root}/log", f"{root}/quarantine", f"{root}/ckpt")
+
+    def run():
+        ingest_feed_stream(spark, "air", src, spark.createDataFrame([], schema).schema, code_map,
+                           stations, metrics, f"{root}/log", f"{root}/quarantine", f"{root}/ckpt")
     run()
     spark.createDataFrame([row("2", dt.date(2024, 5, 3))], schema).write.mode("append").parquet(src)
     run()

@@ -1,4 +1,4 @@
-"""Load the reference SQL files that sit beside the jobs (used by tests)."""
+"""SQL files beside the jobs that state their exact results (DuckDB dialect, used by tests)."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ def _air_null_counts() -> str:
     return ", ".join(f"count_if({c} IS NULL) AS {c}" for c in cols)
 
 
-def reference_queries() -> dict[str, str]:
+def expected_queries() -> dict[str, str]:
     """DuckDB SQL stating the exact result of each query it can express, over tables as views."""
     air = load_sql("conform_hourly_facts", raw="air_hourly", feed="air")
     weather = load_sql("conform_hourly_facts", raw="weather_hourly", feed="weather")
@@ -79,4 +79,7 @@ def reference_queries() -> dict[str, str]:
         "fetch_failures": load_sql("fetch_failures"),
         "upsert_news_store": load_sql("upserted_news_store", start="2024-03-04", end="2024-03-10"),
         "read_noise_station_catalog": load_sql("noise_station_catalog"),
+        "fact_series_staleness": load_sql("fact_series_staleness"),
+        "display_scale_calibration": load_sql("display_scale_calibration"),
+        "grid_coverage_gaps": load_sql("grid_coverage_gaps", grid_hours=load_sql("grid_hours")),
     }

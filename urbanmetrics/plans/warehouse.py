@@ -31,7 +31,9 @@ def select_week(t: Tables, as_of) -> dict[str, DataFrame]:
     publication.
     """
     start, end = trailing_window(as_of)
-    in_week = lambda c: F.col(c).between(F.lit(start), F.lit(end))
+
+    def in_week(c):
+        return F.col(c).between(F.lit(start), F.lit(end))
     noise = t.noise_daily.where(F.col("published_on") <= F.lit(end))
     # The year bound reaches the scan; the exact day bound follows.
     noise = noise.where(F.col("anio").between(start.year, end.year))
