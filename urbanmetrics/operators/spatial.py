@@ -45,17 +45,21 @@ SMALL_GROUP = 64
 
 
 def _clip(poly, ax, ay, b):
-    """Keep the part of convex ``poly`` where ``ax*x + ay*y <= b``."""
+    """Keep the part of convex ``poly`` where ``ax*x + ay*y <= b`` (``poly`` itself when nothing is cut)."""
+    f = [ax * x + ay * y - b for x, y in poly]
+    if max(f) <= 0:
+        return poly
     out = []
     n = len(poly)
     for k in range(n):
         cx, cy = poly[k]
-        nx, ny = poly[(k + 1) % n]
-        fc = ax * cx + ay * cy - b
-        fn = ax * nx + ay * ny - b
+        fc = f[k]
+        j = k + 1 if k + 1 < n else 0
+        fn = f[j]
         if fc <= 0:
             out.append((cx, cy))
         if (fc < 0 < fn) or (fn < 0 < fc):
+            nx, ny = poly[j]
             t = fc / (fc - fn)
             out.append((cx + t * (nx - cx), cy + t * (ny - cy)))
     return out
@@ -70,14 +74,21 @@ def cell_around(sx: float, sy: float, cands, half: float):
     Returns ``(vertices, radius)`` with vertices counter-clockwise.
     """
     poly = [(-half, -half), (half, -half), (half, half), (-half, half)]
-    rel = sorted(((cx - sx) ** 2 + (cy - sy) ** 2, cx - sx, cy - sy) for cx, cy in cands)
+    rel = []
+    for cx, cy in cands:
+        px, py = cx - sx, cy - sy
+        d2 = px * px + py * py
+        if d2 > 0.0:
+            rel.append((d2, px, py))
+    rel.sort()
     r2 = 2 * half * half
     for d2, px, py in rel:
-        if d2 == 0.0:
-            continue
         if d2 > 4.0 * r2:
             break
-        poly = _clip(poly, px, py, d2 / 2.0)
+        clipped = _clip(poly, px, py, d2 / 2.0)
+        if clipped is poly:
+            continue
+        poly = clipped
         if not poly:
             break
         r2 = max(x * x + y * y for x, y in poly)
@@ -92,6 +103,20 @@ def cell_around(sx: float, sy: float, cands, half: float):
     return [(x + sx, y + sy) for x, y in clean], math.sqrt(r2)
 
 
+def ordered_coordinates(poly):
+    """Counter-clockwise vertices as (lats, lons), starting at the smallest (lat, lon)."""
+    if not poly:
+        return [], []
+    start = min(range(len(poly)), key=lambda i: (poly[i][1], poly[i][0]))
+    rot = poly[start:] + poly[:start]
+    return [y for _, y in rot], [x for x, _ in rot]
+
+
+def vertices_column(lat="_lat", lon="_lon"):
+    """Zip vertex coordinate arrays into ``array<struct<lat, lon>>`` inside the JVM."""
+    return F.arrays_zip(F.col(lat).alias("lat"), F.col(lon).alias("lon")).cast(VERTEX_TYPE)
+
+
 def ordered_vertices(poly):
     """Counter-clockwise vertices as (lat, lon), starting at the smallest (lat, lon)."""
     if not poly:
@@ -133,14 +158,13 @@ def _cells_udf():
 def _group_cells_udf(group_cols: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out_rows = []
-            for rec in pdf.to_dict("records"):
-                pts = [(p["x"], p["y"]) for p in rec["_pts"]]
-                x0, x1, y0, y1 = rec["_x0"], rec["_x1"], rec["_y0"], rec["_y1"]
-                corners = [(x0, y0), (x1, y0), (x1, y1), (x0, y1)]
-                everything = pts + corners
+            out = {c: [] for c in list(group_cols) + ["x", "y", "_lat", "_lon", "area"]}
+            keys = [pdf[c].tolist() for c in group_cols]
+            for i, (xs, ys, x0, x1, y0, y1) in enumerate(zip(pdf["_xs"], pdf["_ys"], pdf["_x0"], pdf["_x1"],
+                                                              pdf["_y0"], pdf["_y1"])):
+                pts = list(zip(xs.tolist(), ys.tolist()))
+                everything = pts + [(x0, y0), (x1, y0), (x1, y1), (x0, y1)]
                 half = 2.0 * max(x1 - x0, y1 - y0, MIN_SIZE)
-                keys = {k: rec[k] for k in group_cols}
                 for sx, sy in pts:
                     size = half
                     poly, radius = cell_around(sx, sy, everything, size)
@@ -149,10 +173,15 @@ def _group_cells_udf(group_cols: list[str]):
                     while radius >= size:
                         size *= 8.0
                         poly, radius = cell_around(sx, sy, everything, size)
-                    out_rows.append({**keys, "x": sx, "y": sy, "vertices": ordered_vertices(poly),
-                                     "area": polygon_area(poly)})
-            cols = list(group_cols) + ["x", "y", "vertices", "area"]
-            yield pd.DataFrame(out_rows, columns=cols)
+                    lat, lon = ordered_coordinates(poly)
+                    for c, k in zip(group_cols, keys):
+                        out[c].append(k[i])
+                    out["x"].append(sx)
+                    out["y"].append(sy)
+                    out["_lat"].append(lat)
+                    out["_lon"].append(lon)
+                    out["area"].append(polygon_area(poly))
+            yield pd.DataFrame(out)
     return run
 
 
@@ -183,13 +212,19 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
     small = bounds.where(F.col("_n") <= SMALL_GROUP)
     grouped_small = (locs.join(small.select(*g, "_x0", "_x1", "_y0", "_y1"), g)
                      .groupBy(*g, "_x0", "_x1", "_y0", "_y1")
-                     .agg(F.collect_list(F.struct("x", "y")).alias("_pts")))
+                     .agg(F.collect_list("x").alias("_xs"), F.collect_list("y").alias("_ys")))
     key_fields = [grouped_small.schema[c] for c in g]
+    coords = T.ArrayType(T.DoubleType())
     small_schema = T.StructType(key_fields + [T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType()),
-                                              T.StructField("vertices", VERTEX_TYPE),
+                                              T.StructField("_lat", coords), T.StructField("_lon", coords),
                                               T.StructField("area", T.DoubleType())])
-    small_cells = spread(grouped_small, *g).mapInPandas(_group_cells_udf(g), small_schema)
+    small_cells = (spread(grouped_small, *g).mapInPandas(_group_cells_udf(g), small_schema)
+                   .select(*g, "x", "y", vertices_column().alias("vertices"), "area"))
     bounds = bounds.where(F.col("_n") > SMALL_GROUP)
+    keyed = sites.select(*g, "station_id", F.col("x").cast("double"), F.col("y").cast("double"))
+    if bounds.isEmpty():
+        out = keyed.join(small_cells, g + ["x", "y"]).select(*g, "station_id", "vertices", "area")
+        return out.drop("_all") if g == ["_all"] else out
     locs = locs.join(bounds.select(*g), g, "left_semi")
     corners = bounds.select(*g, F.explode(F.array(
         F.struct(F.col("_x0").alias("x"), F.col("_y0").alias("y")),
@@ -228,7 +263,6 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
     result = done[0]
     for d in done[1:]:
         result = result.unionByName(d)
-    keyed = sites.select(*g, "station_id", F.col("x").cast("double"), F.col("y").cast("double"))
     out = keyed.join(result, g + ["x", "y"]).select(*g, "station_id", "vertices", "area")
     if g == ["_all"]:
         out = out.drop("_all")
