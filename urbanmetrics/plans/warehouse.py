@@ -15,7 +15,7 @@ from urbanmetrics.operators.constraints import split_valid, with_reasons
 from urbanmetrics.operators.keys import assign_measure_ids as _assign_ids, max_measure_id
 from urbanmetrics.operators.merge import TRIPLE, latest_per_triple, latest_stored, merge_facts as _merge
 from urbanmetrics.session import ensure_spark_checkpoint, new_run_folder
-from urbanmetrics.sinks.files import export_csv, write_sorted, write_table
+from urbanmetrics.sinks.files import append_partitions, export_csv, write_sorted, write_table
 from urbanmetrics.tables import Tables
 
 FACT_OUT = ["measure_id", "metric_id", "station_id", "measure", "date"]
@@ -95,10 +95,12 @@ def weekly_fact_load(spark: SparkSession, tables: str, as_of="2024-03-11", out:
     if strict and not rejected.isEmpty():
         raise ValueError(f"weekly load {as_of}: invalid rows found; nothing was written")
     _quarantine(rejected.withColumn("batch", F.lit(stamp)), f"{out}/quarantine/batch={stamp}")
-    keyed = _assign_ids(valid, max_measure_id(t.fact_measure))
+    start_id = max_measure_id(t.fact_measure)
+    keyed = _assign_ids(valid, start_id)
     target = fact_target or f"{out}/fact_measure_appended"
-    keyed.write.mode("append").partitionBy("date").parquet(target)
-    return spark.read.parquet(target).select(*FACT_OUT)
+    append_partitions(keyed, target, "date")
+    # The target may already hold earlier loads; this load's rows are the keys after start_id.
+    return spark.read.parquet(target).where(F.col("measure_id") > start_id).select(*FACT_OUT)
 
 
 def assign_measure_ids(spark: SparkSession, tables: str) -> DataFrame:
