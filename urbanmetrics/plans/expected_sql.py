@@ -21,14 +21,71 @@ def _air_null_counts() -> str:
     return ", ".join(f"count_if({c} IS NULL) AS {c}" for c in cols)
 
 
+def conformed_sql(air="air_hourly", weather="weather_hourly", noise="noise_daily", payloads="grid_payloads",
+                  landing: str | None = None) -> dict[str, str]:
+    """SQL of the four conformed feeds over the given relations.
+
+    ``landing`` adds a ``landed_on`` column: ``"per_request"`` conforms each
+    gridded request day on its own, ``"latest"`` averages a district's day over
+    all given requests and keeps the latest request day.
+    """
+    hourly_landing = ", landed_on" if landing else ""
+    noise_landing = ", published_on AS landed_on" if landing else ""
+    ref = ", landed_on" if landing else ""
+    group_extra = {"per_request": "requested_on AS landed_on,", "latest": "max(requested_on) AS landed_on,"}.get(
+        landing, "")
+    return {
+        "air": load_sql("conform_hourly_facts", raw=air, feed="air", landing=hourly_landing),
+        "weather": load_sql("conform_hourly_facts", raw=weather, feed="weather", landing=hourly_landing),
+        "noise": load_sql("noise_facts", noise=noise, landing=noise_landing, landing_ref=ref),
+        "grid": load_sql("grid_facts", grid_hours=load_sql("grid_hours", payloads=payloads),
+                         group_extra=group_extra, landing_ref=ref),
+    }
+
+
+def union_sql(parts: dict[str, str]) -> str:
+    return " UNION ALL ".join(f"({parts[k]})" for k in ("air", "weather", "noise", "grid"))
+
+
+_REAL_NOISE_DAY = ("CASE WHEN mes BETWEEN 1 AND 12 AND dia >= 1 AND dia <= day(last_day(make_date(anio, mes, 1))) "
+                   "THEN make_date(anio, mes, dia) END")
+
+
+def week_inputs(start: str, end: str) -> dict[str, str]:
+    """The landing-week selections of the four raw tables."""
+    window = f"BETWEEN DATE '{start}' AND DATE '{end}'"
+    return {
+        "air": f"(SELECT * FROM air_hourly WHERE landed_on {window})",
+        "weather": f"(SELECT * FROM weather_hourly WHERE landed_on {window})",
+        "noise": ("(SELECT NMT, anio, mes, dia, tipo, LAEQ, LAS01, LAS10, LAS50, LAS90, LAS99, "
+                  f"min(published_on) AS published_on FROM noise_daily WHERE published_on <= DATE '{end}' "
+                  f"AND {_REAL_NOISE_DAY} {window} GROUP BY ALL)"),
+        "payloads": f"(SELECT * FROM grid_payloads WHERE requested_on {window})",
+    }
+
+
+def valid_sql(facts: str) -> str:
+    """Rows of ``facts`` with no NULL and both keys in their dimensions."""
+    return (f"SELECT f.* FROM ({facts}) f WHERE f.measure IS NOT NULL AND f.date IS NOT NULL "
+            "AND f.metric_id IN (SELECT metric_id FROM dim_metric) "
+            "AND f.station_id IN (SELECT station_id FROM dim_station)")
+
+
+def rebuilt_sql() -> str:
+    """One fact per triple from the whole raw history: latest landing, ties to the larger measure."""
+    history = union_sql(conformed_sql(landing="per_request"))
+    return (f"SELECT metric_id, station_id, arg_max(measure, (landed_on, measure)) AS measure, date "
+            f"FROM ({valid_sql(history)}) GROUP BY metric_id, station_id, date")
+
+
 def expected_queries() -> dict[str, str]:
     """DuckDB SQL stating the exact result of each query it can express, over tables as views."""
-    air = load_sql("conform_hourly_facts", raw="air_hourly", feed="air")
-    weather = load_sql("conform_hourly_facts", raw="weather_hourly", feed="weather")
-    noise = load_sql("noise_facts")
-    grid = load_sql("grid_facts", grid_hours=load_sql("grid_hours"), group_extra="")
-    union = f"({air}) UNION ALL ({weather}) UNION ALL ({noise}) UNION ALL ({grid})"
+    parts = conformed_sql()
+    air, weather, noise, grid = parts["air"], parts["weather"], parts["noise"], parts["grid"]
+    union = union_sql(parts)
     latest = load_sql("latest_stored_facts")
+    week = week_inputs("2024-03-04", "2024-03-10")
+    rebuilt = rebuilt_sql()
     return {
         "conform_air_quality": air,
         "conform_city_weather": weather,
@@ -43,10 +100,10 @@ def expected_queries() -> dict[str, str]:
                                  "soil_temperature_0_to_7cm::DOUBLE AS soil_temperature_0_to_7cm, "
                                  "soil_moisture_0_to_7cm::DOUBLE AS soil_moisture_0_to_7cm, "
                                  "terrestrial_radiation::DOUBLE AS terrestrial_radiation FROM ("
-                                 + load_sql("grid_hours") + ")",
+                                 + load_sql("grid_hours", payloads="grid_payloads") + ")",
         "land_gridded_weather": "SELECT district, time, snowfall, snow_depth, cloud_cover, soil_temperature_0_to_7cm, "
                                 "soil_moisture_0_to_7cm, terrestrial_radiation, requested_on AS ingest_date FROM ("
-                                + load_sql("grid_hours") + ")",
+                                + load_sql("grid_hours", payloads="grid_payloads") + ")",
         "null_profile": load_sql("air_null_profile", counts=_air_null_counts()),
         "code_value_counts": load_sql("air_metric_code_counts"),
         "hourly_completeness": load_sql("hourly_completeness"),
@@ -79,7 +136,10 @@ def expected_queries() -> dict[str, str]:
         "fetch_failures": load_sql("fetch_failures"),
         "upsert_news_store": load_sql("upserted_news_store", start="2024-03-04", end="2024-03-10"),
         "read_noise_station_catalog": load_sql("noise_station_catalog"),
+        "weekly_fact_batch": union_sql(conformed_sql(week["air"], week["weather"], week["noise"], week["payloads"])),
+        "backfill_facts": rebuilt,
+        "fact_reconciliation": load_sql("fact_reconciliation", rebuilt=rebuilt, latest=latest),
         "fact_series_staleness": load_sql("fact_series_staleness"),
         "display_scale_calibration": load_sql("display_scale_calibration"),
-        "grid_coverage_gaps": load_sql("grid_coverage_gaps", grid_hours=load_sql("grid_hours")),
+        "grid_coverage_gaps": load_sql("grid_coverage_gaps", grid_hours=load_sql("grid_hours", payloads="grid_payloads")),
     }

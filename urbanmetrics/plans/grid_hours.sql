@@ -8,6 +8,6 @@ SELECT district, requested_on, (i - 1)::INT AS hour_index, h.time[i] AS time_tex
 FROM (
   SELECT district, requested_on,
          from_json(payload, '{"hourly": {"time": ["VARCHAR"], "snowfall": ["DECIMAL(14,5)"], "snow_depth": ["DECIMAL(14,5)"], "cloud_cover": ["DECIMAL(14,5)"], "soil_temperature_0_to_7cm": ["DECIMAL(14,5)"], "soil_moisture_0_to_7cm": ["DECIMAL(14,5)"], "terrestrial_radiation": ["DECIMAL(14,5)"]}}').hourly AS h
-  FROM grid_payloads
+  FROM {payloads}
 ) p, range(1, len(p.h.time) + 1) AS t(i)
 WHERE p.h IS NOT NULL AND p.h.time IS NOT NULL
