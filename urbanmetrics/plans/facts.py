@@ -139,12 +139,25 @@ def approx_metric_quantiles(spark: SparkSession, tables: str, accuracy: int = 10
                       F.col("_q")[2].alias("p99"))
 
 
-def approx_station_day_coverage(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct station-days and exact fact count per metric and month."""
+# Log2 of the HLL sketch size: exact while a group's cardinality is small, then a
+# relative standard error of about 1.04 / sqrt(2**14) = 0.8%; 16 KiB per group at most.
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(col) -> F.Column:
+    """Approximate distinct count with a mergeable HLL sketch (exact for small groups)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K))
+
+
+def approx_station_day_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct station-days and exact fact count per metric and month.
+
+    A station-day is hashed to one 64-bit value for the sketch.
+    """
     facts = Tables(spark, tables).fact_measure
     month = F.trunc("date", "month").alias("month")
     return facts.groupBy("metric_id", month).agg(
-        F.approx_count_distinct(F.struct("station_id", "date"), rsd).alias("station_days"),
+        distinct_estimate(F.xxhash64("station_id", "date")).alias("station_days"),
         F.count(F.lit(1)).alias("facts"))
 
 

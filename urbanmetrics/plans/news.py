@@ -10,6 +10,7 @@ from urbanmetrics.functions.links import HYPHEN_STAMPED, SLASH_DATED, link_date
 from urbanmetrics.operators import headlines as hl
 from urbanmetrics.operators.newsstore import collapse_incoming, landed_as_documents, upsert_news
 from urbanmetrics.operators.sentiment import lexicon_model, score_distinct
+from urbanmetrics.plans.facts import distinct_estimate
 from urbanmetrics.session import new_run_folder
 from urbanmetrics.sinks.files import export_json_lines, write_partitions
 from urbanmetrics.tables import Tables
@@ -172,8 +173,8 @@ def fetch_failures(spark: SparkSession, tables: str) -> DataFrame:
         F.array_sort(F.collect_set(F.when(failed, F.col("status")))).alias("statuses"))
 
 
-def approx_distinct_titles(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct landed titles per newspaper and month."""
+def approx_distinct_titles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct landed titles per newspaper and month (mergeable HLL sketches)."""
     landed = Tables(spark, tables).news_landed
     return landed.groupBy("journal", F.trunc("landed_on", "month").alias("month")).agg(
-        F.approx_count_distinct("title", rsd).alias("titles"))
+        distinct_estimate(F.col("title")).alias("titles"))
