@@ -18,7 +18,7 @@ def load_sql(name: str, **params) -> str:
 def _air_null_counts() -> str:
     cols = (["ESTACION", "MAGNITUD", "PUNTO_MUESTREO", "ANO", "MES", "DIA"] + [f"H{h:02d}" for h in range(1, 25)]
             + [f"V{h:02d}" for h in range(1, 25)] + ["landed_on"])
-    return ", ".join(f"count_if({c} IS NULL) AS {c}" for c in cols)
+    return ", ".join(f"count_if({c} IS NULL)::BIGINT AS {c}" for c in cols)
 
 
 def conformed_sql(air="air_hourly", weather="weather_hourly", noise="noise_daily", payloads="grid_payloads",
