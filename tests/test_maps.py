@@ -106,3 +106,17 @@ def test_landing_rerun_replaces_only_its_day(spark, tables_sf001, tmp_path):
     got = dict((r[0], r[1]) for r in landed.groupBy("ingest_date").count().collect())
     assert got == {d: counts[d] for d in days}
     assert isinstance(days[0], dt.date)
+
+
+def test_station_cells_match_brute_force(spark, tables_sf001):
+    rows = duckdb.sql(f"SELECT station_id, -longitude::DOUBLE, latitude::DOUBLE "
+                      f"FROM '{tables_sf001}/dim_station.parquet'").fetchall()
+    cells = brute_cells([(x, y) for _, x, y in rows])
+    got = {r.station_id: r for r in maps.station_cells(spark, tables_sf001).collect()}
+    assert got.keys() == {sid for sid, _, _ in rows}
+    for sid, x, y in rows:
+        assert same_polygon([(v.lat, v.lon) for v in got[sid].vertices], cells[(x, y)])
+        poly = [(v.lon, v.lat) for v in got[sid].vertices]
+        area = abs(sum(poly[i][0] * poly[(i + 1) % len(poly)][1] - poly[(i + 1) % len(poly)][0] * poly[i][1]
+                       for i in range(len(poly)))) / 2
+        assert abs(got[sid].area - area) < 1e-9

@@ -69,3 +69,20 @@ def test_seed_dimensions_rejects_repeated_keys(spark, tmp_path):
     metrics.write.parquet(str(folder / "dim_metric.parquet"))
     with pytest.raises(ValueError):
         facts.seed_dimensions(spark, str(folder))
+
+
+def test_assign_measure_ids_over_all_valid_facts(spark, tables_sf001):
+    t = Tables(spark, tables_sf001)
+    start = t.fact_measure.agg(F.max("measure_id")).first()[0]
+    rows = warehouse.assign_measure_ids(spark, tables_sf001).collect()
+    from urbanmetrics.operators import conform as cf
+    from urbanmetrics.operators.constraints import split_valid
+    valid, _ = split_valid(cf.conform_all(t.air_hourly, t.weather_hourly, t.noise_daily, t.grid_payloads, t.code_map),
+                           t.dim_station, t.dim_metric)
+    assert len(rows) == valid.count()
+    ids = sorted(r.measure_id for r in rows)
+    assert ids == list(range(start + 1, start + len(rows) + 1))
+    by_id = sorted(rows, key=lambda r: r.measure_id)
+    assert all(a.date <= b.date for a, b in zip(by_id, by_id[1:]))
+    assert sorted((r.metric_id, r.station_id, r.measure, r.date) for r in rows) == sorted(
+        tuple(r) for r in valid.collect())
