@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from urbanmetrics.session import checkpoint_root
 from urbanmetrics.streaming.facts import ingest_feed_stream, materialize_facts
+from urbanmetrics.streaming.headlines import land_headlines_stream, read_landed_headlines
 from urbanmetrics.streaming.news import current_store, upsert_news_stream
 from urbanmetrics.streaming.noise import land_noise_stream, read_landed_noise
 
@@ -93,3 +94,26 @@ def test_fact_stream_merges_late_landings(spark):
     run()
     out = sorted((r.date, r.measure) for r in materialize_facts(spark, stored, f"{root}/log").collect())
     assert out == [(dt.date(2024, 4, 1), Decimal("3.00")), (dt.date(2024, 5, 1), Decimal("2.00"))]
+
+
+def test_headline_stream_uses_fetches_up_to_the_end_of_the_day(spark):
+    root = _folder(spark, "heads")
+    schema = "fetch_id bigint, url string, journal string, status int, html string, fetched_at timestamp_ntz"
+    link = "https://m.example/city/2024-01-02/story.html"
+    src = f"{root}/pages"
+    # Made-up pages: an unrelated page first, then a section front and two fetches of its article.
+    first = [(1, "https://m.example/", "EL_MIRADOR", 200, "<h2>no link</h2>", dt.datetime(2024, 1, 1, 20))]
+    second = [(2, "https://m.example/city/", "EL_MIRADOR", 200, f'<h2><a href="{link}">Story</a></h2>',
+               dt.datetime(2024, 1, 2, 20)),
+              (3, link, "EL_MIRADOR", 200, "<h2>Same day</h2>", dt.datetime(2024, 1, 2, 21))]
+    third = [(4, link, "EL_MIRADOR", 200, "<h2>Next day</h2>", dt.datetime(2024, 1, 3, 9))]
+    table_schema = spark.createDataFrame([], schema).schema
+
+    def run():
+        land_headlines_stream(spark, src, f"{root}/state", f"{root}/landing", f"{root}/ckpt", table_schema)
+
+    for rows in (first, second, third):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        run()
+    got = [tuple(r) for r in read_landed_headlines(spark, f"{root}/landing").collect()]
+    assert got == [("Story", link, "Same day", "EL_MIRADOR", dt.date(2024, 1, 2))]
