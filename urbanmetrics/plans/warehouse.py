@@ -7,6 +7,8 @@ fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from urbanmetrics.functions.dates import date_from_parts, file_stamp, last_sunday, trailing_window
@@ -52,7 +54,10 @@ def weekly_batch(t: Tables, as_of, landing: bool = False, check_feeds: bool = Tr
     """Conformed fact batch of the week before ``as_of``; fails when a feed has no landing."""
     week = select_week(t, as_of)
     if check_feeds:
-        missing = [feed for feed, df in week.items() if df.isEmpty()]
+        # One job: a one-row probe per feed, united.
+        probes = [df.select(F.lit(feed).alias("feed")).limit(1) for feed, df in week.items()]
+        present = {r["feed"] for r in reduce(lambda a, b: a.unionByName(b), probes).collect()}
+        missing = [feed for feed in week if feed not in present]
         if missing:
             raise ValueError(f"no landing in the week before {as_of} for: {', '.join(missing)}")
     return cf.conform_all(week["air"], week["weather"], week["noise"], week["grid"], t.code_map, landing=landing)
