@@ -18,7 +18,7 @@ Groups of at most ``SMALL_GROUP`` distinct sites skip the search: all their
 sites are candidates of each other, so the cells of such a group are computed
 together in one Arrow batch (bounded work: at most ``SMALL_GROUP``² pairs).
 
-Unverified sites go round again on a grid twice as coarse, so each round
+Unverified sites go round again on a grid four times as coarse, so each round
 probes the same number of buckets, sparse or irregular layouts cost a few
 more (logarithmically many) rounds, never wrong answers, and no limit is
 placed on how many candidates a site may have.
@@ -42,6 +42,9 @@ RING = 2
 MIN_SIZE = 1e-3
 # Groups with at most this many distinct sites are tessellated whole, without the bucketed search.
 SMALL_GROUP = 64
+# Bucket side of the first round relative to the average site spacing, and its growth per round.
+FIRST_SCALE = 0.25
+GROWTH = 4
 
 
 def _clip(poly, ax, ay, b):
@@ -139,16 +142,18 @@ def polygon_area(poly) -> float:
 def _cells_udf():
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            verts, areas, ok = [], [], []
-            for sx, sy, half, cands in zip(pdf["x"], pdf["y"], pdf["_reach"], pdf["_cands"]):
-                pts = [(c["cx"], c["cy"]) for c in cands] if cands is not None else []
+            lats, lons, areas, ok = [], [], [], []
+            for sx, sy, half, cxs, cys in zip(pdf["x"], pdf["y"], pdf["_reach"], pdf["_cxs"], pdf["_cys"]):
+                pts = list(zip(cxs.tolist(), cys.tolist()))
                 poly, radius = cell_around(float(sx), float(sy), pts, half)
-                verified = radius <= half / 2.0
-                verts.append(ordered_vertices(poly))
+                lat, lon = ordered_coordinates(poly)
+                lats.append(lat)
+                lons.append(lon)
                 areas.append(polygon_area(poly))
-                ok.append(verified)
-            out = pdf.drop(columns=["_cands"])
-            out["vertices"] = verts
+                ok.append(radius <= half / 2.0)
+            out = pdf.drop(columns=["_cxs", "_cys"])
+            out["_lat"] = lats
+            out["_lon"] = lons
             out["area"] = areas
             out["_verified"] = ok
             yield out
@@ -237,7 +242,9 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
     everything = everything.join(bounds.select(*g, "_x0", "_y0", "_size"), g).checkpoint()
     pending = everything.where(~F.col("_corner")).select(*g, "x", "y", "_x0", "_y0", "_size")
     done = [small_cells.select(*g, "x", "y", "vertices", "area")]
-    scale = 1
+    # Start finer than the average spacing (clustered sites are denser than average) and
+    # coarsen four-fold per round, so sparse outliers settle in few rounds.
+    scale = FIRST_SCALE
     while not pending.isEmpty():
         def bucketed(df):
             size = F.col("_size") * scale
@@ -250,16 +257,18 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
                  .withColumn("_qy", F.explode(F.sequence(F.col("_by") - RING, F.col("_by") + RING))))
         near = probe.join(buckets, g + ["_qx", "_qy"])
         grouped = (near.groupBy(*g, "x", "y", "_x0", "_y0", "_size")
-                   .agg(F.collect_list(F.struct("cx", "cy")).alias("_cands"))
+                   .agg(F.collect_list("cx").alias("_cxs"), F.collect_list("cy").alias("_cys"))
                    .withColumn("_reach", F.col("_size") * (scale * RING)))
-        fields = [f for f in grouped.schema.fields if f.name != "_cands"]
-        schema = T.StructType(fields + [T.StructField("vertices", VERTEX_TYPE),
+        fields = [f for f in grouped.schema.fields if f.name not in ("_cxs", "_cys")]
+        coords = T.ArrayType(T.DoubleType())
+        schema = T.StructType(fields + [T.StructField("_lat", coords), T.StructField("_lon", coords),
                                         T.StructField("area", T.DoubleType()),
                                         T.StructField("_verified", T.BooleanType())])
         cells = spread(grouped, *g, "x", "y").mapInPandas(_cells_udf(), schema).checkpoint()
-        done.append(cells.where(F.col("_verified")).select(*g, "x", "y", "vertices", "area"))
+        done.append(cells.where(F.col("_verified")).select(*g, "x", "y", vertices_column().alias("vertices"),
+                                                           "area"))
         pending = cells.where(~F.col("_verified")).select(*g, "x", "y", "_x0", "_y0", "_size")
-        scale *= 2
+        scale *= GROWTH
     result = done[0]
     for d in done[1:]:
         result = result.unionByName(d)
@@ -311,7 +320,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, point_key: str = "point_i
         pending = cand.where(~F.col("_ok")).select(point_key, "x", "y", "_x0", "_y0", "_size")
         if pending.isEmpty():
             break
-        scale *= 2
+        scale *= GROWTH
     result = done[0]
     for d in done[1:]:
         result = result.unionByName(d)
