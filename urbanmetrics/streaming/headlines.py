@@ -95,19 +95,28 @@ def land_days(head_rows: DataFrame, desc_rows: DataFrame, older: DataFrame, land
     """(Re)land every day on or after ``from_day``.
 
     ``older`` holds the latest fetch per url before ``from_day``; fetches from
-    ``from_day`` on are read from the day-partitioned log.
+    ``from_day`` on are read from the day-partitioned log.  Both sides are
+    collapsed before they meet -- fetches to the latest per (url, fetch day),
+    headlines to distinct (link, day) -- so a link carried by many headlines
+    and fetched many times costs at most one row per fetch day, never
+    headlines times fetches.
     """
     heads = head_rows.where(F.col("landed_on") >= F.lit(from_day))
     recent = desc_rows.where(F.col("fetch_day") >= F.lit(from_day))
-    candidates = older.select(*DESC_COLUMNS).unionByName(recent.select(*DESC_COLUMNS))
-    cand = candidates.select(F.col("url").alias("_url"), F.col("fetched_at").alias("_fetched"),
-                             F.struct("fetched_at", "fetch_id", "description").alias("_c"))
-    end_of_day = F.to_timestamp(F.date_add(heads["landed_on"], 1))
-    joined = heads.join(cand, (heads["link"] == cand["_url"]) & (cand["_fetched"] < end_of_day), "left")
-    per_head = joined.groupBy("fetch_id", "position", "title", "link", "journal", "landed_on").agg(
-        F.max("_c").alias("_c"))
-    out = per_head.select("title", "link", F.col("_c.description").alias("description"), "journal", "landed_on")
-    write_partitions(out, landing, "landed_on", fmt="json")
+    latest = F.max(F.struct("fetched_at", "fetch_id", "description")).alias("_c")
+    per_day = recent.groupBy("url", "fetch_day").agg(latest)
+    before = older.select("url", F.lit(None).cast("date").alias("fetch_day"),
+                          F.struct("fetched_at", "fetch_id", "description").alias("_c"))
+    candidates = per_day.unionByName(before).withColumnRenamed("url", "link")
+    wanted = heads.select("link", "landed_on").distinct()
+    # A fetch made on day F counts for every headline day D >= F (it precedes the end of D).
+    pairs = wanted.join(candidates, "link").where(F.col("fetch_day").isNull()
+                                                   | (F.col("fetch_day") <= F.col("landed_on")))
+    described = pairs.groupBy("link", "landed_on").agg(F.max("_c").alias("_c")).select(
+        "link", "landed_on", F.col("_c.description").alias("description"))
+    out = heads.join(described, ["link", "landed_on"], "left")
+    write_partitions(out.select("title", "link", "description", "journal", "landed_on"), landing, "landed_on",
+                     fmt="json")
 
 
 def read_landed_headlines(spark: SparkSession, landing: str) -> DataFrame:
