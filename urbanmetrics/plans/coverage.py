@@ -60,3 +60,20 @@ def grid_coverage_gaps(spark: SparkSession, tables: str) -> DataFrame:
     gaps = nxt.where(F.date_diff("_next", "day") > 1)
     return gaps.select("district", F.date_add("day", 1).alias("gap_start"), F.date_sub("_next", 1).alias("gap_end"),
                        (F.date_diff("_next", "day") - 1).alias("missing_days"))
+
+
+def station_gap_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of days without a fact inside each (metric, station) series.
+
+    Distinct fact days are ordered per series and each jump of more than one
+    day is a gap; a series holds at most one row per day, so the window never
+    grows with duplicate loads or the busy station's volume.
+    """
+    facts = Tables(spark, tables).fact_measure
+    days = facts.select("metric_id", "station_id", "date").distinct()
+    w = Window.partitionBy("metric_id", "station_id").orderBy("date")
+    nxt = days.withColumn("_next", F.lead("date").over(w))
+    gaps = nxt.where(F.date_diff("_next", "date") > 1)
+    return gaps.select("metric_id", "station_id", F.date_add("date", 1).alias("gap_start"),
+                       F.date_sub("_next", 1).alias("gap_end"),
+                       (F.date_diff("_next", "date") - 1).alias("missing_days"))

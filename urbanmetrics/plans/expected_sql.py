@@ -141,5 +141,6 @@ def expected_queries() -> dict[str, str]:
         "fact_reconciliation": load_sql("fact_reconciliation", rebuilt=rebuilt, latest=latest),
         "fact_series_staleness": load_sql("fact_series_staleness"),
         "display_scale_calibration": load_sql("display_scale_calibration"),
+        "station_gap_report": load_sql("station_gap_report"),
         "grid_coverage_gaps": load_sql("grid_coverage_gaps", grid_hours=load_sql("grid_hours", payloads="grid_payloads")),
     }
