@@ -86,3 +86,17 @@ def test_assign_measure_ids_over_all_valid_facts(spark, tables_sf001):
     assert all(a.date <= b.date for a, b in zip(by_id, by_id[1:]))
     assert sorted((r.metric_id, r.station_id, r.measure, r.date) for r in rows) == sorted(
         tuple(r) for r in valid.collect())
+
+
+def test_merge_on_date_partitioned_table_matches(spark, tables_tiny, tmp_path):
+    copy = tmp_path / "tables"
+    for name in ("air_hourly", "weather_hourly", "noise_daily", "grid_payloads", "code_map", "dim_station",
+                 "dim_metric"):
+        spark.read.parquet(f"{tables_tiny}/{name}.parquet").write.parquet(str(copy / f"{name}.parquet"))
+    spark.read.parquet(f"{tables_tiny}/fact_measure.parquet").write.partitionBy("date").parquet(
+        str(copy / "fact_measure.parquet"))
+    assert warehouse.date_partitioned(spark, str(copy / "fact_measure.parquet"))
+    cols = ["metric_id", "station_id", "measure", "date"]
+    plain = warehouse.merge_facts(spark, tables_tiny, "2024-03-11").select(*cols)
+    partitioned = warehouse.merge_facts(spark, str(copy), "2024-03-11").select(*cols)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, partitioned.collect()))

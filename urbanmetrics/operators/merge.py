@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from urbanmetrics.operators.joins import bounded_broadcast
 from urbanmetrics.operators.keys import assign_measure_ids, max_measure_id
+from urbanmetrics.session import ensure_spark_checkpoint
 
 TRIPLE = ["metric_id", "station_id", "date"]
 
@@ -39,12 +41,15 @@ def merge_facts(existing: DataFrame, batch: DataFrame, start_id: int | None = No
     """Whole merged table: untouched rows plus one new-keyed row per batch triple.
 
     ``batch`` holds valid facts with ``landed_on``; ``start_id`` defaults to the
-    largest existing key, so new keys are larger than every existing one.
+    largest existing key, so new keys are larger than every existing one.  The
+    batch's winners are materialised once; their triples reach the fact table
+    as a size-checked broadcast, so the fact table itself is never shuffled.
     """
-    winners = latest_per_triple(batch)
+    ensure_spark_checkpoint(batch.sparkSession)
+    winners = latest_per_triple(batch).checkpoint(eager=True)
     if start_id is None:
         start_id = max_measure_id(existing)
-    kept = existing.join(winners.select(*TRIPLE), TRIPLE, "left_anti")
+    kept = existing.join(bounded_broadcast(winners.select(*TRIPLE)), TRIPLE, "left_anti")
     fresh = assign_measure_ids(winners.select(*TRIPLE[:2], "measure", "date"), start_id)
     cols = ["measure_id", "metric_id", "station_id", "measure", "date"]
     return kept.select(*cols).unionByName(fresh.select(*cols))

@@ -16,9 +16,9 @@ from urbanmetrics.operators import conform as cf
 from urbanmetrics.operators.constraints import split_valid, with_reasons
 from urbanmetrics.operators.keys import assign_measure_ids as _assign_ids, max_measure_id
 from urbanmetrics.operators.merge import TRIPLE, latest_per_triple, latest_stored, merge_facts as _merge
-from urbanmetrics.session import ensure_spark_checkpoint, new_run_folder
-from urbanmetrics.sinks.files import append_partitions, export_csv, write_sorted, write_table
-from urbanmetrics.tables import Tables
+from urbanmetrics.session import ensure_spark_checkpoint, list_folder, new_run_folder
+from urbanmetrics.sinks.files import append_partitions, export_csv, write_table, write_version
+from urbanmetrics.tables import Tables, table_path
 
 FACT_OUT = ["measure_id", "metric_id", "station_id", "measure", "date"]
 
@@ -127,10 +127,20 @@ def merge_facts(spark: SparkSession, tables: str, as_of="2024-03-11", out: str |
     valid, _ = split_valid(batch, t.dim_station, t.dim_metric)
     merged = _merge(t.fact_measure.select(*FACT_OUT), valid)
     out = out or new_run_folder(spark, "merge-facts")
-    write_sorted(merged, f"{out}/fact_measure", "date")
+    if date_partitioned(spark, table_path(tables, "fact_measure")):
+        # Files already align with dates: copy them task by task, no shuffle of the fact table.
+        write_version(merged, f"{out}/fact_measure", "date")
+    else:
+        # First partitioned version of an unpartitioned table: cluster rows by date once.
+        write_table(merged, f"{out}/fact_measure", partition_col="date")
     return spark.read.parquet(f"{out}/fact_measure").select(*FACT_OUT)
 
 
+def date_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds ``date=`` partition folders (one listing of its top level)."""
+    return any(name.startswith("date=") for name in list_folder(spark, path))
+
+
 def conform_history(t: Tables) -> DataFrame:
     """Every raw landing conformed with its landing day (grid per request day)."""
     return cf.conform_all(t.air_hourly, t.weather_hourly, t.noise_daily, t.grid_payloads, t.code_map,

@@ -60,13 +60,12 @@ def write_table(df: DataFrame, path: str, partition_col: str | None = None, mode
     w.parquet(path)
 
 
-def write_sorted(df: DataFrame, path: str, sort_col: str, mode: str = "errorifexists") -> None:
-    """Write a table range-partitioned and sorted by ``sort_col``.
+def write_version(df: DataFrame, path: str, partition_col: str) -> None:
+    """Write a new table version partitioned by ``partition_col`` without a shuffle.
 
-    Each file covers a narrow, non-overlapping range of ``sort_col``, so
-    filters on it skip files and row groups through their statistics, without
-    a folder (and small files) per value.
+    Rows are written by the tasks that read them, so rows copied from a table
+    already partitioned this way go file to file; ``maxRecordsPerFile`` bounds
+    file size.  Fails if the version folder exists.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (df.repartitionByRange(n, sort_col).sortWithinPartitions(sort_col)
-     .write.mode(mode).parquet(path))
+    (df.write.mode("errorifexists").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy(partition_col).parquet(path))
