@@ -1,6 +1,5 @@
 """Weekly loads, merges and dimension seeding over the sf0.01 tables and small rows built here."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
