@@ -45,7 +45,9 @@ def read_hourly_csv(spark: SparkSession, path: str, sep: str = ";", day_col: str
              .where(F.length("_line") > 0))
     names = [n for n, _ in HOURLY_TYPES]
     fields = F.split(F.regexp_replace("_line", r"\r$", ""), sep)
-    is_header = reduce(lambda a, b: a | b, [F.array_contains(fields, n) for n in ("ESTACION", "MAGNITUD", "ANO")])
+    # A header names columns: at least three of its fields are known column names.
+    known = F.array(*[F.lit(n) for n in names])
+    is_header = F.size(F.array_intersect(fields, known)) >= 3
     lines = lines.withColumn("_fields", fields).withColumn("_is_header", is_header)
     headers = lines.where("_is_header").select("_file", F.col("_fields").alias("_header"))
     missing = headers.select("_file", *[F.array_position("_header", n).alias(n) for n in names])
