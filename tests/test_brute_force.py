@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import math
+import os
 from html.parser import HTMLParser
 
 import duckdb
@@ -11,6 +12,14 @@ import pytest
 from urbanmetrics.plans import facts, news
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{request.param} tables not present")
+    return folder
+
+
 class _Headings(HTMLParser):
     """Collects every h2 with its text and the href of its first anchor."""
 
@@ -56,9 +65,9 @@ def link_day(link, journal):
 
 
 @pytest.fixture(scope="module")
-def pages(tables_sf001):
+def pages(tables):
     return duckdb.sql(f"SELECT fetch_id, url, journal, status, html, fetched_at "
-                      f"FROM '{tables_sf001}/news_pages.parquet'").fetchall()
+                      f"FROM '{tables}/news_pages.parquet'").fetchall()
 
 
 def _description(pages, url):
@@ -74,7 +83,7 @@ def _description(pages, url):
     return "".join(hs[0]["text"]).strip() if hs else "No description found."
 
 
-def test_extract_and_describe_headlines(spark, tables_sf001, pages):
+def test_extract_and_describe_headlines(spark, tables, pages):
     expected, described = collections.Counter(), collections.Counter()
     for fid, _, journal, status, html, _ in pages:
         if status != 200:
@@ -85,13 +94,13 @@ def test_extract_and_describe_headlines(spark, tables_sf001, pages):
                 pos += 1
                 expected[(fid, pos, journal, "".join(h["text"]).strip(), h["href"])] += 1
                 described[(fid, pos, h["href"], _description(pages, h["href"]))] += 1
-    got = collections.Counter(tuple(r) for r in news.extract_headlines(spark, tables_sf001).collect())
+    got = collections.Counter(tuple(r) for r in news.extract_headlines(spark, tables).collect())
     assert got == expected
-    got = collections.Counter(tuple(r) for r in news.describe_headlines(spark, tables_sf001).collect())
+    got = collections.Counter(tuple(r) for r in news.describe_headlines(spark, tables).collect())
     assert got == described
 
 
-def test_land_daily_news(spark, tables_sf001, pages):
+def test_land_daily_news(spark, tables, pages):
     expected = collections.Counter()
     for _, _, journal, status, html, fetched in pages:
         if status != 200:
@@ -100,16 +109,16 @@ def test_land_daily_news(spark, tables_sf001, pages):
             if h["a"] and h["href"] is not None and link_day(h["href"], journal) == fetched.date():
                 expected[("".join(h["text"]).strip(), h["href"], _description(pages, h["href"]), journal,
                           fetched.date())] += 1
-    got = collections.Counter(tuple(r) for r in news.land_daily_news(spark, tables_sf001).collect())
+    got = collections.Counter(tuple(r) for r in news.land_daily_news(spark, tables).collect())
     assert got == expected
 
 
-def test_approx_quantiles_within_rank_error(spark, tables_sf001):
-    rows = duckdb.sql(f"SELECT metric_id, measure FROM '{tables_sf001}/fact_measure.parquet'").fetchall()
+def test_approx_quantiles_within_rank_error(spark, tables):
+    rows = duckdb.sql(f"SELECT metric_id, measure FROM '{tables}/fact_measure.parquet'").fetchall()
     by_metric = collections.defaultdict(list)
     for m, v in rows:
         by_metric[m].append(v)
-    for r in facts.approx_metric_quantiles(spark, tables_sf001).collect():
+    for r in facts.approx_metric_quantiles(spark, tables).collect():
         values = sorted(by_metric[r.metric_id])
         n = len(values)
         assert r.n == n
@@ -121,31 +130,31 @@ def test_approx_quantiles_within_rank_error(spark, tables_sf001):
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
-def test_approx_counts_within_five_percent(spark, tables_sf001):
+def test_approx_counts_within_five_percent(spark, tables):
     exact = dict(((m, mo), (sd, f)) for m, mo, sd, f in duckdb.sql(
         f"SELECT metric_id, date_trunc('month', date)::DATE, count(DISTINCT (station_id, date)), count(*) "
-        f"FROM '{tables_sf001}/fact_measure.parquet' GROUP BY ALL").fetchall())
-    for r in facts.approx_station_day_coverage(spark, tables_sf001).collect():
+        f"FROM '{tables}/fact_measure.parquet' GROUP BY ALL").fetchall())
+    for r in facts.approx_station_day_coverage(spark, tables).collect():
         sd, f = exact[(r.metric_id, r.month)]
         assert r.facts == f and abs(r.station_days - sd) <= 0.05 * sd
     titles = dict(((j, mo), n) for j, mo, n in duckdb.sql(
         f"SELECT journal, date_trunc('month', landed_on)::DATE, count(DISTINCT title) "
-        f"FROM '{tables_sf001}/news_landed.parquet' GROUP BY ALL").fetchall())
-    got = news.approx_distinct_titles(spark, tables_sf001).collect()
+        f"FROM '{tables}/news_landed.parquet' GROUP BY ALL").fetchall())
+    got = news.approx_distinct_titles(spark, tables).collect()
     assert len(got) == len(titles)
     for r in got:
         assert abs(r.titles - titles[(r.journal, r.month)]) <= 0.05 * titles[(r.journal, r.month)]
 
 
-def test_sentiment_laws(spark, tables_sf001):
-    rows = news.score_headlines(spark, tables_sf001).collect()
-    titles = duckdb.sql(f"SELECT count(DISTINCT title) FROM '{tables_sf001}/news_landed.parquet'").fetchall()[0][0]
+def test_sentiment_laws(spark, tables):
+    rows = news.score_headlines(spark, tables).collect()
+    titles = duckdb.sql(f"SELECT count(DISTINCT title) FROM '{tables}/news_landed.parquet'").fetchall()[0][0]
     assert len(rows) == titles == len({r.title for r in rows})
     for r in rows:
         assert -1.0 <= r.sentiment <= 1.0 and 0.0 <= r.score <= 1.0
         rule = 1 - 2 * r.score if r.label == "LABEL_0" else 2 * r.score - 1
         assert abs(r.sentiment - rule) < 1e-6
-    scored = news.weekly_news_sentiment(spark, tables_sf001, "2024-03-11").collect()
+    scored = news.weekly_news_sentiment(spark, tables, "2024-03-11").collect()
     per_title = collections.defaultdict(set)
     for r in scored:
         per_title[r.title].add(r.sentiment)
