@@ -103,7 +103,9 @@ def station_monthly_summary(spark: SparkSession, tables: str) -> DataFrame:
     month = F.trunc("date", "month").alias("month")
     return daily.groupBy("station_id", "metric_id", month).agg(
         F.count(F.lit(1)).alias("days"), F.min("measure").alias("min_measure"),
-        F.max("measure").alias("max_measure"), F.avg("measure").cast("double").alias("mean_measure"))
+        F.max("measure").alias("max_measure"),
+        # Exact decimal sum, one rounding to double, then the division: no decimal-average truncation.
+        (F.sum("measure").cast("double") / F.count(F.lit(1))).alias("mean_measure"))
 
 
 def red_days_by_station(spark: SparkSession, tables: str) -> DataFrame:
