@@ -69,3 +69,11 @@ def test_news_week_with_empty_and_missing_days(spark):
     assert [(r.title, r.description, r.date) for r in rows] == [("Título ñ", None, dt.date(2024, 3, 5))]
     with pytest.raises(Exception):
         read_news_week(spark, folder, "2024-01-15").collect()
+
+
+def test_file_without_header_fails(spark):
+    folder = _folder(spark)
+    with open(f"{folder}/air_quality_2024_05_02.csv", "w", encoding="utf-8") as fh:
+        fh.write(";".join(_row(4, 8)[c] for c in HEADER) + "\n")
+    with pytest.raises(Exception):
+        read_hourly_csv(spark, f"{folder}/*.csv").collect()

@@ -55,8 +55,9 @@ def read_hourly_csv(spark: SparkSession, path: str, sep: str = ";", day_col: str
     if not bad.isEmpty():
         raise ValueError("hour-wide file header lacks a needed column: " + bad.first()["_file"])
     data = lines.where(~F.col("_is_header")).join(bounded_broadcast(headers), "_file", "left")
-    if not data.where(F.col("_header").isNull()).isEmpty():
-        raise ValueError("hour-wide file without a header line")
+    # A data line from a file without a header fails the read itself (no extra pass).
+    data = data.withColumn("_header", F.when(F.col("_header").isNotNull(), F.col("_header")).otherwise(
+        F.raise_error(F.concat(F.lit("hour-wide file without a header line: "), F.col("_file")))))
     cols = [_typed(F.element_at("_fields", F.array_position("_header", n).cast("int")), t).alias(n)
             for n, t in HOURLY_TYPES]
     return data.select(*cols, stamp_date(F.col("_name")).alias(day_col))
