@@ -99,3 +99,20 @@ def test_merge_on_date_partitioned_table_matches(spark, tables_tiny, tmp_path):
     plain = warehouse.merge_facts(spark, tables_tiny, "2024-03-11").select(*cols)
     partitioned = warehouse.merge_facts(spark, str(copy), "2024-03-11").select(*cols)
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, partitioned.collect()))
+
+
+def test_load_facts_modes(spark, tmp_path):
+    from decimal import Decimal
+    import datetime as dt
+    from urbanmetrics.sinks.warehouse import load_facts
+    schema = "measure_id bigint, metric_id int, station_id bigint, measure decimal(10,2), date date"
+    d1 = dt.date(2024, 1, 1)
+    existing = spark.createDataFrame([(5, 4, 1, Decimal("1.00"), d1)], schema)
+    batch = spark.createDataFrame([(4, 1, Decimal("2.00"), d1, d1), (4, 2, Decimal("3.00"), d1, d1)],
+                                  "metric_id int, station_id bigint, measure decimal(10,2), date date, landed_on date")
+    appended = load_facts(batch, existing, str(tmp_path / "append"), "append").collect()
+    assert sorted(r.measure_id for r in appended) == [6, 7]
+    merged = load_facts(batch, existing, str(tmp_path / "merge"), "merge").collect()
+    assert sorted((r.station_id, r.measure) for r in merged) == [(1, Decimal("2.00")), (2, Decimal("3.00"))]
+    with pytest.raises(ValueError):
+        load_facts(batch, existing, str(tmp_path / "x"), "replace")

@@ -17,7 +17,8 @@ from urbanmetrics.operators.constraints import split_valid, with_reasons
 from urbanmetrics.operators.keys import assign_measure_ids as _assign_ids, max_measure_id
 from urbanmetrics.operators.merge import TRIPLE, latest_per_triple, latest_stored, merge_facts as _merge
 from urbanmetrics.session import ensure_spark_checkpoint, list_folder, new_run_folder
-from urbanmetrics.sinks.files import append_partitions, export_csv, write_table, write_version
+from urbanmetrics.sinks.files import export_csv, write_table, write_version
+from urbanmetrics.sinks.warehouse import load_facts
 from urbanmetrics.tables import Tables, table_path
 
 FACT_OUT = ["measure_id", "metric_id", "station_id", "measure", "date"]
@@ -100,12 +101,9 @@ def weekly_fact_load(spark: SparkSession, tables: str, as_of="2024-03-11", out:
     if strict and not rejected.isEmpty():
         raise ValueError(f"weekly load {as_of}: invalid rows found; nothing was written")
     _quarantine(rejected.withColumn("batch", F.lit(stamp)), f"{out}/quarantine/batch={stamp}")
-    start_id = max_measure_id(t.fact_measure)
-    keyed = _assign_ids(valid, start_id)
     target = fact_target or f"{out}/fact_measure_appended"
-    append_partitions(keyed, target, "date")
-    # The target may already hold earlier loads; this load's rows are the keys after start_id.
-    return spark.read.parquet(target).where(F.col("measure_id") > start_id).select(*FACT_OUT)
+    # The target may already hold earlier loads; the returned rows are this load's only.
+    return load_facts(valid, t.fact_measure, target, mode="append")
 
 
 def assign_measure_ids(spark: SparkSession, tables: str) -> DataFrame:
