@@ -189,6 +189,8 @@ def test_upsert_sets_only_present_fields(spark):
     rows = {r.title: r for r in once.collect()}
     assert rows["t"].description == "old" and rows["t"].link == "l2" and abs(rows["t"].sentiment - 0.5) < 1e-6
     assert rows["new"].sentiment is None
+    empty_fields = spark.createDataFrame([("t", None, None, None, None, None)], incoming.schema)
+    assert upsert_news(once, empty_fields).where("title = 't'").count() == 1
     twice = upsert_news(once, incoming)
     assert sorted(map(tuple, twice.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
 
