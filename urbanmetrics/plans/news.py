@@ -26,14 +26,14 @@ def describe_headlines(spark: SparkSession, tables: str) -> DataFrame:
     """Every extracted headline with the description of the page its link points to."""
     pages = Tables(spark, tables).news_pages
     heads = hl.extract_headlines(pages.where(F.col("status") == 200))
-    out = hl.attach_descriptions(heads, hl.latest_descriptions(pages))
+    out = hl.attach_descriptions(heads, hl.latest_descriptions(pages), pages)
     return out.select("fetch_id", "position", "link", "description")
 
 
 def daily_news(pages: DataFrame) -> DataFrame:
     """Each day's same-day linked headlines with descriptions, as landed documents."""
     heads = hl.same_day_headlines(pages)
-    out = hl.attach_descriptions(heads, hl.latest_descriptions(pages))
+    out = hl.attach_descriptions(heads, hl.latest_descriptions(pages), pages)
     return out.select("title", "link", "description", "journal", "landed_on")
 
 
