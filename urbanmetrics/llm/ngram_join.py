@@ -139,7 +139,7 @@ def _boundary(ranked: DataFrame) -> int:
     """The set size from which scanning lists is cheaper than enumerating pairs."""
     size = F.floor(F.log("n") / F.log(F.lit(1.25)))
     pairs = F.col("n_rare") * (F.col("n_rare") + 1) / 2
-    scan = F.aggregate("rare", F.lit(0).cast("long"), lambda total, x: total + x["often"])
+    scan = F.col("n_rare") * 2  # a row in the list and a comparison with the list's hub
     costs = (ranked.groupBy(size.alias("size")).agg(F.sum(pairs).alias("pairs"), F.sum(scan).alias("scan"))
              .orderBy("size").collect())  # one row for each power of 1.25
     best = min(range(len(costs) + 1), default=0, key=lambda k: sum(r["pairs"] for r in costs[:k]) + sum(
@@ -151,8 +151,7 @@ def _postings(ranked: DataFrame, percent: int) -> DataFrame:
     """One row for each class and key on which similar classes are sure to meet."""
     needed = F.ceil(F.col("n") * percent / 100)
     ranked = (ranked.withColumn("n_common", F.size("ranked"))
-              .withColumn("n_rare", (F.col("n_common") - needed + 1).cast("int"))
-              .withColumn("rare", F.slice("ranked", F.lit(1), F.col("n_rare"))))
+              .withColumn("n_rare", (F.col("n_common") - needed + 1).cast("int")))
     boundary = _boundary(ranked)
     small, fringe = F.col("n") < boundary, F.col("n") < -(-boundary * percent // 100)
     codes = F.transform("ranked", lambda x: x["shingle"])
@@ -165,39 +164,55 @@ def _postings(ranked: DataFrame, percent: int) -> DataFrame:
         F.when(small, pairs).otherwise(none), F.when(~fringe, singles).otherwise(none))).alias("code"))
 
 
-def _may_link(a: str, b: str, percent: int):
-    """Whether sizes and numbers of shared shingles leave a link possible."""
-    common = F.least(F.col(f"{a}.n_common"), F.col(f"{b}.n_common"))
-    return common * (100 + percent) >= (F.col(f"{a}.n") + F.col(f"{b}.n")) * percent
+def _reaches(common, sizes, percent: int):
+    """Whether sets of ``sizes`` elements together are similar with ``common`` ones in both."""
+    return common * (100 + percent) >= sizes * percent
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with the exact number of shingles in both sets and the sum of their sizes."""
     left = sets.select(F.col("class_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("class_id").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").where(
-        common * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").select(
+        "a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("common"),
+        (F.size("of_a") + F.size("of_b")).alias("sizes"))
 
 
 def _links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect every component of the similarity graph."""
-    member = F.struct("n_common", "class_id", "n")
-    hubs = materialise(postings.groupBy("code").agg(F.max(member).alias("hub"), F.count("*").alias("size"))
-                       .where("size > 1").select("code", "hub.*"), "hubs")
-    near = (postings.alias("x").join(hubs.alias("h"), "code")
-            .where((F.col("x.class_id") != F.col("h.class_id")) & _may_link("x", "h", percent))
-            .select(F.col("x.class_id").alias("a"), F.col("h.class_id").alias("b")).distinct())
-    links = materialise(_verified(near, sets, percent), "hub-links")
+    """Links that connect every component of the similarity graph.
+
+    The hub of a list is the set with the largest share of common shingles,
+    which a group's original has.  Two other members ``x`` and ``y`` share at
+    most what both share with the hub, plus what both have in common with any
+    set outside it; most pairs that the hub leaves apart fail this bound.
+    """
+    member = F.struct((F.col("n_common") * 1000 / F.col("n")).cast("int").alias("share"), "n_common", "class_id", "n")
+    hubs = postings.groupBy("code").agg(F.max(member).alias("hub"), F.count("*").alias("size")).where("size > 1")
+    hubs = materialise(hubs.select("code", F.col("hub.class_id").alias("hub"), F.col("hub.n").alias("hub_n"),
+                                   F.col("hub.n_common").alias("hub_common")), "hubs")
+    members = materialise(postings.join(hubs, "code").where("class_id <> hub").drop("code").distinct(), "hub-members")
+    near = members.where(_reaches(F.least("n_common", "hub_common"), F.col("n") + F.col("hub_n"), percent))
+    compared = materialise(_overlaps(near.select(F.col("class_id").alias("a"), F.col("hub").alias("b")), sets),
+                           "hub-overlaps")
+    links = compared.where(_reaches(F.col("common"), F.col("sizes"), percent)).select("a", "b")
     roots = materialise(connected_components(links), "hub-components")
-    placed = (postings.join(hubs.select("code"), "code").join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
-              .withColumn("root", F.coalesce("root", "class_id")))
-    split = materialise(placed.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                        .where("low <> high").select("code"), "split-lists")
-    open_lists = materialise(placed.join(split, "code"), "open-lists")
-    across = (open_lists.alias("x").join(open_lists.alias("y"), "code")
-              .where((F.col("x.root") < F.col("y.root")) & _may_link("x", "y", percent))
-              .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).distinct())
-    return links.union(_verified(across, sets, percent))
+    placed = (members.join(compared.select(F.col("a").alias("class_id"), F.col("b").alias("hub"), "common"),
+                           ["class_id", "hub"], "left")
+              .join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
+              .select("hub", "class_id", "n", F.coalesce("root", "class_id").alias("root"),
+                      F.coalesce("common", F.lit(0)).alias("inside"),
+                      F.when(F.col("common").isNull(), F.col("n_common")).otherwise(F.col("n_common") - F.col("common"))
+                      .alias("outside"), F.col("common").isNotNull().alias("known"), "n_common"))
+    split = materialise(placed.groupBy("hub").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                        .where("low <> high").select("hub"), "split-groups")
+    apart = materialise(placed.join(split, "hub"), "open-members")
+    x, y = apart.alias("x"), apart.alias("y")
+    bound = F.when(F.expr("x.known and y.known"), F.expr("least(x.inside, y.inside) + least(x.outside, y.outside)")) \
+        .otherwise(F.expr("least(x.n_common, y.n_common)"))
+    across = x.join(y, "hub").where((F.col("x.root") < F.col("y.root")) & _reaches(bound, F.expr("x.n + y.n"), percent)) \
+        .select(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b")).distinct()
+    found = _overlaps(across, sets).where(_reaches(F.col("common"), F.col("sizes"), percent)).select("a", "b")
+    return links.union(found)
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
