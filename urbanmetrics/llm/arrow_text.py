@@ -48,6 +48,21 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def codepoints(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codepoints of UTF-8 bytes, the byte at which each begins, and the texts' offsets in codepoints."""
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    codes = data[at].astype(np.uint32)
+    tail = np.concatenate([data, np.zeros(3, np.uint8)])
+    wide = np.flatnonzero(codes >= 0xC0)
+    if len(wide):
+        lead, place = codes[wide], at[wide]
+        rest = [(tail[place + k] & 0x3F).astype(np.uint32) for k in (1, 2, 3)]
+        codes[wide] = np.where(lead < 0xE0, (lead & 0x1F) << 6 | rest[0], np.where(
+            lead < 0xF0, (lead & 0x0F) << 12 | rest[0] << 6 | rest[1],
+            (lead & 0x07) << 18 | rest[0] << 12 | rest[1] << 6 | rest[2]))
+    return codes, at, np.searchsorted(at, offsets)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over their range."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

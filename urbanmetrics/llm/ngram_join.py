@@ -224,8 +224,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             space, with A-Z lower-cased.  A shorter text is one shingle.
         min_percent: least Jaccard similarity of linked documents, in percent.
 
-    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
-    and ``class_id`` (equal for equal shingle sets).  Missing and empty texts
+    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``,
+    ``class_id`` (equal for equal shingle sets) and ``row_key`` (a hash of id and
+    text).  Missing and empty texts
     have no shingles and stay alone, with their own id as component.  Rows with
     a missing id take part and get their component's smallest id, or null where
     no id is known.  Repeated ids are separate documents.  Extra columns are
@@ -242,7 +243,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ranked = materialise(_ranked_sets(sets, min_percent), "ranked-shingles")
     postings = materialise(_postings(ranked, min_percent), "postings")
     roots = connected_components(_links(postings, sets, min_percent))
-    members = sketches.where("n_shingles >= 0").drop("lookups", "n_shared", "row_key")
+    members = sketches.where("n_shingles >= 0").drop("lookups", "n_shared")
     classes = (members.where("n_shingles > 0").groupBy("class_id").agg(F.min("doc_id").alias("low"))
                .join(roots.withColumnRenamed("node", "class_id"), "class_id", "left")
                .withColumn("root", F.coalesce("root", "class_id")))
@@ -251,4 +252,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = materialise(classes.join(lowest, "root").select("class_id", "component_id"), "components-named")
     return (members.join(named, "class_id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
-                    .otherwise(F.col("doc_id")).alias("component_id"), "class_id"))
+                    .otherwise(F.col("doc_id")).alias("component_id"), "class_id", "row_key"))
+
+
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+                       min_percent: int = 80) -> DataFrame:
+    """The documents left when each near-duplicate group keeps one, with all their columns.
+
+    The one with the group's smallest id stays.  Documents without shingles and
+    groups in which no document has an id stay whole; so do rows that repeat the
+    id that stays.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col, width, min_percent)
+    leaving = groups.where("component_id is not null and not (doc_id <=> component_id)").select("row_key")
+    row_key = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
+    return docs.join(materialise(leaving.distinct(), "leaving"), row_key == F.col("row_key"), "left_anti")

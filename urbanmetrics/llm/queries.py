@@ -2,13 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from urbanmetrics.llm.byte_bpe import default_rank_file, encode_documents
+from urbanmetrics.llm.exact_dedup import DigestIndex, report_duplicates
+from urbanmetrics.llm.language_id import fit_languages, identify_languages
+from urbanmetrics.llm.mixing import mix_sources
 from urbanmetrics.llm.ngram_join import near_duplicate_groups
 from urbanmetrics.llm.storage import read_documents
+from urbanmetrics.session import new_run_folder
+
+
+def fold(id_col: str, folds: int) -> Column:
+    """A fixed fold for each id, so that held-out rows stay the same between runs."""
+    return F.crc32(F.col(id_col).cast("string")) % folds
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by links of at least 80 % shared five-word shingles."""
     found = near_duplicate_groups(read_documents(spark, folder), width=5, min_percent=80)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_documents(spark, folder)
+    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
+    model = fit_languages(docs.where(~held_out))
+    found = identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which document of the same text stays; the digests start a new index."""
+    return report_duplicates(read_documents(spark, folder), DigestIndex(spark, new_run_folder(spark, "digest-index")))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's slot in a mix that lifts small sources."""
+    return mix_sources(read_documents(spark, folder).select("doc_id", "source", "n_chars"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document and digests of its ids and of the decoded text."""
+    return encode_documents(read_documents(spark, folder).select("doc_id", "text"), default_rank_file(), keep_ids=False)
