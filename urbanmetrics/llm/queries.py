@@ -8,15 +8,34 @@ from pyspark.sql import functions as F
 from urbanmetrics.llm.byte_bpe import default_rank_file, encode_documents
 from urbanmetrics.llm.exact_dedup import DigestIndex, report_duplicates
 from urbanmetrics.llm.language_id import fit_languages, identify_languages
+from urbanmetrics.llm.main_text import extract_main_text, fit_tree_model
 from urbanmetrics.llm.mixing import mix_sources
 from urbanmetrics.llm.ngram_join import near_duplicate_groups
+from urbanmetrics.llm.quality import fit_quality, score_quality
 from urbanmetrics.llm.storage import read_documents
+from urbanmetrics.llm.toxicity import fit_toxicity, score_toxicity
+from urbanmetrics.llm.vantage_tree import build_index, nearest_neighbours, usable_vectors
+from urbanmetrics.llm.warc import read_archives, write_archives
 from urbanmetrics.session import new_run_folder
 
 
-def fold(id_col: str, folds: int) -> Column:
-    """A fixed fold for each id, so that held-out rows stay the same between runs."""
-    return F.crc32(F.col(id_col).cast("string")) % folds
+#: Divides the search radius of nearest-neighbour searches; see README for the recall.
+SEARCH_SLACK = 1.0
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that teaches nothing; the fold of an id never changes."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
+
+
+def read_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """One value of a label for each document; where repeated rows disagree, the larger."""
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    return labels.groupBy("doc_id").agg(F.max(label).alias(label))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,9 +47,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = read_documents(spark, folder)
-    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
-    model = fit_languages(docs.where(~held_out))
-    found = identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    model = fit_languages(docs.where(~held_out(4, 2)))
+    found = identify_languages(docs.select("doc_id", held_out(4, 2).alias("held_out"), "text"), model)
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"))
 
 
@@ -47,3 +65,44 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document and digests of its ids and of the decoded text."""
     return encode_documents(read_documents(spark, folder).select("doc_id", "text"), default_rank_file(), keep_ids=False)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the text and the metadata of labelled ones outside one of five folds."""
+    docs = read_documents(spark, folder)
+    labels = read_labels(spark, folder, "quality")
+    known = docs.join(labels, "doc_id", "left").where(~held_out(5, 0))
+    found = score_quality(docs, fit_quality(known))
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), "text_score", "meta_score", "quality_score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = extract_main_text(read_pages(spark, folder), fit_tree_model())
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    table = usable_vectors(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"), "vec_id", "embedding")
+    return nearest_neighbours(build_index(table), table.where("id % 100 = 0"), k=10, slack=SEARCH_SLACK)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside one of five folds."""
+    docs = read_documents(spark, folder)
+    model = fit_toxicity(docs.join(read_labels(spark, folder, "toxic"), "doc_id").where(~held_out(5, 0)))
+    found = score_toxicity(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), F.col("toxicity").alias("score"),
+                        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as WARC archives and read back."""
+    path = f"{new_run_folder(spark, 'archives')}/warc"
+    pages = read_pages(spark, folder)
+    write_archives(pages, path)
+    kind = dict(pages.dtypes)["page_id"]
+    found = read_archives(spark, path)
+    return found.select(F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type",
+                        F.col("refers_to").cast(kind))
