@@ -38,6 +38,23 @@ def read_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
     return labels.groupBy("doc_id").agg(F.max(label).alias(label))
 
 
+def with_sampled_labels(docs: DataFrame, labels: DataFrame, label: str, folds: int, fold: int,
+                        max_labelled: int, max_unlabelled: int = 0) -> DataFrame:
+    """Documents outside the held-out fold with their label: a sample of bounded size, chosen by a hash of the id.
+
+    Only the chosen ids, at most ``max_labelled + max_unlabelled``, travel to the documents.
+    """
+    order = F.xxhash64("doc_id")
+    known = labels.where(~held_out(folds, fold) & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+    chosen = known.orderBy(order).limit(max_labelled)
+    if max_unlabelled:
+        others = docs.where(~held_out(folds, fold)).select("doc_id").distinct().join(
+            labels.where(F.col(label).isNotNull()).select("doc_id"), "doc_id", "left_anti")
+        chosen = chosen.select("doc_id", label).union(
+            others.orderBy(order).limit(max_unlabelled).select("doc_id", F.lit(None).cast("int")))
+    return docs.join(F.broadcast(chosen), "doc_id")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by links of at least 80 % shared five-word shingles."""
     found = near_duplicate_groups(read_documents(spark, folder), width=5, min_percent=80)
@@ -71,7 +88,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the text and the metadata of labelled ones outside one of five folds."""
     docs = read_documents(spark, folder)
     labels = read_labels(spark, folder, "quality")
-    known = docs.join(labels, "doc_id", "left").where(~held_out(5, 0))
+    known = with_sampled_labels(docs, labels, "quality", 5, 0, max_labelled=4000, max_unlabelled=8000)
     found = score_quality(docs, fit_quality(known))
     return found.select("doc_id", held_out(5, 0).alias("held_out"), "text_score", "meta_score", "quality_score")
 
@@ -91,7 +108,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones outside one of five folds."""
     docs = read_documents(spark, folder)
-    model = fit_toxicity(docs.join(read_labels(spark, folder, "toxic"), "doc_id").where(~held_out(5, 0)))
+    labels = read_labels(spark, folder, "toxic")
+    model = fit_toxicity(with_sampled_labels(docs, labels, "toxic", 5, 0, max_labelled=6000))
     found = score_toxicity(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out(5, 0).alias("held_out"), F.col("toxicity").alias("score"),
                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
