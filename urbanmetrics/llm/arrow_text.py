@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer single text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -74,7 +74,7 @@ def _powers_to(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2**64."""
     global _powers
     if len(_powers[0]) < size:
-        size = max(size, SLICE_BYTES + 1)
+        size = max(size, 2 * SLICE_BYTES)
         found = []
         for base in (_BASE, _BASE_INVERSE):
             row = np.full(size, base, np.uint64)

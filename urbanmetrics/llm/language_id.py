@@ -24,7 +24,7 @@ from urbanmetrics.session import ship_package
 
 UNKNOWN = "und"
 #: Characters parsed in one go; a longer text goes on in the next block with a new phrase.
-BLOCK = 1024
+BLOCK = 512
 
 
 @dataclass
