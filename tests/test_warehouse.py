@@ -4,8 +4,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from urbanmetrics.plans import facts, warehouse
-from urbanmetrics.session import new_run_folder
+from urbanmetrics.plans import facts, news, warehouse
+from urbanmetrics.session import list_folder, new_run_folder
+from urbanmetrics.sinks.files import write_partitions
 from urbanmetrics.tables import Tables
 
 
@@ -32,7 +33,39 @@ def test_weekly_load_strict_fails_before_writing(spark, tables_sf001):
     out = new_run_folder(spark, "strict-test")
     with pytest.raises(ValueError):
         warehouse.weekly_fact_load(spark, tables_sf001, "2024-03-11", out=out, strict=True)
-    assert spark.read.format("binaryFile").load(out).where(F.col("path").contains("fact_measure_appended")).isEmpty()
+    assert list_folder(spark, out) == []
+    assert warehouse.weekly_fact_load(spark, tables_sf001, "2024-03-11", out=out).count() > 0
+
+
+def test_two_weeks_in_one_folder_build_on_each_other(spark, tables_sf001):
+    out = new_run_folder(spark, "two-weeks")
+    start = Tables(spark, tables_sf001).fact_measure.agg(F.max("measure_id")).first()[0]
+    first = warehouse.weekly_fact_load(spark, tables_sf001, "2024-03-11", out=out)
+    ids = [r.measure_id for r in first.collect()]
+    later = [r.measure_id for r in warehouse.weekly_fact_load(spark, tables_sf001, "2024-03-18", out=out).collect()]
+    assert sorted(ids) + sorted(later) == list(range(start + 1, start + 1 + len(ids) + len(later)))
+
+
+def test_second_news_week_starts_from_the_first_ones_store(spark, tables_sf001):
+    out = new_run_folder(spark, "two-news-weeks")
+    titles = {r.title for r in news.weekly_news_sentiment(spark, tables_sf001, "2024-03-11", out=out).collect()}
+    titles |= {r.title for r in news.weekly_news_sentiment(spark, tables_sf001, "2024-03-18", out=out).collect()}
+    newest, _ = news.store_versions(spark, out)
+    assert newest.endswith("news_store_v00002")
+    assert titles <= {r.title for r in spark.read.parquet(newest).select("title").collect()}
+
+
+def test_a_day_with_most_rows_is_written_by_several_tasks(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "uuid() AS word", "if(id % 100 = 0, 'b', 'a') AS day")
+        path = f"{new_run_folder(spark, 'heavy-day')}/rows"
+        write_partitions(rows, path, "day")
+    finally:
+        spark.conf.set(size, before)
+    assert len([n for n in list_folder(spark, f"{path}/day=a") if n.startswith("part-")]) > 1
 
 
 def test_weekly_batch_fails_without_landings(spark, tables_sf001):

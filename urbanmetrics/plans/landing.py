@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from urbanmetrics.functions.dates import date_from_parts, to_day
 from urbanmetrics.functions.measures import HOUR_COLUMNS
 from urbanmetrics.operators.grid import GRID_VARIABLES, LANDED_TYPE, flatten_payloads
-from urbanmetrics.session import new_run_folder
+from urbanmetrics.session import list_folder, new_run_folder
 from urbanmetrics.sinks.files import write_partitions
 from urbanmetrics.tables import Tables
 
@@ -91,7 +91,7 @@ def land_noise_by_day(spark: SparkSession, tables: str, mark="2024-01-02", run_d
     out = out or new_run_folder(spark, "noise-landing")
     path = f"{out}/noise"
     write_partitions(rows, path, "data_day")
-    try:
-        return spark.read.schema(NOISE_LANDED_SCHEMA).parquet(path)
-    except Exception:
+    if not any(name.startswith("data_day=") for name in list_folder(spark, path)):
         return spark.createDataFrame([], NOISE_LANDED_SCHEMA)
+    landed = spark.read.schema(NOISE_LANDED_SCHEMA).parquet(path)
+    return landed.where(F.col("data_day").between(F.lit(to_day(mark)), F.lit(to_day(run_date))))

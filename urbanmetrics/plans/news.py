@@ -11,7 +11,7 @@ from urbanmetrics.operators import headlines as hl
 from urbanmetrics.operators.newsstore import collapse_incoming, landed_as_documents, upsert_news
 from urbanmetrics.operators.sentiment import lexicon_model, score_distinct
 from urbanmetrics.plans.facts import distinct_estimate
-from urbanmetrics.session import new_run_folder
+from urbanmetrics.session import list_folder, new_run_folder
 from urbanmetrics.sinks.files import export_json_lines, write_partitions
 from urbanmetrics.tables import Tables
 
@@ -74,13 +74,23 @@ def score_documents(docs: DataFrame, model_factory=lexicon_model) -> DataFrame:
     return docs.join(scores, "title", "left")
 
 
+def store_versions(spark: SparkSession, out: str) -> tuple[str | None, str]:
+    """The newest complete store version under ``out``, if any, and the folder for the next one."""
+    names = sorted(n for n in list_folder(spark, out) if n.startswith("news_store_v"))
+    complete = [f"{out}/{n}" for n in names if "_SUCCESS" in list_folder(spark, f"{out}/{n}")]
+    number = int(names[-1].rpartition("_v")[2]) + 1 if names else 1
+    return (complete[-1] if complete else None), f"{out}/news_store_v{number:05d}"
+
+
 def weekly_news_sentiment(spark: SparkSession, tables: str, as_of="2024-03-11", out: str | None = None,
                           model_factory=lexicon_model) -> DataFrame:
     """Score last week's landed headlines, export them and upsert them into the store.
 
     Exports JSON Lines to ``news_sentiment_<last Sunday>`` (replacing it) and
-    writes the merged store as a new version.  Fails when nothing landed in
-    the week.  Returns the scored documents.
+    writes the merged store as the next numbered version (``news_store_v00001``,
+    ...) under ``out``.  A run starts from the newest version there, and the
+    first one from the ``news_store`` table.  Fails when nothing landed in the
+    week.  Returns the scored documents.
     """
     t = Tables(spark, tables)
     docs = week_documents(t.news_landed, as_of)
@@ -93,7 +103,9 @@ def weekly_news_sentiment(spark: SparkSession, tables: str, as_of="2024-03-11",
     export_json_lines(scored, folder)
     exported = spark.read.schema("title string, link string, description string, journal string, date date, "
                                  "sentiment float").json(folder)
-    upsert_news(t.news_store, exported).write.mode("errorifexists").parquet(f"{out}/news_store")
+    newest, target = store_versions(spark, out)
+    store = spark.read.parquet(newest) if newest else t.news_store
+    upsert_news(store, exported).write.mode("errorifexists").parquet(target)
     return exported
 
 

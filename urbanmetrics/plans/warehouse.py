@@ -72,9 +72,14 @@ def weekly_fact_batch(spark: SparkSession, tables: str, as_of="2024-03-11", out:
     t = Tables(spark, tables)
     batch = weekly_batch(t, as_of)
     out = out or new_run_folder(spark, "weekly-fact-batch")
-    folder = f"{out}/fact_batch_{file_stamp(last_sunday(as_of))}"
+    return _exported(batch, f"{out}/fact_batch_{file_stamp(last_sunday(as_of))}")
+
+
+def _exported(batch: DataFrame, folder: str) -> DataFrame:
+    """Export a batch as CSV and return the exported rows, so that it is computed once."""
     export_csv(batch, folder)
-    return batch
+    return batch.sparkSession.read.schema("metric_id int, station_id bigint, measure decimal(10,2), date date") \
+        .option("header", True).csv(folder)
 
 
 def _quarantine(rejected: DataFrame, folder: str) -> None:
@@ -94,12 +99,9 @@ def weekly_fact_load(spark: SparkSession, tables: str, as_of="2024-03-11", out:
     out = out or new_run_folder(spark, "weekly-fact-load")
     stamp = file_stamp(last_sunday(as_of))
     batch = weekly_batch(t, as_of)
-    export_csv(batch, f"{out}/fact_batch_{stamp}")
-    batch = spark.read.schema("metric_id int, station_id bigint, measure decimal(10,2), date date") \
-        .option("header", True).csv(f"{out}/fact_batch_{stamp}")
-    valid, rejected = split_valid(batch, t.dim_station, t.dim_metric)
-    if strict and not rejected.isEmpty():
+    if strict and not split_valid(batch, t.dim_station, t.dim_metric)[1].isEmpty():
         raise ValueError(f"weekly load {as_of}: invalid rows found; nothing was written")
+    valid, rejected = split_valid(_exported(batch, f"{out}/fact_batch_{stamp}"), t.dim_station, t.dim_metric)
     _quarantine(rejected.withColumn("batch", F.lit(stamp)), f"{out}/quarantine/batch={stamp}")
     target = fact_target or f"{out}/fact_measure_appended"
     # The target may already hold earlier loads; the returned rows are this load's only.

@@ -16,14 +16,12 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def cluster_by(df: DataFrame, partition_col: str) -> DataFrame:
-    """Cluster rows by the partition column over an explicit number of tasks.
+    """Cluster rows by the partition column, so that a task writes few files.
 
-    Each task then writes one file per partition value it holds.  The explicit
-    count keeps adaptive execution from collapsing a small shuffle into a
-    single task that would write every folder alone.
+    Adaptive execution splits a value with many rows over several tasks and
+    joins small ones, so no day is written by one task alone.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(n, partition_col)
+    return df.hint("rebalance", partition_col)
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:

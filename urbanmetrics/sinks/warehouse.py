@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from urbanmetrics.operators.keys import assign_measure_ids, max_measure_id
 from urbanmetrics.operators.merge import merge_facts
+from urbanmetrics.session import list_folder
 from urbanmetrics.sinks.files import append_partitions, write_version
 
 FACT_COLUMNS = ["measure_id", "metric_id", "station_id", "measure", "date"]
@@ -21,15 +22,20 @@ FACT_COLUMNS = ["measure_id", "metric_id", "station_id", "measure", "date"]
 def load_facts(valid: DataFrame, existing: DataFrame, target: str, mode: str = "append") -> DataFrame:
     """Load valid facts (``metric_id, station_id, measure, date`` and, to merge, ``landed_on``).
 
-    ``append`` appends into ``target`` and returns the appended rows;
+    ``append`` appends into ``target`` and returns the appended rows; their keys
+    follow the largest one in ``existing`` and in ``target``, so loads into one
+    target build on each other.
     ``merge`` writes the merged table to the new folder ``target`` and returns it.
     """
     spark = valid.sparkSession
     if mode == "append":
         start = max_measure_id(existing)
+        if any(name.startswith("date=") for name in list_folder(spark, target)):
+            start = max(start, max_measure_id(spark.read.parquet(target)))
         keyed = assign_measure_ids(valid.select("metric_id", "station_id", "measure", "date"), start)
         append_partitions(keyed, target, "date")
-        return spark.read.parquet(target).where(F.col("measure_id") > start).select(*FACT_COLUMNS)
+        loaded = spark.read.parquet(target).where(F.col("measure_id") > start)
+        return loaded.where(F.col("measure_id") <= max(start, max_measure_id(loaded))).select(*FACT_COLUMNS)
     if mode == "merge":
         write_version(merge_facts(existing.select(*FACT_COLUMNS), valid), target, "date")
         return spark.read.parquet(target).select(*FACT_COLUMNS)

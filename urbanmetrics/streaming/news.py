@@ -27,9 +27,8 @@ def upsert_news_stream(spark: SparkSession, source: str, base_store: str, versio
     ship_package(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = version_path(versions, batch_id - 1)
-        store = spark.read.schema(STORE_SCHEMA).parquet(prev if batch_id > 0 and path_exists(spark, prev)
-                                                        else base_store)
+        # A missing earlier version stops the stream: starting over would lose every upsert since the base store.
+        store = spark.read.schema(STORE_SCHEMA).parquet(version_path(versions, batch_id - 1) if batch_id else base_store)
         docs = landed_as_documents(batch)
         scores = score_distinct(docs, "title", model_factory).select("title", "sentiment")
         upsert_news(store, docs.join(scores, "title", "left")).write.mode("overwrite").parquet(

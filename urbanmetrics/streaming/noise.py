@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from urbanmetrics.functions.dates import date_from_parts
 from urbanmetrics.plans.landing import NOISE_COLUMNS, NOISE_LANDED_SCHEMA
 from urbanmetrics.session import ensure_spark_checkpoint
+from urbanmetrics.sinks.files import cluster_by
 from urbanmetrics.streaming.common import file_stream, path_exists, run_available
 
 
@@ -39,7 +40,7 @@ def land_noise_stream(spark: SparkSession, source: str, landing: str, checkpoint
         landed = spark.read.schema(NOISE_LANDED_SCHEMA).parquet(landing) if path_exists(spark, landing) else None
         # Materialise before appending: the rows depend on the folder being appended to.
         fresh = new_rows(batch, landed).checkpoint(eager=True)
-        fresh.repartition("data_day").write.mode("append").partitionBy("data_day").parquet(landing)
+        cluster_by(fresh, "data_day").write.mode("append").partitionBy("data_day").parquet(landing)
 
     run_available(file_stream(spark, source, schema), handle, checkpoint, "noise-landing")
 
