@@ -19,7 +19,7 @@ from urbanmetrics.llm.warc import read_archives, write_archives
 from urbanmetrics.session import new_run_folder
 
 
-#: Divides the search radius of nearest-neighbour searches; see README for the recall.
+#: Divides the search radius of nearest-neighbour searches; 1 finds every neighbour.
 SEARCH_SLACK = 1.0
 
 
