@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from urbanmetrics.operators.newsstore import STORE_SCHEMA, landed_as_documents, upsert_news
 from urbanmetrics.operators.sentiment import lexicon_model, score_distinct
 from urbanmetrics.session import list_folder, ship_package
-from urbanmetrics.streaming.common import file_stream, path_exists, run_available
+from urbanmetrics.streaming.common import file_stream, run_available
 
 
 def version_path(versions: str, batch_id: int) -> str:
