@@ -25,7 +25,8 @@ class DigestIndex:
     """The digests of all texts kept so far, stored at ``path``.
 
     Opening the same path again continues the index; ``buckets`` must stay the
-    same for one path.
+    same for one path.  Choose it so that a bucket holds at most a few GB of
+    digests (about 45 bytes each).
     """
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int = 64):
@@ -42,9 +43,9 @@ class DigestIndex:
         return firsts.join(self.rows().select("digest").hint("merge"), "digest", "left_anti")
 
     def append(self, firsts: DataFrame) -> None:
-        """Add unseen digests, one file for each bucket."""
-        (firsts.select("digest", "keep_id").repartition(self.buckets, "digest").sortWithinPartitions("digest")
-         .write.insertInto(self.table))
+        """Add unseen digests, one file for each bucket, however many tasks write them."""
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))  # Spark's own bucket number
+        firsts.select("digest", "keep_id").repartition(self.buckets, bucket).write.insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
 
 
