@@ -19,11 +19,18 @@ from urbanmetrics.functions.links import link_date
 from urbanmetrics.operators.joins import bounded_broadcast
 from urbanmetrics.session import ship_package
 
-H2_BLOCK = r"(?is)<h2\b[^>]*>(.*?)</h2\s*>"
-HAS_H2 = r"(?is)<h2\b[^>]*>.*?</h2\s*>"
-HAS_ANCHOR = r"(?is)<a\b[^>]*>"
-FIRST_ANCHOR_TAG = r"(?is)(<a\b[^>]*>)"
-TAG = r"<[^>]*>"
+# What a tag holds after its name; a quoted value may contain ">".
+ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
+NAME_ENDS = r"(?=[\s/>])"
+# Comments, scripts and styles hold no headings and no visible text.
+UNSEEN = rf"(?is)<!--.*?-->|<(script|style){NAME_ENDS}{ATTRIBUTES}>.*?</\1\s*>"
+H2_BLOCK = rf"(?is)<h2{NAME_ENDS}{ATTRIBUTES}>(.*?)</h2\s*>"
+HAS_ANCHOR = rf"(?is)<a{NAME_ENDS}{ATTRIBUTES}>"
+FIRST_ANCHOR_TAG = rf"(?is)(<a{NAME_ENDS}{ATTRIBUTES}>)"
+# The attributes before an anchor's own href, each quoted value as a whole.
+BEFORE_HREF = r"""(?is)^<a(?>=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]|=)*?(?<=[\s/"'])href\s*=\s*"""
+# A "<" opens a tag only before a letter, "/", "!" or "?".
+TAG = rf"</?[a-zA-Z]{ATTRIBUTES}>|<[/!?][^>]*>"
 # White space as Python's str.strip() sees it (includes no-break and other separators).
 OUTER_SPACE = r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+$"
 NO_DESCRIPTION = "No description found."
@@ -36,8 +43,13 @@ def _unescape(s: pd.Series) -> pd.Series:
 
 
 def decode_entities(c: Column) -> Column:
-    """HTML entities decoded; strings without ``&`` never leave the JVM."""
-    return F.when(c.contains("&"), _unescape(c)).otherwise(c)
+    """HTML entities decoded; Python gets NULL for strings without ``&``."""
+    return F.coalesce(_unescape(F.when(c.contains("&"), c)), c)
+
+
+def seen_html(html: Column) -> Column:
+    """A page without its comments, scripts and styles."""
+    return F.regexp_replace(html, UNSEEN, "")
 
 
 def strip_space(c: Column) -> Column:
@@ -52,12 +64,9 @@ def fragment_text(fragment: Column) -> Column:
 def first_href(fragment: Column) -> Column:
     """``href`` of the first ``<a>`` tag in the fragment, entities decoded; NULL if absent."""
     tag = F.regexp_extract(fragment, FIRST_ANCHOR_TAG, 1)
-    dq = F.regexp_extract(tag, r'(?is)\shref\s*=\s*"([^"]*)"', 1)
-    sq = F.regexp_extract(tag, r"(?is)\shref\s*=\s*'([^']*)'", 1)
-    uq = F.regexp_extract(tag, r"(?is)\shref\s*=\s*([^\s\"'>]+)", 1)
-    raw = (F.when(tag.rlike(r'(?is)\shref\s*=\s*"'), dq)
-           .when(tag.rlike(r"(?is)\shref\s*=\s*'"), sq)
-           .when(tag.rlike(r"(?is)\shref\s*=\s*[^\s\"'>]"), uq))
+    raw = F.lit(None).cast("string")
+    for value in (r"([^\s\"'>][^\s>]*)", "'([^']*)'", '"([^"]*)"'):
+        raw = F.when(tag.rlike(BEFORE_HREF + value), F.regexp_extract(tag, BEFORE_HREF + value, 1)).otherwise(raw)
     return decode_entities(raw)
 
 
@@ -68,22 +77,25 @@ def extract_headlines(pages: DataFrame, keep=("fetch_id", "journal")) -> DataFra
     headings), ``title`` and ``link``.
     """
     ship_package(pages.sparkSession)
-    blocks = F.filter(F.regexp_extract_all(F.col("html"), F.lit(H2_BLOCK), 1), lambda b: b.rlike(HAS_ANCHOR))
+    blocks = F.filter(F.regexp_extract_all(seen_html(F.col("html")), F.lit(H2_BLOCK), 1), lambda b: b.rlike(HAS_ANCHOR))
     rows = pages.select(*keep, F.posexplode(blocks).alias("_pos", "_frag"))
     return rows.select(*keep, (F.col("_pos") + 1).cast("int").alias("position"),
                        fragment_text(F.col("_frag")).alias("title"), first_href(F.col("_frag")).alias("link"))
 
 
-def page_description(status: Column, html: Column) -> Column:
-    """What a linked page contributes as description.
+def with_description(pages: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and what each linked page contributes as ``description``.
 
     A failed fetch gives the error text with its status; otherwise the text of
     the first ``<h2>``, or ``No description found.`` when there is none.
     """
-    first = fragment_text(F.regexp_extract(html, H2_BLOCK, 1))
-    return (F.when(status != 200, F.concat(F.lit(FETCH_ERROR), status.cast("string")))
-            .when(html.rlike(HAS_H2), first)
-            .otherwise(F.lit(NO_DESCRIPTION)))
+    status, html = F.col("status"), F.col("html")
+    first = F.get(F.regexp_extract_all(seen_html(html), F.lit(H2_BLOCK), F.lit(1)), F.lit(0))
+    raw = (F.when(status != 200, F.concat(F.lit(FETCH_ERROR), status.cast("string")))
+           .otherwise(F.coalesce(F.regexp_replace(first, TAG, ""), F.lit(NO_DESCRIPTION))))
+    # Decoding reads the raw text several times, so it stays a step of its own, which the page body doesn't reach.
+    return pages.select(*keep, raw.alias("_raw")).select(
+        *keep, strip_space(decode_entities(F.col("_raw"))).alias("description"))
 
 
 def latest_descriptions(pages: DataFrame) -> DataFrame:
@@ -93,8 +105,7 @@ def latest_descriptions(pages: DataFrame) -> DataFrame:
     strings travel, never page bodies.
     """
     ship_package(pages.sparkSession)
-    per_page = pages.select("url", "fetched_at", "fetch_id",
-                            page_description(F.col("status"), F.col("html")).alias("description"))
+    per_page = with_description(pages, "url", "fetched_at", "fetch_id")
     best = F.max(F.struct("fetched_at", "fetch_id", "description")).alias("_b")
     return per_page.groupBy("url").agg(best).select("url", F.col("_b.description").alias("description"))
 

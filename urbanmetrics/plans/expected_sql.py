@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from urbanmetrics.functions.measures import FLAG_COLUMNS, HOUR_COLUMNS
+
 _HERE = Path(__file__).parent
 
 
@@ -142,5 +144,13 @@ def expected_queries() -> dict[str, str]:
         "fact_series_staleness": load_sql("fact_series_staleness"),
         "display_scale_calibration": load_sql("display_scale_calibration"),
         "station_gap_report": load_sql("station_gap_report"),
+        "missing_landing_days": load_sql("missing_landing_days",
+                                         grid_hours=load_sql("grid_hours", payloads="grid_payloads")),
+        "late_air_landings": load_sql("late_air_landings"),
+        "invalid_hours_impact": load_sql("invalid_hours_impact", hours=", ".join(HOUR_COLUMNS),
+                                         flags=", ".join(FLAG_COLUMNS)),
+        "district_history": load_sql("district_history", latest=latest),
+        "pollution_event_context": load_sql("pollution_event_context", latest=latest),
+        "metric_correlations": load_sql("metric_correlations", latest=latest),
         "grid_coverage_gaps": load_sql("grid_coverage_gaps", grid_hours=load_sql("grid_hours", payloads="grid_payloads")),
     }

@@ -120,6 +120,17 @@ def upsert_news_store(spark: SparkSession, tables: str, start="2024-03-04", end=
     return spark.read.parquet(f"{out}/news_store")
 
 
+def rebuild_news_store(spark: SparkSession, tables: str, out: str | None = None,
+                       model_factory=lexicon_model) -> DataFrame:
+    """Rebuild the scored store from all fetched pages, written as the next store version under ``out``."""
+    docs = landed_as_documents(daily_news(Tables(spark, tables).news_pages))
+    latest = score_documents(collapse_incoming(docs), model_factory)
+    _, target = store_versions(spark, out or new_run_folder(spark, "news-store-rebuild"))
+    latest.select("title", "link", "description", "journal", F.col("date").cast("date"),
+                  F.col("sentiment").cast("float")).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def unseen_news(spark: SparkSession, tables: str) -> DataFrame:
     """Landed titles the store does not hold yet (a dry run of the merge)."""
     t = Tables(spark, tables)

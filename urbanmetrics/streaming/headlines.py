@@ -40,9 +40,7 @@ def land_headlines_stream(spark: SparkSession, source: str, state: str, landing:
             return
         heads = hl.same_day_headlines(pages).select("fetch_id", "position", "title", "link", "journal", "landed_on")
         heads.write.mode("overwrite").partitionBy("landed_on").parquet(f"{heads_log}/batch_id={batch_id}")
-        descs = pages.select("url", "fetched_at", "fetch_id",
-                             hl.page_description(F.col("status"), F.col("html")).alias("description"),
-                             F.to_date("fetched_at").alias("fetch_day"))
+        descs = hl.with_description(pages, "url", "fetched_at", "fetch_id").withColumn("fetch_day", F.to_date("fetched_at"))
         descs.write.mode("overwrite").partitionBy("fetch_day").parquet(f"{desc_log}/batch_id={batch_id}")
         first_day = pages.agg(F.min(F.to_date("fetched_at")).alias("d")).first()["d"]
         # Read the logs with the schemas written, so days without rows never break schema inference.
