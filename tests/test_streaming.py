@@ -1,10 +1,12 @@
 """Streaming jobs on small arrivals built here: restarts, replays and late files."""
 
 import datetime as dt
+import json
 import os
 import uuid
 from decimal import Decimal
 
+from urbanmetrics.operators.grid import GRID_VARIABLES
 from urbanmetrics.session import checkpoint_root
 from urbanmetrics.streaming.facts import ingest_feed_stream, materialize_facts
 from urbanmetrics.streaming.headlines import land_headlines_stream, read_landed_headlines
@@ -96,6 +98,30 @@ def test_fact_stream_merges_late_landings(spark):
     assert out == [(dt.date(2024, 4, 1), Decimal("3.00")), (dt.date(2024, 5, 1), Decimal("2.00"))]
 
 
+def test_grid_means_do_not_depend_on_where_the_stream_stops(spark):
+    day = dt.date(2024, 5, 1)
+    code_map = spark.createDataFrame([("grid", "station", "North", 1, None), ("grid", "metric", "cloud_cover", None, 4)],
+                                     "feed string, kind string, code string, station_id bigint, metric_id int")
+    stations = spark.createDataFrame([(1,)], "station_id bigint")
+    metrics = spark.createDataFrame([(4,)], "metric_id int")
+    stored = spark.createDataFrame(
+        [], "measure_id bigint, metric_id int, station_id bigint, measure decimal(10,2), date date")
+    schema = "district string, requested_on date, payload string"
+
+    def facts(stops: bool):
+        root = _folder(spark, "grid")
+        for hour, value in enumerate((10, 20, 60)):  # one request day in three files
+            payload = json.dumps({"hourly": {"time": [f"2024-04-01T0{hour}:00"], **{v: [value] for v in GRID_VARIABLES}}})
+            rows = spark.createDataFrame([("North", day, payload)], schema)
+            rows.coalesce(1).write.mode("append").parquet(f"{root}/raw")
+            if stops or hour == 2:
+                ingest_feed_stream(spark, "grid", f"{root}/raw", rows.schema, code_map, stations, metrics,
+                                   f"{root}/log", f"{root}/quarantine", f"{root}/ckpt")
+        return [tuple(r) for r in materialize_facts(spark, stored, f"{root}/log").select("measure", "date").collect()]
+
+    assert facts(stops=True) == facts(stops=False) == [(Decimal("30.00"), dt.date(2024, 4, 1))]
+
+
 def test_headline_stream_uses_fetches_up_to_the_end_of_the_day(spark):
     root = _folder(spark, "heads")
     schema = "fetch_id bigint, url string, journal string, status int, html string, fetched_at timestamp_ntz"

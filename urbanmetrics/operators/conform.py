@@ -88,36 +88,42 @@ def conform_noise(raw: DataFrame, code_map: DataFrame, landing: str | None = Non
     return to_fact_schema(long, landing is not None)
 
 
-def grid_daily_means(payloads: DataFrame, by_request: bool = False, landing_max: bool = False) -> DataFrame:
-    """Mean of each variable per district and calendar day of the hour.
+def grid_day_sums(payloads: DataFrame, by_request: bool = False, landing_max: bool = False) -> DataFrame:
+    """Sum ``_s_<variable>`` and count ``_n_<variable>`` per district and calendar day of the hour.
 
-    The mean ignores NULLs and is 0 when every value is NULL, rounded half away
-    from zero to two places.  Hours whose time is unparseable form their own
-    NULL-day group.  ``by_request`` also groups by the request day (one
-    landing each); ``landing_max`` keeps the latest request day of the group
-    as ``landed_on``.
+    Hours whose time is unparseable form their own NULL-day group.
+    ``by_request`` also groups by the request day (one landing each);
+    ``landing_max`` keeps the latest request day of the group.  Either way that
+    day is the column ``landed_on``.
     """
     hours = flatten_payloads(payloads, LANDED_TYPE, keep=("district", "requested_on"))
-    hours = hours.withColumn("date", F.to_date("time"))
-    keys = ["district", "date"] + (["requested_on"] if by_request else [])
+    hours = hours.withColumn("date", F.to_date("time")).withColumnRenamed("requested_on", "landed_on")
+    keys = ["district", "date"] + (["landed_on"] if by_request else [])
     aggs = []
     for v in GRID_VARIABLES:
         aggs.append(F.sum(v).alias(f"_s_{v}"))
         aggs.append(F.count(v).alias(f"_n_{v}"))
     if landing_max and not by_request:
-        aggs.append(F.max("requested_on").alias("landed_on"))
-    daily = hours.groupBy(*keys).agg(*aggs)
+        aggs.append(F.max("landed_on").alias("landed_on"))
+    return hours.groupBy(*keys).agg(*aggs)
+
+
+def conform_grid_sums(sums: DataFrame, code_map: DataFrame, landing: bool = False) -> DataFrame:
+    """Six facts per group of :func:`grid_day_sums`, one per variable.
+
+    The mean ignores NULLs and is 0 when every value is NULL, rounded half away
+    from zero to two places.
+    """
+    ids = ["district", "date"] + (["landed_on"] if landing else [])
     means = []
     for v in GRID_VARIABLES:
         mean = F.col(f"_s_{v}").cast("decimal(20,5)") / F.col(f"_n_{v}").cast("decimal(20,0)")
         means.append(F.when(F.col(f"_n_{v}") > 0, round_measure(mean))
                      .otherwise(F.lit(0).cast("decimal(10,2)")).alias(v))
-    extra = []
-    if by_request:
-        extra = [F.col("requested_on").alias("landed_on")]
-    elif landing_max:
-        extra = [F.col("landed_on")]
-    return daily.select("district", "date", *extra, *means)
+    long = sums.select(*ids, *means).unpivot(ids, GRID_VARIABLES, "_metric_code", "measure")
+    long = map_codes(long, code_map, "grid", "station", "district")
+    long = map_codes(long, code_map, "grid", "metric", "_metric_code")
+    return to_fact_schema(long, landing)
 
 
 def conform_gridded_weather(payloads: DataFrame, code_map: DataFrame, by_request: bool = False,
@@ -129,14 +135,7 @@ def conform_gridded_weather(payloads: DataFrame, code_map: DataFrame, by_request
     With ``landing`` the landing day is kept as ``landed_on`` (the request day,
     or the latest request day of the group).
     """
-    daily = grid_daily_means(payloads, by_request=by_request, landing_max=landing and not by_request)
-    ids = ["district", "date"] + (["landed_on"] if landing else [])
-    if by_request and not landing:
-        daily = daily.drop("landed_on")
-    long = daily.unpivot(ids, GRID_VARIABLES, "_metric_code", "measure")
-    long = map_codes(long, code_map, "grid", "station", "district")
-    long = map_codes(long, code_map, "grid", "metric", "_metric_code")
-    return to_fact_schema(long, landing)
+    return conform_grid_sums(grid_day_sums(payloads, by_request, landing_max=landing), code_map, landing)
 
 
 def union_facts(*parts: DataFrame) -> DataFrame:

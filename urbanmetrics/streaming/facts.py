@@ -8,11 +8,16 @@ valid facts, with their landing day, to a conformed log under its batch id
 fact table: per (metric, station, date) the row with the latest landing day
 wins, ties to the larger measure, and triples absent from the log keep their
 stored rows.  Late landings therefore merge into their own dates.
+
+Gridded weather is averaged over a whole request day, whose files may arrive in
+several batches.  Each batch logs its sums and counts, and conforms the request
+days it touches anew from all sums logged so far; the merge takes a request day
+from the last batch that touched it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from urbanmetrics.operators import conform as cf
 from urbanmetrics.operators.constraints import split_valid
@@ -30,11 +35,21 @@ def conform_landing(feed: str, rows: DataFrame, code_map: DataFrame) -> DataFram
         return cf.conform_city_weather(rows, code_map, "landed_on")
     if feed == "noise":
         return cf.conform_noise(rows, code_map, "published_on")
-    if feed == "grid":
-        return cf.conform_gridded_weather(rows, code_map, by_request=True, landing=True)
     raise ValueError(f"unknown feed {feed}")
 
 
+def grid_request_days(rows: DataFrame, code_map: DataFrame, sums: str, batch_id: int) -> DataFrame:
+    """Log the sums of a batch of responses under ``sums``; conform its request days from all sums up to this batch."""
+    own = cf.grid_day_sums(rows, by_request=True)
+    own.write.mode("overwrite").parquet(f"{sums}/batch_id={batch_id}")
+    logged = rows.sparkSession.read.schema(own.schema.add("batch_id", "long")).parquet(sums)
+    touched = F.broadcast(rows.select(F.col("requested_on").alias("day")).distinct())  # one row for each request day
+    logged = logged.where(F.col("batch_id") <= batch_id).join(touched, F.col("landed_on").eqNullSafe(F.col("day")), "left_semi")
+    keys = ["district", "date", "landed_on"]
+    parts = [c for c in own.columns if c not in keys]
+    return cf.conform_grid_sums(logged.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in parts]), code_map, landing=True)
+
+
 def ingest_feed_stream(spark: SparkSession, feed: str, source: str, schema, code_map: DataFrame,
                        dim_station: DataFrame, dim_metric: DataFrame, log: str, quarantine: str,
                        checkpoint: str) -> None:
@@ -43,7 +58,8 @@ def ingest_feed_stream(spark: SparkSession, feed: str, source: str, schema, code
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.checkpoint(eager=True)
-        facts = conform_landing(feed, rows, code_map).checkpoint(eager=True)
+        facts = (grid_request_days(rows, code_map, f"{log}-grid-sums", batch_id) if feed == "grid"
+                 else conform_landing(feed, rows, code_map)).checkpoint(eager=True)
         valid, rejected = split_valid(facts, dim_station, dim_metric)
         rejected.write.mode("overwrite").parquet(f"{quarantine}/feed={feed}/batch_id={batch_id}")
         valid.write.mode("overwrite").parquet(f"{log}/feed={feed}/batch_id={batch_id}")
@@ -56,5 +72,8 @@ def materialize_facts(spark: SparkSession, stored: DataFrame, log: str) -> DataF
     cols = ["measure_id", "metric_id", "station_id", "measure", "date"]
     if not path_exists(spark, log):
         return stored.select(*cols)
-    logged = spark.read.parquet(log).select("metric_id", "station_id", "measure", "date", "landed_on")
-    return merge_facts(stored.select(*cols), logged)
+    logged = spark.read.schema(f"{LOG_SCHEMA}, feed string, batch_id long").parquet(log)
+    grid = logged.where("feed = 'grid'")
+    last = grid.groupBy("landed_on").agg(F.max("batch_id").alias("batch_id"))
+    current = logged.where("feed <> 'grid'").unionByName(grid.join(last, ["landed_on", "batch_id"]))
+    return merge_facts(stored.select(*cols), current.select(*cols[1:], "landed_on"))
