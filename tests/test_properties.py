@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import random
 from decimal import Decimal
 
 import pytest
@@ -38,17 +39,16 @@ def test_shared_site_shares_cell(spark):
     assert rows[1].vertices == rows[2].vertices and rows[1].area == rows[2].area
 
 
-@pytest.fixture(params=["whole-group", "bucketed"])
-def small_group(request, monkeypatch):
+@pytest.fixture(params=[64, 2])
+def leaf_sites(request, monkeypatch):
+    """The usual squares, and tiny ones that make even few sites a deep tree."""
     import urbanmetrics.operators.spatial as spatial
-    if request.param == "bucketed":
-        monkeypatch.setattr(spatial, "SMALL_GROUP", 2)
-    return request.param
+    monkeypatch.setattr(spatial, "LEAF_SITES", request.param)
 
 
 @SLOW
 @given(coords)
-def test_cells_match_brute_force_and_are_voronoi(spark, small_group, pts):
+def test_cells_match_brute_force_and_are_voronoi(spark, leaf_sites, pts):
     points = [(x / 100.0, y / 100.0) for x, y in pts]
     df = spark.createDataFrame([(i, p[0], p[1]) for i, p in enumerate(points)], "station_id bigint, x double, y double")
     got = {r.station_id: r for r in voronoi_cells(df).collect()}
@@ -71,9 +71,29 @@ def test_cells_match_brute_force_and_are_voronoi(spark, small_group, pts):
             assert (bx - ax) * (p[1] - ay) - (by - ay) * (p[0] - ax) >= -1e-12
 
 
+def test_dense_clusters_are_exact_and_meet_few_sites(spark, monkeypatch):
+    import urbanmetrics.operators.spatial as spatial
+    rnd = random.Random(5)
+    centres = [(rnd.uniform(0, 12), rnd.uniform(0, 7)) for _ in range(6)]
+    points = [(x + rnd.gauss(0, 0.02), y + rnd.gauss(0, 0.02)) for x, y in centres for _ in range(400)]
+    met, narrow = [], spatial._narrow
+
+    def counted(cells, cands, site):
+        met.append(cands.groupBy(*site).count().agg({"count": "max"}).first()[0])
+        return narrow(cells, cands, site)
+    monkeypatch.setattr(spatial, "_narrow", counted)
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "station_id bigint, x double, y double")
+    got = {r.station_id: r.area for r in voronoi_cells(df).collect()}
+    assert max(met) < len(points) / 4
+    corners = [(f(p[0] for p in points) + dx, g(p[1] for p in points) + dy)
+               for f, dx in ((min, -0.2), (max, 0.2)) for g, dy in ((min, -0.2), (max, 0.2))]
+    for i in rnd.sample(range(len(points)), 50):
+        assert abs(got[i] - polygon_area(cell_around(*points[i], points + corners, 1e3)[0])) < 1e-9
+
+
 @SLOW
 @given(coords, st.lists(st.tuples(st.integers(-200, 600), st.integers(-200, 600)), min_size=1, max_size=15))
-def test_nearest_matches_brute_force(spark, sites, pts):
+def test_nearest_matches_brute_force(spark, leaf_sites, sites, pts):
     s = [(i, x / 100.0, y / 100.0) for i, (x, y) in enumerate(sites)]
     p = [(f"p{i}", x / 100.0, y / 100.0) for i, (x, y) in enumerate(pts)]
     got = {r.point_id: (r.station_id, r.distance) for r in nearest_sites(

@@ -118,7 +118,7 @@ def attach_descriptions(headlines: DataFrame, descriptions: DataFrame, pages: Da
     piles up in one shuffle partition.  ``pages`` (the fetched pages the
     descriptions come from) bounds their count without computing them twice.
     """
-    d = bounded_broadcast(descriptions.select(F.col("url").alias("_url"), F.col("description")), bounded_by=pages)
+    d = bounded_broadcast(descriptions.select(F.col("url").alias("_url"), F.col("description")), bounded_by=pages.select("url"))
     return headlines.join(d, headlines["link"] == F.col("_url"), "left").drop("_url")
 
 

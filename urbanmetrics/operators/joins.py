@@ -10,36 +10,34 @@ from pyspark.sql import DataFrame, functions as F
 # maps and display scales hold hundreds to a few hundred thousand rows even
 # with many cities; beyond the bound the join falls back to a shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
+# Most text that such a side may hold.
+BROADCAST_MAX_TEXT_BYTES = 256 << 20
 
+_SIZES: "weakref.WeakKeyDictionary[DataFrame, tuple[int, int]]" = weakref.WeakKeyDictionary()
 
-_COUNTS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
 
-
-def row_count(df: DataFrame) -> int:
-    """Row count of a lookup table, counted once per DataFrame object."""
-    try:
-        return _COUNTS[df]
-    except (KeyError, TypeError):
-        n = df.count()
-        try:
-            _COUNTS[df] = n
-        except TypeError:
-            pass
-        return n
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of a lookup table and bytes of its text, measured once per DataFrame object."""
+    if df not in _SIZES:
+        texts = [F.coalesce(F.sum(F.octet_length(F.col(f"`{name}`"))), F.lit(0)) for name, kind in df.dtypes
+                 if kind == "string"]
+        rows, *sizes = df.agg(F.count(F.lit(1)), *texts).first()
+        _SIZES[df] = rows, sum(sizes)
+    return _SIZES[df]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bounded_by: DataFrame | None = None) -> DataFrame:
-    """Hint a broadcast only after counting that the side is within ``max_rows``.
+    """Hint a broadcast only after measuring that the side is within ``max_rows`` and the bound on text.
 
-    Counting a small lookup table is one cheap job.  When ``bounded_by`` is
+    Measuring a small lookup table is one cheap job.  When ``bounded_by`` is
     given, ``df`` is derived from it (a filter or projection of it), so its
-    count bounds ``df``'s and one count serves every lookup cut from the same
+    size bounds ``df``'s and one measurement serves every lookup cut from the same
     table.  A side above the bound is returned unchanged, so Spark (with
     adaptive execution) chooses a shuffle-based join instead of shipping an
     unbounded table to every task.
     """
-    n = row_count(bounded_by if bounded_by is not None else df)
-    return F.broadcast(df) if n <= max_rows else df
+    rows, text = table_size(bounded_by if bounded_by is not None else df)
+    return F.broadcast(df) if rows <= max_rows and text <= BROADCAST_MAX_TEXT_BYTES else df
 
 
 def python_parallelism(spark) -> int:

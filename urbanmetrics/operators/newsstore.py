@@ -3,8 +3,8 @@
 Incoming documents apply in order of ``(date, journal, link, description
 with NULL first)``; each sets only its non-NULL fields.  Applying them in turn
 is the same as taking, per title and field, the last non-NULL incoming value
-and falling back to the stored one, which is one aggregation and one full
-outer join on ``title`` -- no per-document round trips and no dependence on
+and falling back to the stored one, which is one aggregation and joins on
+``title`` -- no per-document round trips and no dependence on
 file order.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from urbanmetrics.operators.joins import BROADCAST_MAX_ROWS, row_count
+from urbanmetrics.operators.joins import bounded_broadcast
 
 STORE_COLUMNS = ["title", "link", "description", "journal", "date", "sentiment"]
 STORE_SCHEMA = "title string, link string, description string, journal string, date date, sentiment float"
@@ -42,24 +42,20 @@ def upsert_news(store: DataFrame, incoming: DataFrame) -> DataFrame:
     ``incoming`` has ``title, link, description, journal, date`` and optionally
     ``sentiment``; unseen titles are inserted (sentiment NULL unless given).
 
-    When the collapsed incoming titles pass the broadcast size check, the
-    store is read once and never shuffled: stored rows pick up their incoming
-    fields through a broadcast left join, and unseen titles are the incoming
-    rows without a match.  Otherwise a full outer join on ``title`` does both.
+    Stored rows pick up their incoming fields through a left join, and unseen
+    titles are the incoming rows without a match.  While the collapsed incoming
+    titles are within the broadcast bounds, the store is never shuffled.
     """
     inc = collapse_incoming(incoming).drop("copies")
     inc = inc.select("title", *[F.col(c).alias(f"_in_{c}") for c in inc.columns if c != "title"],
                      F.lit(True).alias("_in_seen"))
     cur = store.select(*STORE_COLUMNS)
-    if row_count(inc) <= BROADCAST_MAX_ROWS:
-        updated = cur.join(F.broadcast(inc), "title", "left")
-        matched = updated.where(F.col("_in_seen").isNotNull()).select("title")
-        fresh = inc.join(F.broadcast(matched), "title", "left_anti")
-        for c in STORE_COLUMNS[1:]:
-            fresh = fresh.withColumn(c, F.lit(None).cast(store.schema[c].dataType))
-        merged = updated.unionByName(fresh.select(*updated.columns))
-    else:
-        merged = cur.join(inc, "title", "full_outer")
+    updated = cur.join(bounded_broadcast(inc), "title", "left")
+    matched = updated.where(F.col("_in_seen").isNotNull()).select("title").distinct()
+    fresh = inc.join(bounded_broadcast(matched, bounded_by=inc), "title", "left_anti")
+    for c in STORE_COLUMNS[1:]:
+        fresh = fresh.withColumn(c, F.lit(None).cast(store.schema[c].dataType))
+    merged = updated.unionByName(fresh.select(*updated.columns))
     cols = [F.col("title")]
     for c in STORE_COLUMNS[1:]:
         if f"_in_{c}" in inc.columns:

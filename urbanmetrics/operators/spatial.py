@@ -4,24 +4,18 @@ Coordinates are planar degrees (x = signed longitude, y = latitude) and
 distance is Euclidean, as on the map.
 
 Both operators are distributed and exact without comparing every pair of
-sites.  Sites are hashed into square buckets sized to the site density of
-their group; a site only looks at sites in the ring of buckets around its own
-(``RING`` buckets in every direction).  A result is *verified* when no site
-outside the ring can change it:
-
-* a cell is final when its farthest vertex lies within ``RING * size / 2`` of
-  its site, because a site at least ``RING * size`` away can only cut a cell
-  whose vertices are more than half that distance out;
-* a nearest station is final when it is closer than ``RING * size``.
-
-Groups of at most ``SMALL_GROUP`` distinct sites skip the search: all their
-sites are candidates of each other, so the cells of such a group are computed
-together in one Arrow batch (bounded work: at most ``SMALL_GROUP``² pairs).
-
-Unverified sites go round again on a grid four times as coarse, so each round
-probes the same number of buckets, sparse or irregular layouts cost a few
-more (logarithmically many) rounds, never wrong answers, and no limit is
-placed on how many candidates a site may have.
+sites.  A group's sites are hung into a tree of squares: a square with more than
+``LEAF_SITES`` sites is parted into four, so squares are small where sites are
+dense.  Searches walk down the tree and leave out every square that is too far
+away to matter:
+
+* A cell starts from the sites of its own square.  If that square is the whole
+  group, the cell is final.  Otherwise another site can only cut the cell if it is
+  closer to one of the cell's vertices than the cell's own site.  The circles
+  around the vertices find the squares that may hold such sites, and one site of
+  each square narrows the cell, and so the circles, before the next level.
+* For a nearest station, squares farther away than the closest site known so far
+  are left out.
 """
 
 from __future__ import annotations
@@ -30,27 +24,27 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
-from urbanmetrics.operators.joins import spread
+from urbanmetrics.operators.joins import bounded_broadcast, spread
 from urbanmetrics.session import ensure_spark_checkpoint, ship_package
 
 VERTEX_TYPE = T.ArrayType(T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())]))
 PAD = 0.2
-RING = 2
-# Smallest bucket side in degrees (about 100 m), for degenerate extents.
+# Smallest side in degrees (about 100 m) of a group's outer square.
 MIN_SIZE = 1e-3
-# Groups with at most this many distinct sites are tessellated whole, without the bucketed search.
-SMALL_GROUP = 64
-# Bucket side of the first round relative to the average site spacing, and its growth per round.
-FIRST_SCALE = 0.25
-GROWTH = 4
+# A square with more distinct sites than this is parted.
+LEAF_SITES = 64
+# Squares of this level, about a millionth of the extent wide, are not parted further.
+MAX_DEPTH = 20
+# Distances below this many degrees are rounding.
+TINY = 1e-13
 
 
 def _clip(poly, ax, ay, b):
     """Keep the part of convex ``poly`` where ``ax*x + ay*y <= b`` (``poly`` itself when nothing is cut)."""
     f = [ax * x + ay * y - b for x, y in poly]
-    if max(f) <= 0:
+    if max(f) <= TINY * (abs(ax) + abs(ay)):
         return poly
     out = []
     n = len(poly)
@@ -68,15 +62,13 @@ def _clip(poly, ax, ay, b):
     return out
 
 
-def cell_around(sx: float, sy: float, cands, half: float):
-    """Cell of site (sx, sy) against candidate sites, inside a square of half-size ``half``.
+def narrow_cell(sx: float, sy: float, poly, cands):
+    """Cut ``poly``, the cell of site (sx, sy) relative to it, by the candidate sites.
 
-    Works in coordinates relative to the site.  Candidates are applied
-    nearest first and the loop stops once the next candidate is farther than
-    twice the current cell radius, since it can no longer cut the cell.
-    Returns ``(vertices, radius)`` with vertices counter-clockwise.
+    Candidates are applied nearest first and the loop stops once the next one is
+    farther than twice the current cell radius, since it can no longer cut the
+    cell.  Returns ``(vertices, radius)`` with vertices counter-clockwise.
     """
-    poly = [(-half, -half), (half, -half), (half, half), (-half, half)]
     rel = []
     for cx, cy in cands:
         px, py = cx - sx, cy - sy
@@ -84,7 +76,8 @@ def cell_around(sx: float, sy: float, cands, half: float):
         if d2 > 0.0:
             rel.append((d2, px, py))
     rel.sort()
-    r2 = 2 * half * half
+    r2 = max(x * x + y * y for x, y in poly)
+    eps = 1e-12 * max(math.sqrt(r2 / 2), 1.0)
     for d2, px, py in rel:
         if d2 > 4.0 * r2:
             break
@@ -96,7 +89,6 @@ def cell_around(sx: float, sy: float, cands, half: float):
             break
         r2 = max(x * x + y * y for x, y in poly)
     # Drop repeated vertices produced where several bisectors meet.
-    eps = 1e-12 * max(half, 1.0)
     clean = []
     for v in poly:
         if not clean or abs(v[0] - clean[-1][0]) > eps or abs(v[1] - clean[-1][1]) > eps:
@@ -106,6 +98,11 @@ def cell_around(sx: float, sy: float, cands, half: float):
     return [(x + sx, y + sy) for x, y in clean], math.sqrt(r2)
 
 
+def cell_around(sx: float, sy: float, cands, half: float):
+    """Cell of site (sx, sy) against candidate sites, inside a square of half-size ``half``."""
+    return narrow_cell(sx, sy, [(-half, -half), (half, -half), (half, half), (-half, half)], cands)
+
+
 def ordered_coordinates(poly):
     """Counter-clockwise vertices as (lats, lons), starting at the smallest (lat, lon)."""
     if not poly:
@@ -115,18 +112,9 @@ def ordered_coordinates(poly):
     return [y for _, y in rot], [x for x, _ in rot]
 
 
-def vertices_column(lat="_lat", lon="_lon"):
-    """Zip vertex coordinate arrays into ``array<struct<lat, lon>>`` inside the JVM."""
-    return F.arrays_zip(F.col(lat).alias("lat"), F.col(lon).alias("lon")).cast(VERTEX_TYPE)
-
-
 def ordered_vertices(poly):
     """Counter-clockwise vertices as (lat, lon), starting at the smallest (lat, lon)."""
-    if not poly:
-        return []
-    start = min(range(len(poly)), key=lambda i: (poly[i][1], poly[i][0]))
-    rot = poly[start:] + poly[:start]
-    return [{"lat": y, "lon": x} for x, y in rot]
+    return [{"lat": y, "lon": x} for y, x in zip(*ordered_coordinates(poly))]
 
 
 def polygon_area(poly) -> float:
@@ -139,47 +127,27 @@ def polygon_area(poly) -> float:
     return abs(s) / 2.0
 
 
-def _cells_udf():
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            lats, lons, areas, ok = [], [], [], []
-            for sx, sy, half, cxs, cys in zip(pdf["x"], pdf["y"], pdf["_reach"], pdf["_cxs"], pdf["_cys"]):
-                pts = list(zip(cxs.tolist(), cys.tolist()))
-                poly, radius = cell_around(float(sx), float(sy), pts, half)
-                lat, lon = ordered_coordinates(poly)
-                lats.append(lat)
-                lons.append(lon)
-                areas.append(polygon_area(poly))
-                ok.append(radius <= half / 2.0)
-            out = pdf.drop(columns=["_cxs", "_cys"])
-            out["_lat"] = lats
-            out["_lon"] = lons
-            out["area"] = areas
-            out["_verified"] = ok
-            yield out
-    return run
-
-
-def _group_cells_udf(group_cols: list[str]):
+def _leaf_cells(keys: list[str]):
+    """The cells of all sites of a square against each other and the four corner sites."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = {c: [] for c in list(group_cols) + ["x", "y", "_lat", "_lon", "area"]}
-            keys = [pdf[c].tolist() for c in group_cols]
+            out = {c: [] for c in [*keys, "x", "y", "_lat", "_lon", "area"]}
+            columns = [pdf[c].tolist() for c in keys]
             for i, (xs, ys, x0, x1, y0, y1) in enumerate(zip(pdf["_xs"], pdf["_ys"], pdf["_x0"], pdf["_x1"],
                                                               pdf["_y0"], pdf["_y1"])):
                 pts = list(zip(xs.tolist(), ys.tolist()))
                 everything = pts + [(x0, y0), (x1, y0), (x1, y1), (x0, y1)]
-                half = 2.0 * max(x1 - x0, y1 - y0, MIN_SIZE)
+                half = 2.0 * max(x1 - x0, y1 - y0)
                 for sx, sy in pts:
                     size = half
                     poly, radius = cell_around(sx, sy, everything, size)
                     # A vertex on the starting square means the square, not a site, bounded the
-                    # cell; cells of non-corner sites are bounded, so a larger square settles it.
+                    # cell; the corner sites bound every cell, so a larger square settles it.
                     while radius >= size:
                         size *= 8.0
                         poly, radius = cell_around(sx, sy, everything, size)
                     lat, lon = ordered_coordinates(poly)
-                    for c, k in zip(group_cols, keys):
+                    for c, k in zip(keys, columns):
                         out[c].append(k[i])
                     out["x"].append(sx)
                     out["y"].append(sy)
@@ -190,6 +158,107 @@ def _group_cells_udf(group_cols: list[str]):
     return run
 
 
+def _narrowed_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        lats, lons, areas = [], [], []
+        for sx, sy, lat, lon, cxs, cys in zip(pdf["x"], pdf["y"], pdf["_lat"], pdf["_lon"], pdf["_cxs"], pdf["_cys"]):
+            start = [(x - sx, y - sy) for x, y in zip(lon.tolist(), lat.tolist())]
+            poly, _ = narrow_cell(sx, sy, start, zip(cxs.tolist(), cys.tolist()))
+            lat, lon = ordered_coordinates(poly)
+            lats.append(lat)
+            lons.append(lon)
+            areas.append(polygon_area(poly))
+        yield pdf.drop(columns=["_cxs", "_cys"]).assign(_lat=lats, _lon=lons, area=areas)
+
+
+def _narrow(cells: DataFrame, cands: DataFrame, site: list[str]) -> DataFrame:
+    """Cut every cell by its candidates ``cx``, ``cy``; cells without any stay as they are."""
+    lists = cands.groupBy(*site).agg(F.collect_list("cx").alias("_cxs"), F.collect_list("cy").alias("_cys"))
+    none = F.array().cast("array<double>")
+    both = cells.join(lists, site, "left").select(*cells.columns, F.coalesce("_cxs", none).alias("_cxs"),
+                                                  F.coalesce("_cys", none).alias("_cys"))
+    return spread(both, *site).mapInPandas(_narrowed_cells, cells.schema).checkpoint()
+
+
+def site_tree(sites: DataFrame, g: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The squares of every group's tree, and the sites with the squares they lie in.
+
+    Squares have their ``level`` (0 is the whole group), place ``ix``, ``iy``
+    and parent's place ``px``, ``py``, the extent of their sites, one of the sites
+    (``left``, ``left_y``), and ``leaf``.  Sites appear once for each level.
+    """
+    extent = sites.groupBy(*g).agg(F.min("x").alias("_x0"), F.max("x").alias("_x1"), F.min("y").alias("_y0"),
+                                   F.max("y").alias("_y1"), F.count(F.lit(1)).alias("_n"))
+    depth = F.when(F.col("_n") > LEAF_SITES, F.lit(MAX_DEPTH)).otherwise(F.lit(0))
+    side = F.greatest(F.col("_x1") - F.col("_x0"), F.col("_y1") - F.col("_y0"), F.lit(MIN_SIZE))
+    squares = F.pow(F.lit(2.0), F.col("level"))
+
+    def place(value: str, low: str) -> Column:
+        return F.least(F.floor((F.col(value) - F.col(low)) / side * squares), squares - 1).cast("long")
+    placed = (sites.join(extent, g).withColumn("level", F.explode(F.sequence(F.lit(0), depth)))
+              .withColumn("ix", place("x", "_x0")).withColumn("iy", place("y", "_y0")))
+    counted = placed.groupBy(*g, "level", "ix", "iy").agg(
+        F.count(F.lit(1)).alias("n"), F.min("x").alias("left"), F.max("x").alias("right"), F.min("y").alias("bottom"),
+        F.max("y").alias("top"), F.min_by("y", "x").alias("left_y"))
+    counted = (counted.withColumn("leaf", (F.col("n") <= LEAF_SITES) | (F.col("level") == MAX_DEPTH))
+               .withColumn("px", F.shiftright("ix", 1)).withColumn("py", F.shiftright("iy", 1)).checkpoint())
+    parted = counted.where(~F.col("leaf")).select(*g, (F.col("level") + 1).alias("level"), F.col("ix").alias("px"),
+                                                  F.col("iy").alias("py"))
+    nodes = counted.where("level = 0").unionByName(counted.join(parted, [*g, "level", "px", "py"], "left_semi"))
+    return nodes, placed
+
+
+def _children(nodes: DataFrame, g: list[str]) -> DataFrame:
+    """Every square below the root under its parent's level and place."""
+    below = nodes.where("level > 0").select(
+        *g, (F.col("level") - 1).alias("level"), F.col("px").alias("ix"), F.col("py").alias("iy"),
+        F.struct("level", "ix", "iy", "leaf", "left", "right", "bottom", "top", "left_y").alias("node"))
+    return bounded_broadcast(below.checkpoint())
+
+
+def _gap2(x: Column, y: Column) -> Column:
+    """Squared distance from a point to the extent of ``node``."""
+    dx = F.greatest(F.col("node.left") - x, x - F.col("node.right"), F.lit(0.0))
+    dy = F.greatest(F.col("node.bottom") - y, y - F.col("node.top"), F.lit(0.0))
+    return dx * dx + dy * dy
+
+
+def _circles() -> Column:
+    """The circles around a cell's vertices in which a site can still cut the cell."""
+    return F.transform(F.arrays_zip(F.col("_lon").alias("x"), F.col("_lat").alias("y")), lambda v: F.struct(
+        v["x"].alias("x"), v["y"].alias("y"),
+        (((v["x"] - F.col("x")) ** 2 + (v["y"] - F.col("y")) ** 2) * (1 + 1e-12)).alias("reach2")))
+
+
+def _settle(cells: DataFrame, nodes: DataFrame, leaf_sites: DataFrame, g: list[str]) -> DataFrame:
+    """Cut every cell by all sites that can, walking down the tree from the root.
+
+    On each level one site of every square in reach narrows the cell, so few
+    squares of the next level, and in the end few sites, are still in reach.
+    """
+    site, square = [*g, "x", "y"], [*g, "level", "ix", "iy"]
+    children = _children(nodes, g)
+    zero = F.lit(0).cast("long")
+    inner = cells.select(*site, F.lit(0).alias("level"), zero.alias("ix"), zero.alias("iy"))
+    leaves = None
+    while not inner.isEmpty():
+        reached = (inner.join(children, square).select(*site, "node")
+                   .join(cells.select(*site, _circles().alias("circles")), site)
+                   .where(F.exists("circles", lambda c: _gap2(c["x"], c["y"]) < c["reach2"]))
+                   .select(*site, "node.*").checkpoint())
+        cells = _narrow(cells, reached.select(*site, F.col("left").alias("cx"), F.col("left_y").alias("cy")), site)
+        inner = reached.where("not leaf").select(*site, "level", "ix", "iy")
+        found = reached.where("leaf").select(*site, "level", "ix", "iy", F.struct(
+            "left", "right", "bottom", "top").alias("node"))
+        leaves = found if leaves is None else leaves.unionByName(found)
+    near = (leaves.join(cells.select(*site, _circles().alias("circles")), site)
+            .where(F.exists("circles", lambda c: _gap2(c["x"], c["y"]) < c["reach2"])).drop("node")
+            .join(leaf_sites, square)
+            .where(F.exists("circles", lambda c: (c["x"] - F.col("cx")) ** 2 + (c["y"] - F.col("cy")) ** 2
+                            < c["reach2"])))
+    return _narrow(cells, near.select(*site, "cx", "cy"), site)
+
+
 def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFrame:
     """Nearest-site cells of every site, per group.
 
@@ -203,128 +272,68 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
     spark = sites.sparkSession
     ship_package(spark)
     ensure_spark_checkpoint(spark)
-    g = list(group_cols)
-    if not g:
+    g = list(group_cols) or ["_all"]
+    if not group_cols:
         sites = sites.withColumn("_all", F.lit(0))
-        g = ["_all"]
-    locs = sites.select(*g, F.col("x").cast("double"), F.col("y").cast("double")).distinct()
-    bounds = locs.groupBy(*g).agg(
-        (F.min("x") - pad).alias("_x0"), (F.max("x") + pad).alias("_x1"),
-        (F.min("y") - pad).alias("_y0"), (F.max("y") + pad).alias("_y1"), F.count(F.lit(1)).alias("_n"))
-    # Bucket side: about one site per bucket on average.
-    size = F.sqrt((F.col("_x1") - F.col("_x0")) * (F.col("_y1") - F.col("_y0")) / (F.col("_n") + 4))
-    bounds = bounds.withColumn("_size", F.greatest(size, F.lit(MIN_SIZE))).checkpoint()
-    small = bounds.where(F.col("_n") <= SMALL_GROUP)
-    grouped_small = (locs.join(small.select(*g, "_x0", "_x1", "_y0", "_y1"), g)
-                     .groupBy(*g, "_x0", "_x1", "_y0", "_y1")
-                     .agg(F.collect_list("x").alias("_xs"), F.collect_list("y").alias("_ys")))
-    key_fields = [grouped_small.schema[c] for c in g]
-    coords = T.ArrayType(T.DoubleType())
-    small_schema = T.StructType(key_fields + [T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType()),
-                                              T.StructField("_lat", coords), T.StructField("_lon", coords),
-                                              T.StructField("area", T.DoubleType())])
-    small_cells = (spread(grouped_small, *g).mapInPandas(_group_cells_udf(g), small_schema)
-                   .select(*g, "x", "y", vertices_column().alias("vertices"), "area"))
-    bounds = bounds.where(F.col("_n") > SMALL_GROUP)
     keyed = sites.select(*g, "station_id", F.col("x").cast("double"), F.col("y").cast("double"))
-    if bounds.isEmpty():
-        out = keyed.join(small_cells, g + ["x", "y"]).select(*g, "station_id", "vertices", "area")
-        return out.drop("_all") if g == ["_all"] else out
-    locs = locs.join(bounds.select(*g), g, "left_semi")
-    corners = bounds.select(*g, F.explode(F.array(
-        F.struct(F.col("_x0").alias("x"), F.col("_y0").alias("y")),
-        F.struct(F.col("_x1").alias("x"), F.col("_y0").alias("y")),
-        F.struct(F.col("_x1").alias("x"), F.col("_y1").alias("y")),
-        F.struct(F.col("_x0").alias("x"), F.col("_y1").alias("y")))).alias("_c")).select(
-        *g, F.col("_c.x").alias("x"), F.col("_c.y").alias("y"))
-    everything = (locs.withColumn("_corner", F.lit(False))
-                  .unionByName(corners.withColumn("_corner", F.lit(True))))
-    everything = everything.join(bounds.select(*g, "_x0", "_y0", "_size"), g).checkpoint()
-    pending = everything.where(~F.col("_corner")).select(*g, "x", "y", "_x0", "_y0", "_size")
-    done = [small_cells.select(*g, "x", "y", "vertices", "area")]
-    # Start finer than the average spacing (clustered sites are denser than average) and
-    # coarsen four-fold per round, so sparse outliers settle in few rounds.
-    scale = FIRST_SCALE
-    while not pending.isEmpty():
-        def bucketed(df):
-            size = F.col("_size") * scale
-            return (df.withColumn("_bx", F.floor((F.col("x") - F.col("_x0")) / size))
-                    .withColumn("_by", F.floor((F.col("y") - F.col("_y0")) / size)))
-        buckets = bucketed(everything).select(*g, F.col("_bx").alias("_qx"), F.col("_by").alias("_qy"),
-                                              F.col("x").alias("cx"), F.col("y").alias("cy"))
-        probe = (bucketed(pending)
-                 .withColumn("_qx", F.explode(F.sequence(F.col("_bx") - RING, F.col("_bx") + RING)))
-                 .withColumn("_qy", F.explode(F.sequence(F.col("_by") - RING, F.col("_by") + RING))))
-        near = probe.join(buckets, g + ["_qx", "_qy"])
-        grouped = (near.groupBy(*g, "x", "y", "_x0", "_y0", "_size")
-                   .agg(F.collect_list("cx").alias("_cxs"), F.collect_list("cy").alias("_cys"))
-                   .withColumn("_reach", F.col("_size") * (scale * RING)))
-        fields = [f for f in grouped.schema.fields if f.name not in ("_cxs", "_cys")]
-        coords = T.ArrayType(T.DoubleType())
-        schema = T.StructType(fields + [T.StructField("_lat", coords), T.StructField("_lon", coords),
-                                        T.StructField("area", T.DoubleType()),
-                                        T.StructField("_verified", T.BooleanType())])
-        cells = spread(grouped, *g, "x", "y").mapInPandas(_cells_udf(), schema).checkpoint()
-        done.append(cells.where(F.col("_verified")).select(*g, "x", "y", vertices_column().alias("vertices"),
-                                                           "area"))
-        pending = cells.where(~F.col("_verified")).select(*g, "x", "y", "_x0", "_y0", "_size")
-        scale *= GROWTH
-    result = done[0]
-    for d in done[1:]:
-        result = result.unionByName(d)
-    out = keyed.join(result, g + ["x", "y"]).select(*g, "station_id", "vertices", "area")
-    if g == ["_all"]:
-        out = out.drop("_all")
-    return out
+    nodes, placed = site_tree(keyed.select(*g, "x", "y").distinct(), g)
+    square, site = [*g, "level", "ix", "iy"], [*g, "x", "y"]
+    in_leaf = placed.join(nodes.where("leaf").select(*square), square)
+    corners = [(F.col("_x0") - pad).alias("_x0"), (F.col("_x1") + pad).alias("_x1"), (F.col("_y0") - pad).alias("_y0"),
+               (F.col("_y1") + pad).alias("_y1")]
+    leaves = in_leaf.select(*square, *corners, "x", "y").groupBy(*square, "_x0", "_x1", "_y0", "_y1").agg(
+        F.collect_list("x").alias("_xs"), F.collect_list("y").alias("_ys"))
+    coords = T.ArrayType(T.DoubleType())
+    schema = T.StructType([leaves.schema[c] for c in square] + [
+        T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType()), T.StructField("_lat", coords),
+        T.StructField("_lon", coords), T.StructField("area", T.DoubleType())])
+    cells = spread(leaves, *square).mapInPandas(_leaf_cells(square), schema)
+    if not nodes.where("level > 0").isEmpty():
+        cells = cells.checkpoint()
+        leaf_sites = in_leaf.select(*square, F.col("x").alias("cx"), F.col("y").alias("cy"))
+        part = _settle(cells.where("level > 0"), nodes, leaf_sites, g)
+        cells = cells.where("level = 0").unionByName(part)
+    vertices = F.arrays_zip(F.col("_lat").alias("lat"), F.col("_lon").alias("lon")).cast(VERTEX_TYPE)
+    out = keyed.join(cells.select(*site, vertices.alias("vertices"), "area"), site)
+    return out.select(*group_cols, "station_id", "vertices", "area")
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame, point_key: str = "point_id") -> DataFrame:
     """For each point, the site at the smallest Euclidean distance (ties: lowest ``station_id``).
 
     ``points`` has ``point_key``, ``x``, ``y``; ``sites`` has ``station_id``,
-    ``x``, ``y``.  Returns ``point_key``, ``station_id``, ``distance``.
-    Everything runs in the JVM: bucketed equi-joins and a ``min`` over
-    ``(distance², station_id)``.
+    ``x``, ``y``.  Returns one row per key: ``point_key``, ``station_id``,
+    ``distance``; both are NULL for a point without coordinates and where there
+    are no sites.  Everything runs in the JVM.
     """
     ensure_spark_checkpoint(sites.sparkSession)
-    s = sites.select("station_id", F.col("x").cast("double"), F.col("y").cast("double"))
-    ext = s.agg(F.min("x").alias("_x0"), F.max("x").alias("_x1"), F.min("y").alias("_y0"),
-                F.max("y").alias("_y1"), F.count(F.lit(1)).alias("_n"))
-    size = F.greatest(F.sqrt(F.greatest((F.col("_x1") - F.col("_x0")) * (F.col("_y1") - F.col("_y0")),
-                                        F.lit(0.0)) / F.col("_n")), F.lit(MIN_SIZE))
-    # One row: the grid origin and bucket side, joined to every row on a constant key.
-    grid = F.broadcast(ext.select(F.lit(0).alias("_k"), "_x0", "_y0", size.alias("_size")))
-    sites_g = s.withColumn("_k", F.lit(0)).join(grid, "_k").drop("_k").checkpoint()
-    pending = (points.select(point_key, F.col("x").cast("double"), F.col("y").cast("double"))
-               .withColumn("_k", F.lit(0)).join(grid, "_k").drop("_k").checkpoint())
-    done = []
-    scale = 1
-    while True:
-        def bucketed(df):
-            size = F.col("_size") * scale
-            return (df.withColumn("_bx", F.floor((F.col("x") - F.col("_x0")) / size))
-                    .withColumn("_by", F.floor((F.col("y") - F.col("_y0")) / size)))
-        site_b = bucketed(sites_g).select(F.col("_bx").alias("_qx"), F.col("_by").alias("_qy"), "station_id",
-                                          F.col("x").alias("sx"), F.col("y").alias("sy"))
-        probe = (bucketed(pending)
-                 .withColumn("_qx", F.explode(F.sequence(F.col("_bx") - RING, F.col("_bx") + RING)))
-                 .withColumn("_qy", F.explode(F.sequence(F.col("_by") - RING, F.col("_by") + RING))))
-        near = probe.join(site_b, ["_qx", "_qy"])
-        d2 = (F.col("sx") - F.col("x")) ** 2 + (F.col("sy") - F.col("y")) ** 2
-        best = near.groupBy(point_key).agg(F.min(F.struct(d2.alias("d2"), F.col("station_id"))).alias("_b"))
-        cand = pending.join(best, point_key, "left").withColumn("_reach", F.col("_size") * (scale * RING))
-        cand = cand.withColumn("_ok", F.col("_b").isNotNull() & (F.sqrt(F.col("_b.d2")) < F.col("_reach")))
-        cand = cand.checkpoint()
-        done.append(cand.where("_ok").select(point_key, F.col("_b.station_id").alias("station_id"),
-                                             F.sqrt(F.col("_b.d2")).alias("distance")))
-        pending = cand.where(~F.col("_ok")).select(point_key, "x", "y", "_x0", "_y0", "_size")
-        if pending.isEmpty():
-            break
-        scale *= GROWTH
-    result = done[0]
-    for d in done[1:]:
-        result = result.unionByName(d)
-    return result
+    g, square = ["_all"], ["_all", "level", "ix", "iy"]
+    locs = sites.select(F.lit(0).alias("_all"), "station_id", F.col("x").cast("double"), F.col("y").cast("double"))
+    locs = locs.where("x is not null and y is not null").groupBy("_all", "x", "y").agg(
+        F.min("station_id").alias("station_id"))
+    nodes, placed = site_tree(locs, g)
+    children = _children(nodes, g)
+    point = [point_key, "_px", "_py"]
+    points = points.select(point_key, F.col("x").cast("double").alias("_px"), F.col("y").cast("double").alias("_py"))
+    root = nodes.where("level = 0").select("_all", "level", "ix", "iy", "leaf")
+    reached = (points.where("_px is not null and _py is not null").withColumn("_all", F.lit(0))
+               .join(F.broadcast(root), "_all").withColumn("gap2", F.lit(0.0))
+               .withColumn("known2", F.lit(float("inf"))).checkpoint())
+    while not reached.where("not leaf").isEmpty():
+        x, y = F.col("_px"), F.col("_py")
+        below = reached.where("not leaf").join(children, square).select(
+            *point, "_all", "node.level", "node.ix", "node.iy", "node.leaf", _gap2(x, y).alias("gap2"),
+            ((F.col("node.left") - x) ** 2 + (F.col("node.left_y") - y) ** 2).alias("known2"))
+        # A point has few squares left at any time, so its window stays small.
+        best = F.min("known2").over(Window.partitionBy(point_key))
+        reached = (reached.where("leaf").select(*below.columns).unionByName(below).withColumn("_best", best)
+                   .where(F.col("gap2") <= F.col("_best") * (1 + 1e-12)).drop("_best").checkpoint())
+    leaf_sites = placed.select(*square, "station_id", "x", "y")
+    d2 = (F.col("x") - F.col("_px")) ** 2 + (F.col("y") - F.col("_py")) ** 2
+    best = reached.select(*point, *square).join(leaf_sites, square).groupBy(point_key).agg(
+        F.min(F.struct(d2.alias("d2"), F.col("station_id"))).alias("_b"))
+    return points.select(point_key).distinct().join(best, point_key, "left").select(
+        point_key, F.col("_b.station_id").alias("station_id"), F.sqrt("_b.d2").alias("distance"))
 
 
 def padded_bounds(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFrame:

@@ -10,6 +10,7 @@ from urbanmetrics.functions.measures import code_text
 from urbanmetrics.operators.codes import code_lookup
 from urbanmetrics.operators.joins import bounded_broadcast
 from urbanmetrics.operators.spatial import nearest_sites, voronoi_cells
+from urbanmetrics.session import ensure_spark_checkpoint
 from urbanmetrics.tables import Tables
 
 
@@ -36,7 +37,8 @@ def metric_map(spark: SparkSession, tables: str) -> DataFrame:
     stations = bounded_broadcast(t.dim_station.select(F.col("station_id").cast("bigint"), "station_name",
                                                       (-F.col("longitude").cast("double")).alias("x"),
                                                       F.col("latitude").cast("double").alias("y")))
-    reporting = first.join(stations, "station_id")
+    ensure_spark_checkpoint(spark)
+    reporting = first.join(stations, "station_id").checkpoint()  # read again by every step of the search
     cells = voronoi_cells(reporting.select("metric_id", "date", "station_id", "x", "y"), ["metric_id", "date"])
     scales = bounded_broadcast(t.dim_metric.select("metric_id", "scale_min", "scale_max"))
     lo, hi = scale_bounds("scale_min", "scale_max")
