@@ -95,9 +95,6 @@ def ensure_spark_checkpoint(spark: SparkSession) -> None:
         pass
 
 
-_SHIPPED: set[str] = set()
-
-
 def _is_local(path: str) -> bool:
     return path.startswith("file:") or "://" not in path
 
