@@ -7,7 +7,7 @@ written and read again as the next stage's documents:
 2. ``exact copies``: of equal texts, the one with the smallest id stays.
 3. ``near copies``: of documents linked by similar texts, one stays.
 4. ``mix``: documents are put into an order that follows the sources' weights.
-5. ``tokens``: texts become token ids.
+5. ``tokens``: texts become token ids, with their place in the mixed order.
 """
 
 from __future__ import annotations
@@ -42,8 +42,20 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs).select(*docs.columns)
 
 
+def with_place(docs: DataFrame) -> DataFrame:
+    """Add ``mix_place``, which sorts documents read from files into the order in which they were written.
+
+    Files are read by size, not in written order.  A place is the number of the
+    task that wrote the file, the file's number within the task and the row in it.
+    """
+    name = F.col("_metadata.file_name")
+    part, file = (F.regexp_extract(name, r"^part-(\d+)-.*-c(\d+)", k).try_cast("long") for k in (1, 2))
+    return docs.select("*", F.struct(part.alias("part"), file.alias("file"), F.col("_metadata.row_index").alias("row"))
+                       .alias("mix_place"))
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return encode_documents(docs, default_rank_file())
+    return encode_documents(with_place(docs), default_rank_file())
 
 
 STAGES = [
