@@ -101,6 +101,20 @@ def test_languages_of_held_out_documents(spark, tables_sf001):
     assert identify_languages(odd, fit_languages(docs.limit(0))).where("lang_pred = 'und'").count() == 3
 
 
+def test_languages_with_many_letters(spark):
+    """Made-up words of 900 letters in three scripts."""
+    rng = random.Random(8)
+    first = {"en": (ord("a"), 26), "zh": (0x4E00, 500), "ko": (0xAC00, 374)}
+    rows = []
+    for lang, (start, size) in first.items():
+        words = ["".join(chr(start + rng.randrange(size)) for _ in range(3)) for _ in range(400)]
+        rows += [(lang, " ".join(rng.choices(words, k=60))) for _ in range(60)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    model = fit_languages(docs, passages=40)
+    assert model.languages == ["en", "ko", "zh"]
+    assert identify_languages(docs, model).where("lang_pred <> lang").count() == 0
+
+
 def test_schedule_stays_within_one_block():
     weights = mixing.whole_weights({"a": 5, "b": 3, "c": 1.7, "d": 0.01}, 97)
     slots = mixing.one_period(weights)

@@ -5,8 +5,11 @@ is parsed greedily into the longest phrases that occur in the reference; text in
 the same language needs few, long phrases.  The language with the fewest phrases
 per letter, normalised for the length of its reference, wins.
 
+Letters are lower-cased and parsed as their UTF-8 bytes, so that a small set of
+symbols covers every script.
+
 All documents of a batch are cut into blocks that run through the automaton side
-by side, one array operation for each character position.
+by side, one array operation for each position.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from urbanmetrics.llm import arrow_text
 from urbanmetrics.session import ship_package
 
 UNKNOWN = "und"
-#: Characters parsed in one go; a longer text goes on in the next block with a new phrase.
+#: Symbols parsed in one go; a longer text goes on in the next block with a new phrase.
 BLOCK = 512
 
 
@@ -32,20 +35,28 @@ class LanguageModel:
     """Symbols of all codepoints, and per language the transitions of its automaton."""
 
     languages: list[str]
-    symbols: np.ndarray  # codepoint -> 0 for a non-letter, 1 for a letter no reference has, else the letter's symbol
+    symbols: np.ndarray  # [codepoint, k] -> 0 for a non-letter, 1 for a byte no reference has, else the byte's symbol
+    widths: np.ndarray  # codepoint -> number of its symbols
     transitions: list[np.ndarray]  # [state * alphabet + symbol] -> next state's row << 1 | whether a phrase ended
     weights: list[float]
 
 
-def _letters() -> np.ndarray:
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+def _letter_bytes() -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of every codepoint's lower-case letter, and their number; a non-letter has one zero."""
+    table, widths = np.zeros((0x110000, 4), np.uint8), np.ones(0x110000, np.uint8)
+    for code in range(0x110000):
+        if chr(code).isalpha():
+            data = chr(code).lower()[0].encode()
+            table[code, :len(data)] = list(data)
+            widths[code] = len(data)
+    return table, widths
 
 
 def suffix_automaton(text: np.ndarray, alphabet: int) -> np.ndarray:
     """Transitions of the suffix automaton of ``text``; a missing one starts a new phrase.
 
-    A phrase that can't go on ends, and its next character opens a new one from
-    the root, so that a parse is one lookup for each character.
+    A phrase that can't go on ends, and its next symbol opens a new one from
+    the root, so that a parse is one lookup for each symbol.
     """
     steps, link, length, last = [{}], [-1], [0], 0
     for symbol in text.tolist():
@@ -70,13 +81,13 @@ def suffix_automaton(text: np.ndarray, alphabet: int) -> np.ndarray:
                 link[target] = target = copy
             link[new] = target
         last = new
-    table = np.ones((len(steps), alphabet), np.int64)
+    table = np.ones((len(steps), alphabet), np.int32)
     for symbol, target in steps[0].items():
         table[:, symbol] = target * alphabet * 2 + 1
     for state, own in enumerate(steps):
         for symbol, target in own.items():
             table[state, symbol] = target * alphabet * 2
-    return table.astype(np.int32).ravel()
+    return table.ravel()
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", passages: int = 200,
@@ -96,39 +107,43 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
             .withColumn("rank", rank).where(F.col("rank") <= passages).collect())
     references: dict[str, list] = {}
     for row in sorted(rows, key=lambda r: (r[lang_col], r["rank"])):
-        references.setdefault(row[lang_col], []).append(row["passage"].lower())
-    letters = _letters()
-    known = sorted({c for parts in references.values() for part in parts for c in part if c.isalpha()})[:253]
-    symbols = letters.astype(np.uint8)
-    for k, letter in enumerate(known):
-        symbols[[ord(letter), *(ord(c) for c in (letter.upper(),) if len(c) == 1)]] = k + 2
-    model = LanguageModel([], symbols, [], [])
-    for language, parts in references.items():
-        codes = np.array([ord(c) for c in " ".join(parts)], np.int64)
-        reference = _collapse(symbols[codes])
-        if (reference > 1).any():
+        references.setdefault(row[lang_col], []).append(row["passage"])
+    codes = {language: np.array([ord(c) for c in " ".join(parts)], np.int64) for language, parts in references.items()}
+    table, widths = _letter_bytes()
+    used = np.zeros(256, bool)
+    for own in codes.values():
+        used[table[own]] = True
+    used[0] = False
+    numbers = np.where(used, np.cumsum(used) + 1, 1).astype(np.uint8)
+    numbers[0] = 0
+    model = LanguageModel([], numbers[table], widths, [], [])
+    for language, own in codes.items():
+        reference, _ = _to_symbols(model, own)
+        if reference.any():
             model.languages.append(language)
-            model.transitions.append(suffix_automaton(reference, len(known) + 2))
+            model.transitions.append(suffix_automaton(reference, int(used.sum()) + 2))
             model.weights.append(float(np.log2(len(reference) + 1)))
     return model
 
 
-def _collapse(symbols: np.ndarray) -> np.ndarray:
-    """Leave one non-letter of each run."""
-    keep = np.ones(len(symbols), bool)
-    keep[1:] = (symbols[1:] > 0) | (symbols[:-1] > 0)
-    return symbols[keep]
+def _to_symbols(model: LanguageModel, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of codepoints, with one non-letter left of each run, and where each codepoint's begin (with one more entry)."""
+    letter = model.symbols[codes, 0] > 0
+    keep = np.ones(len(codes), bool)
+    keep[1:] = letter[1:] | letter[:-1]
+    widths = model.widths[codes]
+    places = np.concatenate([[0], np.cumsum(widths * keep, dtype=np.int64)])
+    return model.symbols[codes[keep]][np.arange(4) < widths[keep, None]], places
 
 
 def phrase_rates(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Normalised phrases per letter, one row for each text and column for each language, and letters per text."""
     codes, _, bounds = arrow_text.codepoints(*arrow_text.text_buffer(texts))
-    symbols = model.symbols[np.minimum(codes, 0x10FFFF)]
-    keep = np.ones(len(symbols), bool)
-    keep[1:] = (symbols[1:] > 0) | (symbols[:-1] > 0)
-    places = np.concatenate([[0], np.cumsum(keep)])[bounds]
-    letters = np.diff(np.concatenate([[0], np.cumsum(symbols > 0)])[bounds])
-    symbols = symbols[keep].astype(np.int32)
+    codes = np.minimum(codes, 0x10FFFF)
+    symbols, places = _to_symbols(model, codes)
+    places = places[bounds]
+    letters = np.diff(np.concatenate([[0], np.cumsum(model.symbols[codes, 0] > 0)])[bounds])
+    symbols = symbols.astype(np.int32)
     sizes = np.diff(places)
     blocks = -(-sizes // BLOCK)
     owner = np.repeat(np.arange(len(sizes)), blocks)
