@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 import regex
 import tiktoken
+from pyspark.sql import functions as F
 
 from urbanmetrics.llm import arrow_text, byte_bpe, mixing
 from urbanmetrics.llm.exact_dedup import DigestIndex, keep_new_documents, report_duplicates
@@ -115,6 +116,14 @@ def test_languages_with_many_letters(spark):
     assert identify_languages(docs, model).where("lang_pred <> lang").count() == 0
 
 
+def test_copies_of_a_text_teach_a_language_once(spark):
+    docs = spark.range(50).selectExpr("'xx' AS lang", "concat_ws(' ', transform(sequence(1, 60), k -> "
+                                      "translate(abs(hash(k, id)), '0123456789', 'abcdefghij'))) AS text")
+    copied = docs.orderBy(F.xxhash64("text", F.lit(1))).limit(1).crossJoin(spark.range(300)).drop("id")
+    once, often = fit_languages(docs), fit_languages(docs.union(copied))
+    assert once.weights == often.weights and np.array_equal(once.transitions[0], often.transitions[0])
+
+
 def test_schedule_stays_within_one_block():
     weights = mixing.whole_weights({"a": 5, "b": 3, "c": 1.7, "d": 0.01}, 97)
     slots = mixing.one_period(weights)

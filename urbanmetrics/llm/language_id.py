@@ -96,7 +96,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
     The reference of a language is a sample of bounded size: one passage of
     ``passage_chars`` characters from each of ``passages`` documents, chosen by
-    hash.  Rows without a text or label teach nothing.
+    hash.  Equal passages count once, however many copies a text has.  Rows
+    without a text or label teach nothing.
     """
     text = F.col(text_col)
     place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - passage_chars, F.lit(1))).cast("int") + 1
@@ -104,6 +105,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     rows = (labelled.where(text.isNotNull() & F.col(lang_col).isNotNull())
             .select(F.col(lang_col).alias(lang_col), F.xxhash64(text, F.lit(1)).alias("code"),
                     F.substring(text, place, F.lit(passage_chars)).alias("passage"))
+            .groupBy(lang_col, "passage").agg(F.min("code").alias("code"))
             .withColumn("rank", rank).where(F.col("rank") <= passages).collect())
     references: dict[str, list] = {}
     for row in sorted(rows, key=lambda r: (r[lang_col], r["rank"])):
