@@ -46,6 +46,15 @@ def test_main_text_of_odd_pages(spark):
     assert [r.text for r in extract_main_text(pages, model).orderBy("page_id").collect()] == ["", "Head & line One bold text. Two."]
 
 
+@pytest.mark.parametrize("source, text", [
+    ("Only a text.\n\nNothing else &amp; no tag.", "Only a text. Nothing else & no tag."),
+    ("One <b>bold</b> word.<br>A line.", "One bold word. A line."),
+    ("<a href='/'>Home</a> <a href='/b'>News</a>", ""),
+    (PAGE + "</body></html>\nMade in 2 s", "Head & line One bold text. Two.")])
+def test_text_outside_every_element(source, text):
+    assert main_text(source, fit_tree_model()) == text
+
+
 def test_exact_search_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(k, rng.normal(size=6).round(1).tolist()) for k in range(700)]

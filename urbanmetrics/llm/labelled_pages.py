@@ -3,6 +3,7 @@
 The pages are made up for training.  ``keep`` marks the element whose text is
 the article; ``drop`` marks parts inside it that aren't.  Both count for all
 elements inside.  The marks are removed before a page's features are read.
+``trailing-text`` stands for text after the end of a page.
 """
 
 _P = "<p>Some sentences of the article, long enough to be read as a text of its own and not as a label.</p>"
@@ -16,7 +17,7 @@ _FORM = "<form><label>Mail</label><input><select><option>One</option></select><t
 
 LABELLED_PAGES = (
     f"<html>{_HEAD}<body><nav>{_LINKS}</nav><div class='ad'>Buy this now.</div><article keep>{_TEXT}</article>"
-    "<footer>&copy; Paper &middot; Imprint</footer></body></html>",
+    "<footer>&copy; Paper &middot; Imprint</footer></body></html><trailing-text>Page made in 2 seconds.</trailing-text>",
     f"<html>{_HEAD}<body><header><a href='/'>Paper</a><nav>{_LINKS}</nav></header><main keep>{_TEXT}{_LIST}</main>"
     f"<aside class='sidebar'><h3>Most read</h3>{_LINKS}</aside><footer><p>All rights reserved by the paper.</p></footer></body></html>",
     f"<html>{_HEAD}<body><div class='cookie-notice'><p>We use cookies to make this site work for you.</p><button>Accept</button></div>"
@@ -24,7 +25,7 @@ LABELLED_PAGES = (
     f"<html>{_HEAD}<body><article keep>{_TEXT}<div class='advert' drop><p>Save money with this offer today.</p></div>{_P}"
     f"<aside drop><p>Read also</p>{_LINKS}</aside>{_LIST}</article><div id='comments'>{_COMMENTS}{_FORM}</div></body></html>",
     f"<html>{_HEAD}<body><div class='header'><h1>Paper</h1></div><div class='post-body' keep>{_TEXT}{_TABLE}{_P}</div>"
-    f"<div class='footer'><p>Contact and imprint of the paper.</p></div></body></html>",
+    f"<div class='footer'><p>Contact and imprint of the paper.</p></div></body></html><trailing-text>Served by host 7</trailing-text>",
     f"<html>{_HEAD}<body><div role='banner' class='notice'>Service is down tonight.</div><nav>{_LINKS}</nav><article keep>"
     f"<header><h1>Headline</h1><p>By someone</p></header><section>{_P}{_LIST}</section><footer drop>Tags: a, b</footer>"
     f"<section class='comments' drop>{_COMMENTS}</section></article><footer>{_LINKS}</footer></body></html>",
@@ -35,5 +36,5 @@ LABELLED_PAGES = (
     f"<html>{_HEAD}<body><div class='banner'>Breaking</div><div class='article-text' keep>{_TEXT}<form drop>Vote <button>Yes</button></form>{_P}</div>"
     f"<div class='share'><a href='/s'>Share</a></div><div class='comment-list'><div class='comment'><p>A reader's long opinion on the article.</p></div></div></body></html>",
     f"<html>{_HEAD}<body><nav>{_LINKS}</nav><h1 keep>Headline</h1><p keep>Plain page with its text right in the body.</p><p keep>Another one.</p>"
-    "<footer>Imprint</footer><noscript>Please turn scripts on.</noscript></body></html>",
+    "<footer>Imprint</footer><noscript>Please turn scripts on.</noscript></body></html><trailing-text>End of page</trailing-text>",
 )

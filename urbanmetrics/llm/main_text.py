@@ -35,6 +35,8 @@ _HIDDEN = frozenset("script style template title head noscript iframe textarea s
 _CLOSES = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"},
            "dd": {"dt", "dd"}, "option": {"option"}, "body": {"head"}}
 _SCOPES = frozenset("ul ol table dl select div article section main".split())
+#: Nodes of text that lies outside every element, with the inline elements in it: in a bare page, and after a page's end.
+_LOOSE = ("loose-text", "trailing-text")
 
 
 @dataclass
@@ -51,10 +53,22 @@ def parse_page(source: str) -> Page:
     """Elements and texts of a page; unclosed, stray and broken-off tags are tolerated."""
     page, open_, at = Page(), [0], 0
     add = page.parts.append
+
+    def begin(tag: str, attributes: str = "") -> None:
+        page.parents.append(open_[-1])
+        page.tags.append(tag)
+        page.attributes.append(attributes)
+
+    def begin_loose() -> None:
+        begin(_LOOSE[page.tags[1:2] in (["html"], ["body"])])
+        open_.append(len(page.tags) - 1)
+
     while at < len(source):
         match = _TOKEN.search(source, at)
         text = source[at:match.start() if match else len(source)]
         if text:
+            if len(open_) == 1 and not text.isspace():
+                begin_loose()
             add((open_[-1], html.unescape(text)))
         if not match:
             break
@@ -69,7 +83,7 @@ def parse_page(source: str) -> Page:
                     del open_[k:]
                     break
             continue
-        if name not in _INLINE and page.tags[open_[-1]] == "p":
+        if name not in _INLINE and page.tags[open_[-1]] in ("p", *_LOOSE):
             open_.pop()
         for k in range(len(open_) - 1, 0, -1):
             tag = page.tags[open_[k]]
@@ -80,9 +94,9 @@ def parse_page(source: str) -> Page:
                 break
         if name in _VOID:
             continue
-        page.parents.append(open_[-1])
-        page.tags.append(name)
-        page.attributes.append(match[3])
+        if len(open_) == 1 and name in _INLINE:
+            begin_loose()
+        begin(name, match[3])
         if name in _RAW:
             end = re.compile(f"</{name}", re.I).search(source, at)
             stop = end.start() if end else len(source)
@@ -142,14 +156,18 @@ def fit_tree_model(labelled: Iterable[str] = LABELLED_PAGES, smoothing: float =
             for name in features:
                 seen[name][label] += 1
         for label, parent in zip(labels[1:], page.parents[1:]):
-            edges[labels[parent], label] += 1
+            if parent:
+                edges[labels[parent], label] += 1
     odds = {name: float(np.log((n[1] + smoothing) / (totals[1] + 2 * smoothing))
                         - np.log((n[0] + smoothing) / (totals[0] + 2 * smoothing))) for name, n in seen.items()}
     return TreeModel(odds, np.log(edges / edges.sum(axis=1, keepdims=True)))
 
 
 def content_marginals(page: Page, model: TreeModel) -> np.ndarray:
-    """Probability that each element is content, by messages up to the root and back down."""
+    """Probability that each element is content, by messages up to the root and back down.
+
+    The root is no content, and says nothing about the elements right below it.
+    """
     size = len(page.tags)
     own = np.zeros((size, 2))
     own[:, 1] = [sum(model.features.get(name, 0.0) for name in features) for features in node_features(page)]
@@ -168,9 +186,10 @@ def content_marginals(page: Page, model: TreeModel) -> np.ndarray:
         parent[0] += up[node][0]
         parent[1] += up[node][1]
     for node in range(1, size):
-        no, yes = (b - u for b, u in zip(belief[parents[node]], up[node]))
-        belief[node][0] += add(no + edges[0][0], yes + edges[1][0])
-        belief[node][1] += add(no + edges[0][1], yes + edges[1][1])
+        if parents[node]:
+            no, yes = (b - u for b, u in zip(belief[parents[node]], up[node]))
+            belief[node][0] += add(no + edges[0][0], yes + edges[1][0])
+            belief[node][1] += add(no + edges[0][1], yes + edges[1][1])
         high = max(belief[node])
         belief[node] = [belief[node][0] - high, belief[node][1] - high]
     ends = np.array(belief)
