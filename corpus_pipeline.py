@@ -25,8 +25,14 @@ from urbanmetrics.session import new_run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter, such as missing and empty ones, which no language explains."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Drop documents without any letter, such as missing and empty ones, which no language explains.
+
+    Without labels no language can be learned; all documents with a letter stay then, too.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -21,3 +21,10 @@ def test_tokens_carry_the_mixed_order(spark):
     found = corpus_pipeline.tokenize(spark, spark.read.parquet(path), "")
     assert [r.doc_id for r in found.collect()] != order
     assert [r.doc_id for r in found.orderBy("mix_place").collect()] == order
+
+
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "some words", None), (2, "12 34!", None), (3, None, None), (4, "", None), (5, "1 é", None), (6, "한", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 5, 6}
