@@ -13,7 +13,7 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from urbanmetrics.llm import arrow_text, byte_bpe, mixing
+from urbanmetrics.llm import arrow_text, byte_bpe, minhash_groups, mixing
 from urbanmetrics.llm.exact_dedup import DigestIndex, keep_new_documents, report_duplicates
 from urbanmetrics.llm.language_id import fit_languages, identify_languages
 from urbanmetrics.llm.ngram_join import keep_one_per_group, near_duplicate_groups
@@ -38,11 +38,11 @@ def near_copies():
     return [(i, text, f"s{k % 3}" if k % 7 else None, "x") for k, (i, text) in enumerate(rows)]
 
 
-def brute_groups(rows, percent):
+def brute_groups(rows, percent, width=5):
     sets = []
     for _, text, *_ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        sets.append({tuple(words[k:k + 5]) for k in range(max(len(words) - 4, 1))} if words else set())
+        sets.append({tuple(words[k:k + width]) for k in range(max(len(words) - width + 1, 1))} if words else set())
     roots = list(range(len(rows)))
 
     def find(k):
@@ -69,6 +69,23 @@ def test_near_duplicate_groups_match_all_pairs(spark, percent):
     assert collections.Counter(tuple(r)[:3] for r in found.collect()) == brute_groups(rows, percent)
 
 
+@pytest.mark.parametrize("block", [128, 3])
+def test_minhash_groups_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash_groups, "BLOCK_CLASSES", block)
+    rng = random.Random(9)
+    base = [f"w{rng.randrange(900)}" for _ in range(150)]
+    rows = near_copies()
+    for k in range(120):  # Most of these copies are too far from the original, and some are near each other.
+        own = list(base)
+        for place in rng.sample(range(0, 150, 2), rng.randrange(9)):
+            own[place] = f"x{k // 3 if place % 3 else k}"
+        rows.append((2000 + k, " ".join(own), None, "x"))
+    found = minhash_groups.minhash_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert collections.Counter(tuple(r)[:3] for r in found) == brute_groups(rows, 85, 3)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in found)
+    assert minhash_groups.minhash_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d e f g h i j k l m n o p q r s t u v w x y z", None, "x"), (3, "a b c", None, "x"), (None, "free", None, "x"),
             (2, "a b c d e f g h i j k l m n o p q r s t u v w x y z 1", None, "x"), (None, "A b  C", None, "x")]

@@ -9,6 +9,7 @@ from urbanmetrics.llm.byte_bpe import default_rank_file, encode_documents
 from urbanmetrics.llm.exact_dedup import DigestIndex, report_duplicates
 from urbanmetrics.llm.language_id import fit_languages, identify_languages
 from urbanmetrics.llm.main_text import extract_main_text, fit_tree_model
+from urbanmetrics.llm.minhash_groups import minhash_groups
 from urbanmetrics.llm.mixing import mix_sources
 from urbanmetrics.llm.ngram_join import near_duplicate_groups
 from urbanmetrics.llm.quality import fit_quality, score_quality
@@ -61,6 +62,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id")
 
 
+def minhash_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links of at least 85 % shared three-word shingles, found by MinHash signatures."""
+    return minhash_groups(read_documents(spark, folder), width=3, min_percent=85)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = read_documents(spark, folder)
