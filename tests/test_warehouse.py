@@ -85,7 +85,11 @@ def test_merge_laws(spark, tables_sf001):
     assert sorted(map(tuple, untouched.select(*cols).collect())) == sorted(map(tuple, kept.select(*cols).collect()))
     top = existing.agg(F.max("measure_id")).first()[0]
     fresh = merged.join(batch, triple, "left_semi")
-    assert fresh.where(F.col("measure_id") <= top).isEmpty()
+    # A stored row stays only where it was its triple's only one and its measure is right.
+    single = existing.groupBy(*triple).agg(F.max("measure").alias("measure"), F.count("*").alias("n")).where("n = 1")
+    stayed = fresh.where(F.col("measure_id") <= top)
+    assert stayed.count() == fresh.join(single, [*triple, "measure"], "left_semi").count()
+    assert stayed.join(existing, existing.columns, "left_anti").isEmpty()
     assert fresh.groupBy(*triple).count().where("count > 1").isEmpty()
     assert merged.select("measure_id").distinct().count() == merged.count()
 

@@ -10,22 +10,25 @@ it (one small row per partition).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from urbanmetrics.session import ensure_spark_checkpoint
 
 
-def assign_measure_ids(df: DataFrame, start_id: int, order_col: str = "date",
+def assign_measure_ids(df: DataFrame, start_id: int, order_cols: Sequence[str] = ("date",),
                        num_partitions: int | None = None) -> DataFrame:
-    """Add ``measure_id`` = start_id+1 .. start_id+n; earlier dates never get larger ids."""
+    """Add ``measure_id`` = start_id+1 .. start_id+n; rows earlier by ``order_cols`` never get larger ids."""
     spark = df.sparkSession
     ensure_spark_checkpoint(spark)
     cols = df.columns
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     tie = F.xxhash64(*[F.col(c) for c in cols])
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
     ordered = (df.withColumn("_tie", tie)
-               .repartitionByRange(n, F.col(order_col).asc_nulls_first(), F.col("_tie"))
-               .sortWithinPartitions(F.col(order_col).asc_nulls_first(), "_tie")
+               .repartitionByRange(n, *order, F.col("_tie"))
+               .sortWithinPartitions(*order, "_tie")
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_row", F.monotonically_increasing_id()))
     ordered = ordered.checkpoint(eager=True)

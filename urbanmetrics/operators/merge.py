@@ -1,10 +1,11 @@
 """Idempotent merges of fact batches into the fact table.
 
 A batch row's winner per (metric_id, station_id, date) is the one with the
-latest landing day, ties to the larger measure.  Merging replaces every
-existing row of a winning triple and keeps all other rows (ids included).
-Only the batch is aggregated; the fact table is read once and filtered with an
-anti join on the batch's triples.
+latest landing day, ties to the larger measure.  A triple whose only stored row
+already has the winner's measure stays as it is.  For any other one, a row with
+a new id replaces all stored rows.  Merging the same batch again therefore
+changes nothing, ids included.  Only the batch and the stored rows of its
+triples are aggregated; the fact table itself is never shuffled.
 """
 
 from __future__ import annotations
@@ -38,19 +39,23 @@ def latest_per_triple(batch: DataFrame) -> DataFrame:
 
 
 def merge_facts(existing: DataFrame, batch: DataFrame, start_id: int | None = None) -> DataFrame:
-    """Whole merged table: untouched rows plus one new-keyed row per batch triple.
+    """Whole merged table: untouched rows plus one new-keyed row for each new or changed batch triple.
 
     ``batch`` holds valid facts with ``landed_on``; ``start_id`` defaults to the
     largest existing key, so new keys are larger than every existing one.  The
     batch's winners are materialised once; their triples reach the fact table
-    as a size-checked broadcast, so the fact table itself is never shuffled.
+    as a size-checked broadcast.
     """
     ensure_spark_checkpoint(batch.sparkSession)
     winners = latest_per_triple(batch).checkpoint(eager=True)
     if start_id is None:
         start_id = max_measure_id(existing)
-    kept = existing.join(bounded_broadcast(winners.select(*TRIPLE)), TRIPLE, "left_anti")
-    fresh = assign_measure_ids(winners.select(*TRIPLE[:2], "measure", "date"), start_id)
+    stored = existing.join(bounded_broadcast(winners.select(*TRIPLE)), TRIPLE, "left_semi")
+    single = stored.groupBy(*TRIPLE).agg(F.max("measure").alias("measure"), F.count(F.lit(1)).alias("_rows"))
+    single = single.where(F.col("_rows") == 1).drop("_rows")
+    changed = winners.join(single, [*TRIPLE, "measure"], "left_anti").checkpoint(eager=True)
+    kept = existing.join(bounded_broadcast(changed.select(*TRIPLE)), TRIPLE, "left_anti")
+    fresh = assign_measure_ids(changed.select(*TRIPLE[:2], "measure", "date"), start_id)
     cols = ["measure_id", "metric_id", "station_id", "measure", "date"]
     return kept.select(*cols).unionByName(fresh.select(*cols))
 

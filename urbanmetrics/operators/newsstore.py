@@ -29,10 +29,11 @@ def last_non_null(col: str):
     return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), document_order()))
 
 
-def collapse_incoming(docs: DataFrame, fields=("link", "description", "journal", "date", "sentiment")) -> DataFrame:
-    """One row per title with each field's last non-NULL value and the copy count."""
+def collapse_incoming(docs: DataFrame, fields=("link", "description", "journal", "date", "sentiment"),
+                      keys=("title",)) -> DataFrame:
+    """One row per title (or other keys) with each field's last non-NULL value and the copy count."""
     present = [f for f in fields if f in docs.columns]
-    return docs.groupBy("title").agg(*[last_non_null(f).alias(f) for f in present],
+    return docs.groupBy(*keys).agg(*[last_non_null(f).alias(f) for f in present],
                                      F.count(F.lit(1)).alias("copies"))
 
 

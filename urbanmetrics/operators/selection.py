@@ -31,9 +31,7 @@ def find_documents(df: DataFrame, where: dict, include=None, exclude=None) -> Da
         out = out.where(F.col(column) == F.lit(value))
     if include:
         return out.select(*include)
-    if exclude:
-        return out.drop(*exclude)
-    return out
+    return out.drop(*exclude or ())
 
 
 def unpivot_metrics(df: DataFrame, ids: list[str], metrics: list[str], name: str = "metric",

@@ -60,7 +60,7 @@ def week_inputs(start: str, end: str) -> dict[str, str]:
         "air": f"(SELECT * FROM air_hourly WHERE landed_on {window})",
         "weather": f"(SELECT * FROM weather_hourly WHERE landed_on {window})",
         "noise": ("(SELECT NMT, anio, mes, dia, tipo, LAEQ, LAS01, LAS10, LAS50, LAS90, LAS99, "
-                  f"min(published_on) AS published_on FROM noise_daily WHERE published_on <= DATE '{end}' "
+                  f"max(published_on) AS published_on FROM noise_daily WHERE published_on <= DATE '{end}' "
                   f"AND {_REAL_NOISE_DAY} {window} GROUP BY ALL)"),
         "payloads": f"(SELECT * FROM grid_payloads WHERE requested_on {window})",
     }
@@ -133,6 +133,8 @@ def expected_queries() -> dict[str, str]:
         "latest_per_title": load_sql("latest_per_title"),
         "news_for_day": load_sql("news_for_day"),
         "find_news_documents": load_sql("journal_documents"),
+        "news_without_fields": "SELECT title, date, sentiment FROM news_store",
+        "catch_up_weekly_news": load_sql("weekly_news_runs"),
         "cross_journal_titles": load_sql("cross_journal_titles"),
         "daily_sentiment_by_journal": load_sql("daily_sentiment_by_journal"),
         "fetch_failures": load_sql("fetch_failures"),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from urbanmetrics.functions.colour import display_date, display_journal, gauge_position
 from urbanmetrics.functions.dates import file_stamp, last_sunday, to_day, trailing_window
 from urbanmetrics.functions.links import HYPHEN_STAMPED, SLASH_DATED, link_date
 from urbanmetrics.operators import headlines as hl
-from urbanmetrics.operators.newsstore import collapse_incoming, landed_as_documents, upsert_news
+from urbanmetrics.operators.newsstore import (STORE_COLUMNS, STORE_SCHEMA, collapse_incoming, landed_as_documents,
+                                              upsert_news)
+from urbanmetrics.operators.selection import find_documents
 from urbanmetrics.operators.sentiment import lexicon_model, score_distinct
 from urbanmetrics.plans.facts import distinct_estimate
 from urbanmetrics.session import list_folder, new_run_folder
@@ -109,6 +111,54 @@ def weekly_news_sentiment(spark: SparkSession, tables: str, as_of="2024-03-11",
     return exported
 
 
+def catch_up_weekly_news(spark: SparkSession, tables: str, out: str | None = None,
+                         model_factory=lexicon_model) -> DataFrame:
+    """Run the weekly news job for every Monday after a landed headline, oldest first, and report each run.
+
+    All weeks are scored and merged in one plan.  Under ``out`` it writes each
+    week's scored headlines as JSON Lines (``news_sentiment/as_of=...``), what
+    each run inserted or changed in the store (``store_changes/as_of=...``, from
+    which :func:`store_after` gives the store after any run), and the last run's
+    whole store as the next numbered version, where later weekly runs go on.
+
+    Returns, for each Monday, its ``documents``, the titles ``inserted`` and
+    ``updated``, and ``store_titles``, the size of the store after the run.
+    """
+    t = Tables(spark, tables)
+    out = out or new_run_folder(spark, "catch-up-news")
+    newest, target = store_versions(spark, out)
+    store = (spark.read.parquet(newest) if newest else t.news_store).select(*STORE_COLUMNS)
+    scored = score_documents(landed_as_documents(t.news_landed), model_factory)
+    scored = scored.select(*STORE_COLUMNS, F.next_day("date", "Mon").alias("as_of"))
+    write_partitions(scored, f"{out}/news_sentiment", "as_of", fmt="json")
+    scored = spark.read.schema(f"{STORE_SCHEMA}, as_of date").json(f"{out}/news_sentiment")
+
+    # A title's fields after each run: the last one given by then, or the stored one.
+    runs = collapse_incoming(scored, keys=("title", "as_of"))
+    held = store.withColumn("as_of", F.lit(None).cast("date")).withColumn("copies", F.lit(0).cast("long"))
+    so_far = Window.partitionBy("title").orderBy(F.col("as_of").asc_nulls_first())
+    versions = runs.select(*held.columns).union(held.join(runs.select("title"), "title", "left_semi"))
+    versions = versions.select("title", "as_of", "copies", F.row_number().over(so_far).alias("version"),
+                               *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in STORE_COLUMNS[1:]])
+    write_partitions(versions.where(F.col("as_of").isNotNull()), f"{out}/store_changes", "as_of")
+    changes = spark.read.schema(f"{STORE_SCHEMA}, copies long, version int, as_of date").parquet(f"{out}/store_changes")
+    store_after(store, changes).write.mode("errorifexists").parquet(target)
+
+    report = changes.groupBy("as_of").agg(F.sum("copies").alias("documents"), F.count_if(F.col("version") == 1).alias("inserted"),
+                                          F.count_if(F.col("version") > 1).alias("updated"))
+    earlier = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row for each week
+    return report.withColumn("store_titles", F.sum("inserted").over(earlier) + F.lit(store.count()))
+
+
+def store_after(store: DataFrame, changes: DataFrame, as_of=None) -> DataFrame:
+    """The store that the runs up to ``as_of`` (default: all) made of ``store``."""
+    if as_of is not None:
+        changes = changes.where(F.col("as_of") <= F.lit(to_day(as_of)))
+    row = F.struct(*STORE_COLUMNS[1:])
+    latest = changes.groupBy("title").agg(F.max_by(row, "as_of").alias("row")).select("title", "row.*")
+    return store.join(latest, "title", "left_anti").select(*STORE_COLUMNS).union(latest)
+
+
 def upsert_news_store(spark: SparkSession, tables: str, start="2024-03-04", end="2024-03-10",
                       out: str | None = None) -> DataFrame:
     """Merge the landed headlines of ``[start, end]`` into the store; written as a new version."""
@@ -167,6 +217,15 @@ def find_news_documents(spark: SparkSession, tables: str, journal: str = HYPHEN_
     return store.where(F.col("journal") == journal).select(*fields)
 
 
+def news_without_fields(spark: SparkSession, tables: str, where: dict | None = None,
+                        exclude=("journal", "link", "description")) -> DataFrame:
+    """Stored headlines whose fields equal all values of ``where``, without the excluded fields.
+
+    Fields that the store gains later are returned, too; a missing value equals none.
+    """
+    return find_documents(Tables(spark, tables).news_store, where or {}, exclude=exclude)
+
+
 def cross_journal_titles(spark: SparkSession, tables: str) -> DataFrame:
     """Titles landed by both newspapers and when each first carried them."""
     landed = Tables(spark, tables).news_landed

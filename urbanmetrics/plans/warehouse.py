@@ -11,14 +11,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from urbanmetrics.functions.dates import date_from_parts, file_stamp, last_sunday, trailing_window
+from urbanmetrics.functions.dates import date_from_parts, file_stamp, last_sunday, to_day, trailing_window
 from urbanmetrics.operators import conform as cf
 from urbanmetrics.operators.constraints import split_valid, with_reasons
 from urbanmetrics.operators.keys import assign_measure_ids as _assign_ids, max_measure_id
 from urbanmetrics.operators.merge import TRIPLE, latest_per_triple, latest_stored, merge_facts as _merge
 from urbanmetrics.session import ensure_spark_checkpoint, list_folder, new_run_folder
-from urbanmetrics.sinks.files import export_csv, write_table, write_version
-from urbanmetrics.sinks.warehouse import load_facts
+from urbanmetrics.sinks.files import append_partitions, export_csv, write_table, write_version
+from urbanmetrics.sinks.warehouse import last_measure_id, load_facts
 from urbanmetrics.tables import Tables, table_path
 
 FACT_OUT = ["measure_id", "metric_id", "station_id", "measure", "date"]
@@ -30,8 +30,8 @@ def select_week(t: Tables, as_of) -> dict[str, DataFrame]:
     The week selects landings, not data days: air and weather by ``landed_on``,
     grid responses by ``requested_on``.  Noise is a cumulative feed, so it
     selects rows whose data day is in the week and that were published by the
-    day before ``as_of``; republished copies count once, at their first
-    publication.
+    day before ``as_of``; republished copies count once, at their latest
+    publication by then.
     """
     start, end = trailing_window(as_of)
 
@@ -42,7 +42,7 @@ def select_week(t: Tables, as_of) -> dict[str, DataFrame]:
     noise = noise.where(F.col("anio").between(start.year, end.year))
     noise = noise.where(date_from_parts("anio", "mes", "dia").between(F.lit(start), F.lit(end)))
     value_cols = [c for c in noise.columns if c != "published_on"]
-    noise = noise.groupBy(*value_cols).agg(F.min("published_on").alias("published_on"))
+    noise = noise.groupBy(*value_cols).agg(F.max("published_on").alias("published_on"))
     return {
         "air": t.air_hourly.where(in_week("landed_on")),
         "weather": t.weather_hourly.where(in_week("landed_on")),
@@ -108,6 +108,72 @@ def weekly_fact_load(spark: SparkSession, tables: str, as_of="2024-03-11", out:
     return load_facts(valid, t.fact_measure, target, mode="append")
 
 
+def landings_by_monday(t: Tables) -> dict[str, DataFrame]:
+    """The raw rows of each feed with the Monday whose weekly batch selects them, as ``as_of``.
+
+    A landing belongs to the next Monday after it.  Noise belongs to the next
+    Monday after its data day, if it was published before; republished copies
+    count once, as in :func:`select_week`.
+    """
+    noise = t.noise_daily.withColumn("as_of", F.next_day(date_from_parts("anio", "mes", "dia"), "Mon"))
+    noise = noise.where(F.col("published_on") < F.col("as_of")).drop("published_on").distinct()
+    return {
+        "air": t.air_hourly.withColumn("as_of", F.next_day("landed_on", "Mon")),
+        "weather": t.weather_hourly.withColumn("as_of", F.next_day("landed_on", "Mon")),
+        "noise": noise,
+        "grid": t.grid_payloads.withColumn("as_of", F.next_day("requested_on", "Mon")),
+    }
+
+
+def missing_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+    """``as_of`` and ``missing`` feeds for every Monday from the first to the last one with a landing."""
+    seen = reduce(lambda a, b: a.union(b), [df.select("as_of", F.lit(feed).alias("feed")).distinct()
+                                            for feed, df in feeds.items()]).where(F.col("as_of").isNotNull())
+    weeks = seen.agg(F.min("as_of").alias("first"), F.max("as_of").alias("last")).where(F.col("first").isNotNull())
+    weeks = weeks.select(F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("as_of"))
+    present = F.coalesce(F.collect_set("feed"), F.array().cast("array<string>"))
+    missing = F.array_except(F.array(*[F.lit(feed) for feed in feeds]), present)
+    return weeks.join(seen, "as_of", "left").groupBy("as_of").agg(missing.alias("missing"))
+
+
+def catch_up_weekly_loads(spark: SparkSession, tables: str, out: str | None = None, fact_target: str | None = None,
+                          since=None) -> DataFrame:
+    """Run the weekly load of every Monday of the landed history, oldest first.
+
+    Each load appends to the table that the one before left.  All of them are one
+    plan: landings carry their Monday, and one sort numbers the facts by Monday
+    and date.  ``since`` leaves out earlier Mondays, which are loaded already.
+
+    Written under ``out``: the appended facts (or to ``fact_target``), each
+    load's invalid rows with their reasons (``quarantine/as_of=...``), and the
+    Mondays skipped because a feed is missing (``skipped``).  Returns the appended
+    rows with their Monday.
+    """
+    ensure_spark_checkpoint(spark)
+    t = Tables(spark, tables)
+    out = out or new_run_folder(spark, "catch-up-loads")
+    feeds = landings_by_monday(t)
+    if since is not None:
+        feeds = {feed: df.where(F.col("as_of") >= F.lit(to_day(since))) for feed, df in feeds.items()}
+    missing_feeds(feeds).write.mode("errorifexists").parquet(f"{out}/weeks")
+    weeks = spark.read.parquet(f"{out}/weeks")  # one row for each week
+    weeks.where(F.size("missing") > 0).write.mode("errorifexists").json(f"{out}/skipped")
+    loaded = F.broadcast(weeks.where(F.size("missing") == 0).select("as_of"))
+    air, weather, noise, grid = (feeds[feed].join(loaded, "as_of").withColumnRenamed("as_of", "_monday").drop(day)
+                                 .withColumnRenamed("_monday", day)
+                                 for feed, day in (("air", "landed_on"), ("weather", "landed_on"),
+                                                   ("noise", "published_on"), ("grid", "requested_on")))
+    facts = cf.conform_all(air, weather, noise, grid, t.code_map, landing=True, grid_by_request=True)
+    checked = with_reasons(facts.withColumnRenamed("landed_on", "as_of"), t.dim_station, t.dim_metric)
+    checked = checked.checkpoint(eager=True)
+    write_table(checked.where(F.size("reasons") > 0), f"{out}/quarantine", partition_col="as_of")
+    target = fact_target or f"{out}/fact_measure_appended"
+    keyed = _assign_ids(checked.where(F.size("reasons") == 0).drop("reasons"),
+                        last_measure_id(t.fact_measure, target), order_cols=("as_of", "date"))
+    append_partitions(keyed.select(*FACT_OUT), target, "date")
+    return keyed.select("as_of", *FACT_OUT)
+
+
 def assign_measure_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Key every valid conformed fact after the largest existing key, in date order."""
     t = Tables(spark, tables)

@@ -9,7 +9,6 @@ in local mode (tests, a laptop) is a private folder created and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,8 +79,8 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder for one job run under the shared root."""
     root = checkpoint_root(spark)
     folder = f"{root}/urbanmetrics/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder or folder.startswith("file:"):
-        os.makedirs(folder.replace("file:", ""), exist_ok=True)
+    fs, target = _file_system(spark, folder)
+    fs.mkdirs(target)
     return folder
 
 
@@ -95,21 +94,19 @@ def ensure_spark_checkpoint(spark: SparkSession) -> None:
         pass
 
 
-def _is_local(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path and the path in it.
+
+    Spark resolves a path without a scheme against the cluster's default file
+    system, and so does this; it may not be the local one.
+    """
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
-    """Write a small file to a local or cluster file system path."""
-    if _is_local(path):
-        local = path.replace("file:", "")
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        with open(local, "wb") as fh:
-            fh.write(data)
-        return
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Write a small file, replacing it if it exists."""
+    fs, target = _file_system(spark, path)
     stream = fs.create(target, True)
     try:
         stream.write(bytearray(data))
@@ -117,17 +114,15 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         stream.close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _file_system(spark, path)
+    return fs.exists(target)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a local or cluster folder (empty when it does not exist)."""
-    if _is_local(path):
-        local = path.replace("file:", "")
-        return sorted(os.listdir(local)) if os.path.isdir(local) else []
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(folder))
+    """Names of the entries of a folder (empty when it does not exist)."""
+    fs, folder = _file_system(spark, path)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
 _SHIPPED: set[str] = set()

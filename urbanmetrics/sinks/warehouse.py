@@ -4,7 +4,7 @@
 into their date partitions (repeating a load duplicates facts, as a plain bulk
 copy would).  ``merge`` writes a new table version in which each loaded
 (metric, station, date) has exactly one row -- the latest landing wins -- so
-repeating it leaves the values unchanged.
+repeating it changes nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +19,14 @@ from urbanmetrics.sinks.files import append_partitions, write_version
 FACT_COLUMNS = ["measure_id", "metric_id", "station_id", "measure", "date"]
 
 
+def last_measure_id(existing: DataFrame, target: str) -> int:
+    """The largest key in ``existing`` and in the facts already appended to ``target``."""
+    spark, last = existing.sparkSession, max_measure_id(existing)
+    if any(name.startswith("date=") for name in list_folder(spark, target)):
+        last = max(last, max_measure_id(spark.read.parquet(target)))
+    return last
+
+
 def load_facts(valid: DataFrame, existing: DataFrame, target: str, mode: str = "append") -> DataFrame:
     """Load valid facts (``metric_id, station_id, measure, date`` and, to merge, ``landed_on``).
 
@@ -29,9 +37,7 @@ def load_facts(valid: DataFrame, existing: DataFrame, target: str, mode: str = "
     """
     spark = valid.sparkSession
     if mode == "append":
-        start = max_measure_id(existing)
-        if any(name.startswith("date=") for name in list_folder(spark, target)):
-            start = max(start, max_measure_id(spark.read.parquet(target)))
+        start = last_measure_id(existing, target)
         keyed = assign_measure_ids(valid.select("metric_id", "station_id", "measure", "date"), start)
         append_partitions(keyed, target, "date")
         loaded = spark.read.parquet(target).where(F.col("measure_id") > start)

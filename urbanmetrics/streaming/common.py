@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,12 +20,3 @@ def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a (possibly remote) path exists, through the Hadoop file system."""
-    if path.startswith("file:") or "://" not in path:
-        return os.path.exists(path.replace("file:", ""))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

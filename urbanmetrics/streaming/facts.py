@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from urbanmetrics.operators import conform as cf
 from urbanmetrics.operators.constraints import split_valid
 from urbanmetrics.operators.merge import merge_facts
-from urbanmetrics.session import ensure_spark_checkpoint
-from urbanmetrics.streaming.common import file_stream, path_exists, run_available
+from urbanmetrics.session import ensure_spark_checkpoint, path_exists
+from urbanmetrics.streaming.common import file_stream, run_available
 
 LOG_SCHEMA = "metric_id int, station_id bigint, measure decimal(10,2), date date, landed_on date"
 

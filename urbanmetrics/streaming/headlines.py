@@ -18,9 +18,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from urbanmetrics.operators import headlines as hl
-from urbanmetrics.session import ensure_spark_checkpoint, list_folder, ship_package
+from urbanmetrics.session import ensure_spark_checkpoint, list_folder, path_exists, ship_package
 from urbanmetrics.sinks.files import write_partitions
-from urbanmetrics.streaming.common import file_stream, path_exists, run_available
+from urbanmetrics.streaming.common import file_stream, run_available
 
 LANDED_SCHEMA = "title string, link string, description string, journal string, landed_on date"
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from urbanmetrics.functions.dates import date_from_parts
 from urbanmetrics.plans.landing import NOISE_COLUMNS, NOISE_LANDED_SCHEMA
-from urbanmetrics.session import ensure_spark_checkpoint
+from urbanmetrics.session import ensure_spark_checkpoint, path_exists
 from urbanmetrics.sinks.files import cluster_by
-from urbanmetrics.streaming.common import file_stream, path_exists, run_available
+from urbanmetrics.streaming.common import file_stream, run_available
 
 
 def new_rows(batch: DataFrame, landed: DataFrame | None) -> DataFrame:
