@@ -13,7 +13,7 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from urbanmetrics.llm import arrow_text, byte_bpe, minhash_groups, mixing
+from urbanmetrics.llm import arrow_text, byte_bpe, language_id, minhash_groups, mixing
 from urbanmetrics.llm.exact_dedup import DigestIndex, keep_new_documents, report_duplicates
 from urbanmetrics.llm.language_id import fit_languages, identify_languages
 from urbanmetrics.llm.ngram_join import keep_one_per_group, near_duplicate_groups
@@ -133,6 +133,17 @@ def test_languages_with_many_letters(spark):
     assert identify_languages(docs, model).where("lang_pred <> lang").count() == 0
 
 
+def test_phrases_run_on_from_block_to_block(spark, tables_sf001, monkeypatch):
+    docs = spark.read.parquet(f"{tables_sf001}/documents.parquet")
+    model = fit_languages(docs, passages=20)
+    texts = pa.array([r.text for r in docs.where("length(text) > 600").limit(40).collect()])
+    whole = []
+    for block in (1 << 30, 512, 5):
+        monkeypatch.setattr(language_id, "BLOCK", block)
+        whole.append(language_id.phrase_rates(model, texts)[0])
+    assert np.array_equal(whole[0], whole[1]) and np.array_equal(whole[0], whole[2])
+
+
 def test_copies_of_a_text_teach_a_language_once(spark):
     docs = spark.range(50).selectExpr("'xx' AS lang", "concat_ws(' ', transform(sequence(1, 60), k -> "
                                       "translate(abs(hash(k, id)), '0123456789', 'abcdefghij'))) AS text")
@@ -141,19 +152,27 @@ def test_copies_of_a_text_teach_a_language_once(spark):
     assert once.weights == often.weights and np.array_equal(once.transitions[0], often.transitions[0])
 
 
-def test_schedule_stays_within_one_block():
-    weights = mixing.whole_weights({"a": 5, "b": 3, "c": 1.7, "d": 0.01}, 97)
-    slots = mixing.one_period(weights)
-    assert sorted(s for own in slots.values() for s in own) == list(range(97))
-    for source, own in slots.items():
-        served = np.cumsum(np.isin(np.arange(97), own))
-        assert np.abs(served - np.arange(1, 98) * weights[source] / 97).max() < 1
+@pytest.mark.parametrize("weights", [
+    {"a": 5.0, "b": 3.0, "c": 1.7, "d": 0.001}, {"big": 0.5, **{f"s{k}": 0.5 / 9 for k in range(9)}}, {f"s{k}": 1.3 ** k for k in range(40)}])
+def test_schedule_stays_within_one_block_of_the_weights(weights):
+    total = sum(weights.values())
+    slots = mixing.schedule_blocks(dict.fromkeys(weights, 10_000), weights)[:10_000]
+    for source, weight in weights.items():
+        served = np.cumsum([s == source for s in slots])
+        assert np.abs(served - np.arange(1, 10_001) * weight / total).max() < 1
+
+
+def test_sources_that_run_out_leave_their_slots_to_the_others():
+    slots = mixing.schedule_blocks({"a": 10, "b": 1000, "c": 1000, "none": 0}, {"a": 8.0, "b": 1.0, "c": 3.0, "none": 1.0})
+    assert collections.Counter(slots) == {"a": 10, "b": 1000, "c": 1000}
+    rest = slots[slots.index("c", 12):][:800]
+    assert abs(rest.count("c") - 600) <= 2
 
 
 def test_mix_keeps_every_row(spark):
     rows = near_copies()
     docs = spark.createDataFrame(rows, SCHEMA)
-    mixed = mixing.mix_sources(docs, {"s0": 3.0, "s1": 1.0}, block_docs=4, resolution=10).collect()
+    mixed = mixing.mix_sources(docs, {"s0": 3.0, "s1": 1.0}, block_docs=4).collect()
     assert collections.Counter(tuple(r)[:4] for r in mixed) == collections.Counter(rows)
     owners = collections.defaultdict(set)
     for r in mixed:

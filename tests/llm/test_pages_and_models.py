@@ -55,6 +55,21 @@ def test_text_outside_every_element(source, text):
     assert main_text(source, fit_tree_model()) == text
 
 
+FORM = "<form><div><p>Deep <b>inside</b> a form</p></div></form><svg><g><text>drawn</text></g></svg>"
+BODY = f"<h2>Head</h2><p>First part of it.</p>{FORM}<p>Second <i>part</i>.</p>"
+
+
+@pytest.mark.parametrize("source", [
+    f"<html><body><div class='article'>{BODY}</div><div class='disqus'><p>A reader says that all of this is wrong.</p></div></body></html>",
+    f"<html><body><main>{BODY}<div class='subscribe-box'><p>Write your name here to get our letter.</p></div></main></body></html>",
+    f"<html><body><div id='page'><div class='post'>{BODY}</div><div class='comments-area'><div><p>Me too.</p></div></div></div></body></html>",
+    f"<html><body><div class='consent-banner'><p>We keep data.</p></div><article class='story'>{BODY}<div class='advertisement box'>"
+    "<p>Buy a car.</p></div></article><div class='newsletter'><p>Sign up now.</p></div></body></html>",
+    f"<html><body><table><tr><td class='menu'><a href='/'>Home</a></td><td class='content'>{BODY}</td></tr></table></body></html>"])
+def test_layouts_not_learned_from(source):
+    assert main_text(source, fit_tree_model()) == "Head First part of it. Second part."
+
+
 def test_exact_search_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(k, rng.normal(size=6).round(1).tolist()) for k in range(700)]

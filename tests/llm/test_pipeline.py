@@ -1,5 +1,8 @@
 """The stages from raw documents to token ids."""
 
+import base64
+import random
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -28,3 +31,28 @@ def test_documents_without_labels_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 5, 6}
+
+
+def test_all_stages_keep_the_right_documents_and_every_column(spark, tmp_path, monkeypatch):
+    """Made-up texts: copies go, one document of each near group stays, and columns that look like internal ones survive."""
+    monkeypatch.setattr(corpus_pipeline, "default_rank_file", lambda: str(tmp_path / "bytes.tiktoken"))
+    (tmp_path / "bytes.tiktoken").write_text("".join(f"{base64.b64encode(bytes([k])).decode()} {k}\n" for k in range(256)))
+    rng = random.Random(6)
+    rows, kept = [], {}
+    for k in range(30):
+        words = [rng.choice("the house of a small town near every river".split()) + str(rng.randrange(99)) for _ in range(60)]
+        text = " ".join(words)
+        kept[10 * k] = text
+        rows += [(10 * k, text), (10 * k + 1, text.replace(" ", "\n")), (10 * k + 2, f"{text} again"), (10 * k, text)]
+    rows += [(1000, None), (1001, ""), (1002, "12 !")]
+    clashing = ["lang_pred", "row_key", "row_hash", "mix_source", "mix_slot", "mix_place", "n_tokens", "digest"]
+    docs = spark.createDataFrame([(i, text, "en" if i % 3 else None, f"s{i % 4}", *clashing) for i, text in rows],
+                                 "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} string" for c in clashing))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).orderBy("mix_place_").collect()
+    assert {r.doc_id: r.n_tokens_ for r in found} == {i: len(text) for i, text in kept.items()} and len(found) == len(kept)
+    assert all(bytes(r.token_ids).decode() == kept[r.doc_id] and all(r[c] == c for c in clashing) for r in found)
+    # The mix goes round the sources, which are equally large.
+    assert {r.source for r in found} == {"s0", "s2"}
+    docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from urbanmetrics.llm import arrow_text
+from urbanmetrics.llm.storage import free_names
 from urbanmetrics.session import ship_package
 
 #: Scanner states; KEEP is the identity function and belongs to bytes inside a character.
@@ -190,7 +191,9 @@ def encode_documents(docs: DataFrame, rank_file: str, text_col: str = "text", ke
     Adds ``n_tokens``, ``ids_sha256`` (of the ids as little-endian unsigned
     32-bit integers), ``decoded_sha256`` (of the bytes decoded from the ids) and,
     with ``keep_ids``, ``token_ids`` and ``token_starts`` (byte offset of each
-    token in the text).  A missing text counts as empty and has no tokens.  The
+    token in the text).  A missing text counts as empty and has no tokens,
+    repeated rows are encoded one by one, and an empty table gives an empty
+    result.  A new column whose name is taken gets an underscore appended.  The
     rank file is read on the driver; its tokens, some 50,000, go to every worker.
     """
     spark = docs.sparkSession
@@ -229,12 +232,15 @@ def encode_documents(docs: DataFrame, rank_file: str, text_col: str = "text", ke
                     columns["token_starts"] = pa.ListArray.from_arrays(lists, pa.array(inside.astype(np.int32)))
                 rest = part.drop_columns([text_col])
                 yield pa.RecordBatch.from_arrays([*rest.columns, *columns.values()],
-                                                 names=[*rest.schema.names, *columns])
-
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != text_col]
-    added = ["n_tokens long", "ids_sha256 string", "decoded_sha256 string"]
-    added += ["token_ids array<int>", "token_starts array<int>"] if keep_ids else []
-    return docs.mapInArrow(run, ", ".join(kinds + added))
+                                                 names=[*rest.schema.names, *names])
+
+    fields = [f for f in docs.schema.fields if f.name != text_col]
+    added = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}
+    if keep_ids:
+        added |= {"token_ids": "array<int>", "token_starts": "array<int>"}
+    names = free_names([f.name for f in fields], *added)
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
+    return docs.mapInArrow(run, ", ".join([*kinds, *map(" ".join, zip(names, added.values()))]))
 
 
 def default_rank_file() -> str:

@@ -13,7 +13,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanmetrics.llm.storage import materialise
+from urbanmetrics.llm.storage import free_names, materialise
+from urbanmetrics.operators.joins import bounded_broadcast
 
 
 def text_digest(text: Column) -> Column:
@@ -86,13 +87,22 @@ def keep_new_documents(docs: DataFrame, index: DigestIndex, id_col: str = "doc_i
                        text_col: str = "text") -> DataFrame:
     """The documents that :func:`report_duplicates` would keep, with all their columns.
 
-    Every task first reduces its own rows to one per text, so a text that makes
-    up a third of the table doesn't meet in one task.
+    The choice is made on digests and row hashes alone.  The texts are then read
+    again and joined with the chosen rows: in place while those are within the
+    bound for broadcasts, otherwise each text is shuffled once.
     """
-    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    rows = docs.select(columns.alias("row"), F.col(f"`{id_col}`").alias("keep_id"),
-                       text_digest(F.col(f"`{text_col}`")).alias("digest"), F.xxhash64(columns).alias("tie"))
-    firsts = rows.groupBy("digest").agg(F.min_by("row", _first("keep_id", "tie")).alias("row"))
-    fresh = materialise(index.unseen(firsts.withColumn("keep_id", F.col(f"row.`{id_col}`"))), "new-documents")
+    row_hash, = free_names(docs.columns, "row_hash")
+    hashed = docs.withColumn(row_hash, F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+    rows = materialise(hashed.select(text_digest(F.col(f"`{text_col}`")).alias("digest"), F.col(f"`{id_col}`").alias("keep_id"),
+                                     F.col(row_hash).alias("row_hash")), "row-digests")
+    # Rows that are equal in every column share a hash; one of them is as good as another.
+    rows = rows.groupBy("digest", "keep_id", "row_hash").agg(F.count("*").alias("copies"))
+    firsts = rows.groupBy("digest").agg(F.min_by(F.struct("row_hash", "copies"), _first("keep_id", "row_hash")).alias("row"),
+                                        F.min(_first("keep_id", "row_hash")).alias("first"))
+    fresh = materialise(index.unseen(firsts.select("digest", "first.keep_id", "row.*")), "new-digests")
     index.append(fresh)
-    return fresh.select("row.*")
+    chosen = fresh.select(F.col("row_hash").alias(row_hash), "copies")
+    single, repeated = chosen.where("copies = 1").drop("copies"), chosen.where("copies > 1").drop("copies")
+    kept = hashed.join(bounded_broadcast(single, bounded_by=fresh), row_hash, "left_semi")
+    again = hashed.join(bounded_broadcast(repeated), row_hash, "left_semi").dropDuplicates([row_hash])
+    return kept.union(again).select(*[F.col(f"`{c}`") for c in docs.columns])

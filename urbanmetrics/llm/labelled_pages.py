@@ -15,7 +15,7 @@ _HEAD = "<head><title>Headline</title><meta charset='utf-8'><style>p{}</style><s
 _COMMENTS = "<h3>Comments</h3><ol><li><p>I read this and do not agree with it at all, says a reader.</p></li><li><p>Nice.</p></li></ol>"
 _FORM = "<form><label>Mail</label><input><select><option>One</option></select><textarea>Write</textarea><button>Send</button></form>"
 
-LABELLED_PAGES = (
+_WHOLE_PAGES = (
     f"<html>{_HEAD}<body><nav>{_LINKS}</nav><div class='ad'>Buy this now.</div><article keep>{_TEXT}</article>"
     "<footer>&copy; Paper &middot; Imprint</footer></body></html><trailing-text>Page made in 2 seconds.</trailing-text>",
     f"<html>{_HEAD}<body><header><a href='/'>Paper</a><nav>{_LINKS}</nav></header><main keep>{_TEXT}{_LIST}</main>"
@@ -37,4 +37,34 @@ LABELLED_PAGES = (
     f"<div class='share'><a href='/s'>Share</a></div><div class='comment-list'><div class='comment'><p>A reader's long opinion on the article.</p></div></div></body></html>",
     f"<html>{_HEAD}<body><nav>{_LINKS}</nav><h1 keep>Headline</h1><p keep>Plain page with its text right in the body.</p><p keep>Another one.</p>"
     "<footer>Imprint</footer><noscript>Please turn scripts on.</noscript></body></html><trailing-text>End of page</trailing-text>",
+    f"<html>{_HEAD}<body><div class='topbar'>{_LINKS}</div><div class='story' keep>{_TEXT}{_P}<div class='sponsored' drop><p>Paid for by our "
+    f"partner.</p></div>{_P}</div><div id='disqus_thread' class='disqus'><p>What the writer leaves out is the price of it all.</p></div></body></html>",
+    f"<html>{_HEAD}<body><div class='entry-content' keep>{_TEXT}{_LIST}<div class='subscribe-box' drop><p>Get our letter in your mail every "
+    f"morning.</p></div>{_P}</div><div class='reader-responses' id='respond'><p>I was there and saw it with my own eyes.</p></div></body></html>",
+    f"<html>{_HEAD}<body><div class='gdpr consent'><p>You agree that we store data about your visit.</p></div><div class='wrapper'><div class='text' "
+    f"keep>{_TEXT}{_TABLE}</div><div class='discussion'><div class='reply'><p>Thanks for this long and careful reply.</p></div></div></div></body></html>",
+    f"<html>{_HEAD}<body><section class='hero advertisement'><p>The new car is here, try it now.</p></section><section class='body' keep>{_TEXT}{_P}"
+    f"<div class='newsletter signup' drop><p>Join our readers and never miss a story.</p></div></section><section class='feedback'>{_COMMENTS}</section></body></html>",
+    f"<html>{_HEAD}<body><div class='alert'><p>This page moves to a new address soon.</p></div><div class='story-text' keep><div>{_P}{_P}</div><div>{_LIST}</div>"
+    f"</div><div class='author-box'><p>She has written for the paper for years.</p></div><div class='user-comments'><p>Not true at all, I think.</p></div></body></html>",
+    f"<html>{_HEAD}<body><div class='content' keep>{_TEXT}<div class='paywall' drop><p>Become a member to support our work.</p></div><div class='sponsor' drop>"
+    f"<p>Cheap flights for everyone.</p></div><div class='disqus' drop><p>First! And what a fine text this is.</p></div></div><div class='legal'><p>Terms of use.</p></div></body></html>",
 )
+
+#: Class names of parts that are no article: adverts, notices, offers to readers, readers' comments, and what surrounds an article.
+_ASIDE_NAMES = (
+    "ad advert advertisement banner promo sponsor sponsored partner alert consent cookie gdpr notice privacy donate membership newsletter "
+    "paywall signup subscribe subscription comment comments discussion disqus feedback reaction reply respond responses author breadcrumb "
+    "footer header legal menu nav recommended related share sidebar social tags toolbar widget").split()
+#: Class names of articles.
+_ARTICLE_NAMES = "article content entry main post story text body".split()
+
+
+def _page_with(aside: str, other: str, article: str) -> str:
+    """A page with one such part inside the article, and another one after it."""
+    return (f"<html>{_HEAD}<body><nav>{_LINKS}</nav><div class='{article}' keep>{_TEXT}<div class='{aside}' drop><p>A sentence that looks like "
+            f"any other one.</p></div>{_P}{_LIST}</div><div class='{other}'><div><p>One more of these sentences.</p></div></div></body></html>")
+
+
+LABELLED_PAGES = _WHOLE_PAGES + tuple(
+    _page_with(name, _ASIDE_NAMES[k - 7], _ARTICLE_NAMES[k % len(_ARTICLE_NAMES)]) for k, name in enumerate(_ASIDE_NAMES))

@@ -9,7 +9,8 @@ Letters are lower-cased and parsed as their UTF-8 bytes, so that a small set of
 symbols covers every script.
 
 All documents of a batch are cut into blocks that run through the automaton side
-by side, one array operation for each position.
+by side, one array operation for each position.  Each block is then parsed again
+from the state in which the one before it ended, until both parses agree.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanmetrics.llm import arrow_text
+from urbanmetrics.llm.storage import free_names
 from urbanmetrics.session import ship_package
 
 UNKNOWN = "und"
-#: Symbols parsed in one go; a longer text goes on in the next block with a new phrase.
+#: Symbols in a block.
 BLOCK = 512
 
 
@@ -101,11 +103,14 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     """
     text = F.col(text_col)
     place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - passage_chars, F.lit(1))).cast("int") + 1
-    rank = F.row_number().over(Window.partitionBy(lang_col).orderBy("code", "passage"))
+    part = F.pmod("code", F.lit(64))  # so that no task ranks all passages of a language
+    first, rank = (F.row_number().over(Window.partitionBy(*keys).orderBy("code", "passage"))
+                   for keys in ((lang_col, part), (lang_col,)))
     rows = (labelled.where(text.isNotNull() & F.col(lang_col).isNotNull())
             .select(F.col(lang_col).alias(lang_col), F.xxhash64(text, F.lit(1)).alias("code"),
                     F.substring(text, place, F.lit(passage_chars)).alias("passage"))
             .groupBy(lang_col, "passage").agg(F.min("code").alias("code"))
+            .withColumn("rank", first).where(F.col("rank") <= passages)
             .withColumn("rank", rank).where(F.col("rank") <= passages).collect())
     references: dict[str, list] = {}
     for row in sorted(rows, key=lambda r: (r[lang_col], r["rank"])):
@@ -153,22 +158,45 @@ def phrase_rates(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.
     begins = places[:-1][owner] + nth * BLOCK
     lengths = np.minimum(sizes[owner] - nth * BLOCK, BLOCK)
     order = np.argsort(-lengths, kind="stable")
-    begins, lengths, owner = begins[order], lengths[order], owner[order]
-    active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), side="left")
+    active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
+    columns = [(own := order[:n], symbols[begins[own] + k]) for k, n in enumerate(active.tolist())]
     rates = np.zeros((len(sizes), len(model.languages)))
-    columns = [symbols[begins[:n] + k] for k, n in enumerate(active.tolist())]
     for j, (table, weight) in enumerate(zip(model.transitions, model.weights)):
-        state = np.zeros(len(begins), np.int32)
-        phrases = np.ones(len(begins), np.int32)
-        for column in columns:
-            n = len(column)
-            step = table[state[:n] + column]
-            phrases[:n] += step & 1
-            state[:n] = step >> 1
-        rates[:, j] = np.bincount(owner, phrases, len(sizes)) * weight / np.maximum(letters, 1)
+        phrases = _parse(table, symbols, begins, lengths, columns, nth > 0)
+        rates[:, j] = (np.bincount(owner, phrases, len(sizes)) + 1) * weight / np.maximum(letters, 1)
     return rates, letters
 
 
+def _parse(table: np.ndarray, symbols: np.ndarray, begins: np.ndarray, lengths: np.ndarray, columns: list,
+           continued: np.ndarray) -> np.ndarray:
+    """The phrases that end in each block; a ``continued`` block goes on with the last phrase of the one before."""
+    state, states = np.zeros(len(begins), np.int32), np.zeros(len(symbols), np.int32)
+    ends = np.zeros(len(symbols), bool)
+    for k, (own, column) in enumerate(columns):
+        at, step = begins[own] + k, table[state[own] + column]
+        state[own] = states[at] = step >> 1
+        ends[at] = step & 1
+    redo = np.flatnonzero(continued)
+    while len(redo):
+        rows, now, k, moved = redo, state[redo - 1], 0, [redo[:0]]
+        while len(rows):
+            at = begins[rows] + k
+            step = table[now + symbols[at]]
+            now, ends[at] = step >> 1, step & 1
+            apart = now != states[at]
+            states[at] = now
+            last = apart & (lengths[rows] == k + 1)
+            state[rows[last]] = now[last]
+            moved.append(rows[last])
+            going = apart & ~last
+            rows, now, k = rows[going], now[going], k + 1
+        # A block whose end has moved changes where the next one starts.
+        redo = np.sort(np.concatenate(moved)) + 1
+        redo = redo[redo < len(begins)]
+        redo = redo[continued[redo]]
+    return np.diff(np.concatenate([[0], np.cumsum(ends)])[np.append(begins, len(symbols))])
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with the columns ``lang_pred`` and ``lang_score``.
 
@@ -179,6 +207,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    added = free_names(docs.columns, "lang_pred", "lang_score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
@@ -193,7 +222,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                     names = [model.languages[k] if n else UNKNOWN for k, n in zip(best.tolist(), letters.tolist())]
                     scores = np.where(letters > 0, lead, 0.0)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(scores)],
-                                                 names=[*part.schema.names, "lang_pred", "lang_score"])
+                                                 names=[*part.schema.names, *added])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(run, f"{kinds}, lang_pred string, lang_score double")
+    return docs.mapInArrow(run, f"{kinds}, `{added[0]}` string, `{added[1]}` double")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from urbanmetrics.llm.labelled_pages import LABELLED_PAGES
+from urbanmetrics.llm.storage import free_names
 from urbanmetrics.session import ship_package
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)|"
@@ -144,7 +145,7 @@ def _labels(page: Page) -> list[int]:
     return labels
 
 
-def fit_tree_model(labelled: Iterable[str] = LABELLED_PAGES, smoothing: float = 0.5) -> TreeModel:
+def fit_tree_model(labelled: Iterable[str] = LABELLED_PAGES, smoothing: float = 0.1) -> TreeModel:
     """Count potentials on pages whose elements are marked with ``keep`` and ``drop``."""
     seen: dict[str, Counter] = defaultdict(Counter)
     edges, totals = np.full((2, 2), smoothing), np.full(2, smoothing)
@@ -200,9 +201,11 @@ def main_text(source: str, model: TreeModel) -> str:
     """The text of all content elements, white space as one space; scripts, styles and forms never count."""
     page = parse_page(source)
     content = (content_marginals(page, model) > 0.5).tolist()
+    hidden = [False] * len(content)
     for node in range(1, len(content)):
         tag = page.tags[node]
-        if tag in _HIDDEN or page.parents[node] and page.tags[page.parents[node]] in _HIDDEN:
+        hidden[node] = tag in _HIDDEN or hidden[page.parents[node]]
+        if hidden[node]:
             content[node] = False
         elif tag in _INLINE and page.parents[node]:
             content[node] = content[page.parents[node]]
@@ -213,7 +216,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel, html_col: str = "html"
     """``pages`` with the page's source replaced by the column ``text``.
 
     A missing or empty page has an empty text.  Whole pages are read, and broken
-    markup is tolerated.
+    markup is tolerated.  Repeated pages are handled one by one, and an empty
+    table gives an empty result.  If the name is taken, the column is called
+    ``text_``.
     """
     ship_package(pages.sparkSession)
 
@@ -224,7 +229,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel, html_col: str = "html"
                 texts = [main_text(source.as_py() or "", model) for source in part.column(html_col)]
                 rest = part.drop_columns([html_col])
                 yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(texts, pa.string())],
-                                                 names=[*rest.schema.names, "text"])
+                                                 names=[*rest.schema.names, added])
 
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema.fields if f.name != html_col]
-    return pages.mapInArrow(run, ", ".join([*kinds, "text string"]))
+    fields = [f for f in pages.schema.fields if f.name != html_col]
+    added, = free_names([f.name for f in fields], "text")
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
+    return pages.mapInArrow(run, ", ".join([*kinds, f"`{added}` string"]))

@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from urbanmetrics.llm import arrow_text
 from urbanmetrics.llm.components import connected_components
-from urbanmetrics.llm.storage import materialise
+from urbanmetrics.llm.storage import free_names, materialise
+from urbanmetrics.operators.joins import bounded_broadcast
 from urbanmetrics.session import ship_package
 
 #: Share of a set, in percent, looked up beyond the part in which partners may differ.
@@ -233,7 +234,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ignored; an empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     rows = rows.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     id_type = dict(rows.dtypes)["doc_id"]
     sketches = materialise(rows.mapInArrow(
@@ -265,5 +266,7 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     groups = near_duplicate_groups(docs, id_col, text_col, width, min_percent)
     leaving = groups.where("component_id is not null and not (doc_id <=> component_id)").select("row_key")
-    row_key = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
-    return docs.join(materialise(leaving.distinct(), "leaving"), row_key == F.col("row_key"), "left_anti")
+    row_key, = free_names(docs.columns, "row_key")
+    keyed = docs.withColumn(row_key, F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")))
+    leaving = materialise(leaving.distinct().withColumnRenamed("row_key", row_key), "leaving")
+    return keyed.join(bounded_broadcast(leaving), row_key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

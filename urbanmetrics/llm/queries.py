@@ -101,7 +101,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
-    found = extract_main_text(read_pages(spark, folder), fit_tree_model())
+    found = extract_main_text(read_pages(spark, folder).select("page_id", "url", "html"), fit_tree_model())
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

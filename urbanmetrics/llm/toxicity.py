@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanmetrics.llm import arrow_text
-from urbanmetrics.llm.logistic import fit_dense, sigmoid
+from urbanmetrics.llm.logistic import fit_sparse, sigmoid
+from urbanmetrics.llm.storage import free_names
 from urbanmetrics.session import ship_package
 
 #: Words that name groups of people; a swap stays within one line.
@@ -82,9 +83,9 @@ def _pull(features: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> np.n
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = 6000,
-                 terms: Sequence[Sequence[str]] = IDENTITY_TERMS, fairness: float = 5.0, ridge: float = 3e-4,
-                 max_features: int = 400) -> ToxicityModel:
-    """Learn from at most ``max_rows`` labelled rows, chosen by hash, and their ``max_features`` most telling features.
+                 terms: Sequence[Sequence[str]] = IDENTITY_TERMS, fairness: float = 5.0,
+                 ridge: float = 1e-3) -> ToxicityModel:
+    """Learn from at most ``max_rows`` labelled rows, chosen by hash, and all of their features.
 
     ``fairness`` weighs the squared score change between a document and its
     counterpart with swapped identity terms.  Rows without a text or label
@@ -114,26 +115,17 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     own, twin = (table.column(c).combine_chunks() for c in ("own", "twin"))
     own_row, twin_row = (np.repeat(np.arange(len(y)), np.diff(c.offsets.to_numpy())) for c in (own, twin))
     own, twin = own.values.to_numpy(), twin.values.to_numpy()
-    # The features whose frequency differs most between the labels, by the chi-squared statistic.
-    often = np.bincount(own, minlength=FEATURES)
-    toxic = np.bincount(own, y[own_row], FEATURES)
+    chosen, columns = np.unique(np.concatenate([own, twin]), return_inverse=True)
+    cells = own_row, columns[:len(own)]
+    # What a swap takes away and what it adds; features that both texts have cancel out.
+    keys, places = np.unique(np.concatenate([own_row, twin_row]) * len(chosen) + columns, return_inverse=True)
+    change = np.bincount(places, np.repeat([1.0, -1.0], [len(own), len(twin)]))
+    keys, change = keys[change != 0], change[change != 0] * np.sqrt(fairness)
+    # Features whose frequency hardly differs between the labels are held back most, by the chi-squared statistic.
+    often, toxic = np.bincount(cells[1], minlength=len(chosen)), np.bincount(cells[1], y[own_row], len(chosen))
     expected = often * y.mean()
-    strength = np.where(often >= 3, (toxic - expected) ** 2 / np.maximum(expected * (1 - y.mean()), 1e-9), 0)
-    chosen = np.argsort(-strength, kind="stable")[:max_features]
-    chosen = chosen[strength[chosen] > 0]
-    column = np.full(FEATURES, -1)
-    column[chosen] = np.arange(len(chosen))
-
-    def dense(rows: np.ndarray, features: np.ndarray) -> np.ndarray:
-        x = np.zeros((len(y), len(chosen)))
-        known = column[features] >= 0
-        x[rows[known], column[features[known]]] = 1
-        return x
-
-    x = dense(own_row, own)
-    change = x - dense(twin_row, twin)
-    change = change[change.any(axis=1)] * np.sqrt(fairness)
-    beta = fit_dense(x, y, ridge=ridge, even=change)
+    strength = (toxic - expected) ** 2 / np.maximum(expected * (1 - y.mean()), 1e-9)
+    beta = fit_sparse(*cells, y, len(chosen), ridge / np.maximum(strength, 1), (keys // len(chosen), keys % len(chosen), change))
     model.weights[chosen] = beta[:-1]
     model.intercept = float(beta[-1])
     return model
@@ -143,6 +135,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """``docs`` without the text, with the column ``toxicity`` from 0 to 1 over the whole text.
 
     A missing or empty text has no features and gets the score of the intercept.
+    Repeated rows are scored one by one, and an empty table gives an empty
+    result.  If the name is taken, the column is called ``toxicity_``.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -153,7 +147,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
             for part in arrow_text.slices(batch, text_col):
                 score = sigmoid(_pull(*text_features(part.column(text_col)), model.weights) + model.intercept)
                 rest = part.drop_columns([text_col])
-                yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(score)], names=[*rest.schema.names, "toxicity"])
+                yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(score)], names=[*rest.schema.names, added])
 
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != text_col]
-    return docs.mapInArrow(run, ", ".join([*kinds, "toxicity double"]))
+    fields = [f for f in docs.schema.fields if f.name != text_col]
+    added, = free_names([f.name for f in fields], "toxicity")
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
+    return docs.mapInArrow(run, ", ".join([*kinds, f"`{added}` double"]))
