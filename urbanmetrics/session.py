@@ -119,6 +119,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(target)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of this run's own intermediate files."""
+    fs, target = _file_system(spark, path)
+    fs.delete(target, True)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     fs, folder = _file_system(spark, path)
