@@ -112,3 +112,16 @@ def test_paths_follow_the_default_file_system(spark, tmp_path):
     finally:
         conf.set("fs.defaultFS", before)
     assert list_folder(spark, f"{tmp_path}/folder") == ["file"] and list_folder(spark, f"{tmp_path}/none") == []
+
+
+def test_equal_levels_all_day_give_the_known_joint_level(spark, tmp_path):
+    from urbanmetrics.plans.history import yearly_noise_indicators
+    day = dt.date(2024, 2, 1)
+    rows = [(1, 2024, 1, 9, kind, level, published) for kind in "DEN"
+            for level, published in ((Decimal("80"), day), (Decimal("60"), dt.date(2024, 2, 2)))]
+    rows += [(1, 2024, 2, 30, "D", Decimal("99"), day), (1, 2024, 1, 9, "T", Decimal("99"), day), (2, 2024, 1, 9, "D", Decimal("60"), day)]
+    spark.createDataFrame(rows, "NMT int, anio int, mes int, dia int, tipo string, LAEQ decimal(10,3), published_on date").write.parquet(
+        f"{tmp_path}/noise_daily.parquet")
+    first, second = yearly_noise_indicators(spark, str(tmp_path)).orderBy("NMT").collect()
+    assert first.days == 1 and round(first.lden, 3) == 66.395 and round(first.day_level, 9) == 60
+    assert second.lden is None and second.night_level is None

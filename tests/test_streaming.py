@@ -94,6 +94,9 @@ def test_fact_stream_merges_late_landings(spark):
     run()
     spark.createDataFrame([row("2", dt.date(2024, 5, 3))], schema).write.mode("append").parquet(src)
     run()
+    run()  # nothing new
+    files = spark.read.parquet(f"{root}/log-files").collect()
+    assert len({r.source_file for r in files}) == len(files) and sum(r.rows for r in files) == 2
     out = sorted((r.date, r.measure) for r in materialize_facts(spark, stored, f"{root}/log").collect())
     assert out == [(dt.date(2024, 4, 1), Decimal("3.00")), (dt.date(2024, 5, 1), Decimal("2.00"))]
 

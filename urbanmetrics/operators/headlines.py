@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from urbanmetrics.functions.links import link_date
 from urbanmetrics.operators.joins import bounded_broadcast
-from urbanmetrics.session import ship_package
+from urbanmetrics.session import ensure_spark_checkpoint, ship_package
 
 # What a tag holds after its name; a quoted value may contain ">".
 ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
@@ -110,15 +110,17 @@ def latest_descriptions(pages: DataFrame) -> DataFrame:
     return per_page.groupBy("url").agg(best).select("url", F.col("_b.description").alias("description"))
 
 
-def attach_descriptions(headlines: DataFrame, descriptions: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+def attach_descriptions(headlines: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Left-join each headline's linked page description (NULL when not fetched).
 
     Descriptions hold one short row per url; within the broadcast bound they
     are shipped to the headlines, so a link carried by many headlines never
-    piles up in one shuffle partition.  ``pages`` (the fetched pages the
-    descriptions come from) bounds their count without computing them twice.
+    piles up in one shuffle partition.  They are kept once, so that measuring
+    their text doesn't extract them again.
     """
-    d = bounded_broadcast(descriptions.select(F.col("url").alias("_url"), F.col("description")), bounded_by=pages.select("url"))
+    ensure_spark_checkpoint(descriptions.sparkSession)
+    kept = descriptions.select(F.col("url").alias("_url"), F.col("description")).checkpoint(eager=True)
+    d = bounded_broadcast(kept)
     return headlines.join(d, headlines["link"] == F.col("_url"), "left").drop("_url")
 
 

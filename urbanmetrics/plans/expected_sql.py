@@ -153,6 +153,11 @@ def expected_queries() -> dict[str, str]:
                                          flags=", ".join(FLAG_COLUMNS)),
         "district_history": load_sql("district_history", latest=latest),
         "pollution_event_context": load_sql("pollution_event_context", latest=latest),
+        "pollution_episodes": load_sql("pollution_episodes", events=load_sql("pollution_event_context", latest=latest)),
+        "yearly_noise_indicators": load_sql("yearly_noise_indicators"),
+        "hourly_history": load_sql("hourly_history", **{
+            feed: load_sql("feed_hours", raw=f"{feed}_hourly", feed=feed, hours=", ".join(HOUR_COLUMNS),
+                           flags=", ".join(FLAG_COLUMNS)) for feed in ("air", "weather")}),
         "metric_correlations": load_sql("metric_correlations", latest=latest),
         "grid_coverage_gaps": load_sql("grid_coverage_gaps", grid_hours=load_sql("grid_hours", payloads="grid_payloads")),
     }

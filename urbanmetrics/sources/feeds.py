@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from urbanmetrics.functions.dates import stamp_date
 from urbanmetrics.functions.measures import FLAG_COLUMNS, HOUR_COLUMNS
 from urbanmetrics.operators.joins import bounded_broadcast
+from urbanmetrics.session import ensure_spark_checkpoint
 
 HOURLY_TYPES = ([("ESTACION", "int"), ("MAGNITUD", "int"), ("PUNTO_MUESTREO", "string"), ("ANO", "int"),
                  ("MES", "int"), ("DIA", "int")] + [(h, "decimal(14,5)") for h in HOUR_COLUMNS]
@@ -49,7 +50,9 @@ def read_hourly_csv(spark: SparkSession, path: str, sep: str = ";", day_col: str
     known = F.array(*[F.lit(n) for n in names])
     is_header = F.size(F.array_intersect(fields, known)) >= 3
     lines = lines.withColumn("_fields", fields).withColumn("_is_header", is_header)
-    headers = lines.where("_is_header").select("_file", F.col("_fields").alias("_header"))
+    # One row for each file, kept so that the checks and the join below don't scan the files again.
+    ensure_spark_checkpoint(spark)
+    headers = lines.where("_is_header").select("_file", F.col("_fields").alias("_header")).checkpoint(eager=True)
     missing = headers.select("_file", *[F.array_position("_header", n).alias(n) for n in names])
     bad = missing.where(reduce(lambda a, b: a | b, [F.col(n) == 0 for n in names]))
     if not bad.isEmpty():

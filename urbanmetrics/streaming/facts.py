@@ -4,7 +4,8 @@ One stream per feed reads that feed's landing files.  Each micro-batch
 conforms its landings (grid means per district, day and request day),
 validates them, quarantines the rejects with their reasons and appends the
 valid facts, with their landing day, to a conformed log under its batch id
-(overwritten on replay).  :func:`materialize_facts` merges the log into the
+(overwritten on replay).  The names of the files in each batch are logged beside
+it, under ``<log>-files``.  :func:`materialize_facts` merges the log into the
 fact table: per (metric, station, date) the row with the latest landing day
 wins, ties to the larger measure, and triples absent from the log keep their
 stored rows.  Late landings therefore merge into their own dates.
@@ -25,6 +26,7 @@ from urbanmetrics.operators.merge import merge_facts
 from urbanmetrics.session import ensure_spark_checkpoint, path_exists
 from urbanmetrics.streaming.common import file_stream, run_available
 
+SOURCE_FILE = "source_file"
 LOG_SCHEMA = "metric_id int, station_id bigint, measure decimal(10,2), date date, landed_on date"
 
 
@@ -58,13 +60,17 @@ def ingest_feed_stream(spark: SparkSession, feed: str, source: str, schema, code
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.checkpoint(eager=True)
+        rows.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            f"{log}-files/feed={feed}/batch_id={batch_id}")
+        rows = rows.drop(SOURCE_FILE)
         facts = (grid_request_days(rows, code_map, f"{log}-grid-sums", batch_id) if feed == "grid"
                  else conform_landing(feed, rows, code_map)).checkpoint(eager=True)
         valid, rejected = split_valid(facts, dim_station, dim_metric)
         rejected.write.mode("overwrite").parquet(f"{quarantine}/feed={feed}/batch_id={batch_id}")
         valid.write.mode("overwrite").parquet(f"{log}/feed={feed}/batch_id={batch_id}")
 
-    run_available(file_stream(spark, source, schema), handle, checkpoint, f"fact-ingest-{feed}")
+    stream = file_stream(spark, source, schema).select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
+    run_available(stream, handle, checkpoint, f"fact-ingest-{feed}")
 
 
 def materialize_facts(spark: SparkSession, stored: DataFrame, log: str) -> DataFrame:
