@@ -99,7 +99,8 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrow_text.slices(batch, "text"):
-                twins = [swap_identities(t, terms) for t in part.column("text").to_pylist()]
+                # A text that names no group has no counterpart; its list of features stays empty.
+                twins = [twin if (twin := swap_identities(t, terms)) != t else None for t in part.column("text").to_pylist()]
                 columns = [part.column("label")]
                 for texts in (part.column("text"), pa.array(twins, pa.string())):
                     features, offsets = text_features(texts)
@@ -115,11 +116,15 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     own, twin = (table.column(c).combine_chunks() for c in ("own", "twin"))
     own_row, twin_row = (np.repeat(np.arange(len(y)), np.diff(c.offsets.to_numpy())) for c in (own, twin))
     own, twin = own.values.to_numpy(), twin.values.to_numpy()
-    chosen, columns = np.unique(np.concatenate([own, twin]), return_inverse=True)
-    cells = own_row, columns[:len(own)]
+    chosen = np.flatnonzero(np.bincount(own, minlength=FEATURES) + np.bincount(twin, minlength=FEATURES))
+    number = np.zeros(FEATURES, np.int32)
+    number[chosen] = np.arange(len(chosen))
+    cells = own_row.astype(np.int32), number[own]
     # What a swap takes away and what it adds; features that both texts have cancel out.
-    keys, places = np.unique(np.concatenate([own_row, twin_row]) * len(chosen) + columns, return_inverse=True)
-    change = np.bincount(places, np.repeat([1.0, -1.0], [len(own), len(twin)]))
+    swapped = np.isin(own_row, twin_row)
+    keys, places = np.unique(np.concatenate([own_row[swapped] * len(chosen) + number[own[swapped]],
+                                             twin_row * len(chosen) + number[twin]]), return_inverse=True)
+    change = np.bincount(places, np.repeat([1.0, -1.0], [swapped.sum(), len(twin)]))
     keys, change = keys[change != 0], change[change != 0] * np.sqrt(fairness)
     # Features whose frequency hardly differs between the labels are held back most, by the chi-squared statistic.
     often, toxic = np.bincount(cells[1], minlength=len(chosen)), np.bincount(cells[1], y[own_row], len(chosen))
