@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from urbanmetrics.operators.grid import GRID_VARIABLES
 from urbanmetrics.session import checkpoint_root
+from urbanmetrics.streaming.alerts import alert_stream, read_alerts
 from urbanmetrics.streaming.facts import ingest_feed_stream, materialize_facts
 from urbanmetrics.streaming.headlines import land_headlines_stream, read_landed_headlines
 from urbanmetrics.streaming.news import current_store, upsert_news_stream
@@ -101,6 +102,35 @@ def test_fact_stream_merges_late_landings(spark):
     assert out == [(dt.date(2024, 4, 1), Decimal("3.00")), (dt.date(2024, 5, 1), Decimal("2.00"))]
 
 
+def test_alerts_are_raised_once_and_keep_their_first_landing(spark):
+    root = _folder(spark, "alerts")
+    hours = ", ".join(f"H{h:02d} decimal(14,5)" for h in range(1, 25))
+    schema = f"ESTACION int, MAGNITUD int, ANO int, MES int, DIA int, {hours}, landed_on date"
+
+    def row(day, value, landed, station=4):
+        return (station, 8, 2024, 5, day, *[Decimal(value)] * 24, dt.date(2024, 5, landed))
+
+    code_map = spark.createDataFrame([("air", "station", "4", 1, None), ("air", "metric", "8", None, 4)],
+                                     "feed string, kind string, code string, station_id bigint, metric_id int")
+    stations, metrics = spark.createDataFrame([(1,)], "station_id bigint"), spark.createDataFrame(
+        [(4, None)], "metric_id int, scale_max double")  # alerts at 100
+    waves = [[row(1, "99.99", 2), row(2, "100", 3), row(2, "100", 3), row(3, "500", 3, station=9)],  # station 9 is unknown
+             [row(2, "120", 3), row(1, "101", 4)],  # the rest of a landing; a late rise of day 1
+             [row(2, "300", 5), row(1, "5", 5)]]    # later landings change nothing
+    src = f"{root}/air"
+    logged = []
+    for wave in waves:
+        spark.createDataFrame(wave, schema).write.mode("append").parquet(src)
+        for _ in range(2):  # a restart without new landings raises nothing
+            alert_stream(spark, src, spark.createDataFrame([], schema).schema, code_map, stations, metrics,
+                         f"{root}/alerts", f"{root}/ckpt")
+        logged.append(spark.read.parquet(f"{root}/alerts").count())
+    assert logged == [1, 3, 3]
+    assert sorted((r.date.day, r.measure, r.alerted_on.day) for r in read_alerts(spark, f"{root}/alerts").collect()) == [
+        (1, Decimal("101.00"), 4), (2, Decimal("120.00"), 3)]
+    assert read_alerts(spark, f"{root}/none").count() == 0
+
+
 def test_grid_means_do_not_depend_on_where_the_stream_stops(spark):
     day = dt.date(2024, 5, 1)
     code_map = spark.createDataFrame([("grid", "station", "North", 1, None), ("grid", "metric", "cloud_cover", None, 4)],

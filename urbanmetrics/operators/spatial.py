@@ -298,42 +298,43 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
     return out.select(*group_cols, "station_id", "vertices", "area")
 
 
-def nearest_sites(points: DataFrame, sites: DataFrame, point_key: str = "point_id") -> DataFrame:
-    """For each point, the site at the smallest Euclidean distance (ties: lowest ``station_id``).
+def nearest_sites(points: DataFrame, sites: DataFrame, point_key: str = "point_id", group_cols=()) -> DataFrame:
+    """For each point, the site of its group at the smallest Euclidean distance (ties: lowest ``station_id``).
 
-    ``points`` has ``point_key``, ``x``, ``y``; ``sites`` has ``station_id``,
-    ``x``, ``y``.  Returns one row per key: ``point_key``, ``station_id``,
-    ``distance``; both are NULL for a point without coordinates and where there
-    are no sites.  Everything runs in the JVM.
+    ``points`` has the ``group_cols``, ``point_key``, ``x``, ``y``; ``sites`` has the
+    ``group_cols``, ``station_id``, ``x``, ``y``.  Returns one row per group and key:
+    the group columns, ``point_key``, ``station_id``, ``distance``; both are NULL for a
+    point without coordinates and where there are no sites.  Everything runs in the JVM.
     """
     ensure_spark_checkpoint(sites.sparkSession)
-    g, square = ["_all"], ["_all", "level", "ix", "iy"]
-    locs = sites.select(F.lit(0).alias("_all"), "station_id", F.col("x").cast("double"), F.col("y").cast("double"))
-    locs = locs.where("x is not null and y is not null").groupBy("_all", "x", "y").agg(
-        F.min("station_id").alias("station_id"))
+    g = list(group_cols) or ["_all"]
+    if not group_cols:
+        points, sites = points.withColumn("_all", F.lit(0)), sites.withColumn("_all", F.lit(0))
+    key, square = [*g, point_key], [*g, "level", "ix", "iy"]
+    locs = sites.select(*g, "station_id", F.col("x").cast("double"), F.col("y").cast("double"))
+    locs = locs.where("x is not null and y is not null").groupBy(*g, "x", "y").agg(F.min("station_id").alias("station_id"))
     nodes, placed = site_tree(locs, g)
     children = _children(nodes, g)
     point = [point_key, "_px", "_py"]
-    points = points.select(point_key, F.col("x").cast("double").alias("_px"), F.col("y").cast("double").alias("_py"))
-    root = nodes.where("level = 0").select("_all", "level", "ix", "iy", "leaf")
-    reached = (points.where("_px is not null and _py is not null").withColumn("_all", F.lit(0))
-               .join(F.broadcast(root), "_all").withColumn("gap2", F.lit(0.0))
-               .withColumn("known2", F.lit(float("inf"))).checkpoint())
+    points = points.select(*key, F.col("x").cast("double").alias("_px"), F.col("y").cast("double").alias("_py"))
+    root = nodes.where("level = 0").select(*square, "leaf")
+    reached = (points.where("_px is not null and _py is not null").join(bounded_broadcast(root), g)
+               .withColumn("gap2", F.lit(0.0)).withColumn("known2", F.lit(float("inf"))).checkpoint())
     while not reached.where("not leaf").isEmpty():
         x, y = F.col("_px"), F.col("_py")
         below = reached.where("not leaf").join(children, square).select(
-            *point, "_all", "node.level", "node.ix", "node.iy", "node.leaf", _gap2(x, y).alias("gap2"),
+            *point, *g, "node.level", "node.ix", "node.iy", "node.leaf", _gap2(x, y).alias("gap2"),
             ((F.col("node.left") - x) ** 2 + (F.col("node.left_y") - y) ** 2).alias("known2"))
         # A point has few squares left at any time, so its window stays small.
-        best = F.min("known2").over(Window.partitionBy(point_key))
+        best = F.min("known2").over(Window.partitionBy(*key))
         reached = (reached.where("leaf").select(*below.columns).unionByName(below).withColumn("_best", best)
                    .where(F.col("gap2") <= F.col("_best") * (1 + 1e-12)).drop("_best").checkpoint())
     leaf_sites = placed.select(*square, "station_id", "x", "y")
     d2 = (F.col("x") - F.col("_px")) ** 2 + (F.col("y") - F.col("_py")) ** 2
-    best = reached.select(*point, *square).join(leaf_sites, square).groupBy(point_key).agg(
+    best = reached.select(*point, *square).join(leaf_sites, square).groupBy(*key).agg(
         F.min(F.struct(d2.alias("d2"), F.col("station_id"))).alias("_b"))
-    return points.select(point_key).distinct().join(best, point_key, "left").select(
-        point_key, F.col("_b.station_id").alias("station_id"), F.sqrt("_b.d2").alias("distance"))
+    return points.select(*key).distinct().join(best, key, "left").select(
+        *group_cols, point_key, F.col("_b.station_id").alias("station_id"), F.sqrt("_b.d2").alias("distance"))
 
 
 def padded_bounds(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFrame:

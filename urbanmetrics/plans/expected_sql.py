@@ -80,6 +80,11 @@ def rebuilt_sql() -> str:
             f"FROM ({valid_sql(history)}) GROUP BY metric_id, station_id, date")
 
 
+def pollution_alerts_sql() -> str:
+    """The alerts of all air-quality landings."""
+    return load_sql("pollution_alerts", valid=valid_sql(conformed_sql(landing="per_request")["air"]))
+
+
 def expected_queries() -> dict[str, str]:
     """DuckDB SQL stating the exact result of each query it can express, over tables as views."""
     parts = conformed_sql()
@@ -88,6 +93,9 @@ def expected_queries() -> dict[str, str]:
     latest = load_sql("latest_stored_facts")
     week = week_inputs("2024-03-04", "2024-03-10")
     rebuilt = rebuilt_sql()
+    hours = load_sql("hourly_history", **{
+        feed: load_sql("feed_hours", raw=f"{feed}_hourly", feed=feed, hours=", ".join(HOUR_COLUMNS),
+                       flags=", ".join(FLAG_COLUMNS)) for feed in ("air", "weather")})
     return {
         "conform_air_quality": air,
         "conform_city_weather": weather,
@@ -155,9 +163,10 @@ def expected_queries() -> dict[str, str]:
         "pollution_event_context": load_sql("pollution_event_context", latest=latest),
         "pollution_episodes": load_sql("pollution_episodes", events=load_sql("pollution_event_context", latest=latest)),
         "yearly_noise_indicators": load_sql("yearly_noise_indicators"),
-        "hourly_history": load_sql("hourly_history", **{
-            feed: load_sql("feed_hours", raw=f"{feed}_hourly", feed=feed, hours=", ".join(HOUR_COLUMNS),
-                           flags=", ".join(FLAG_COLUMNS)) for feed in ("air", "weather")}),
+        "hourly_history": hours,
+        "pollution_by_wind": load_sql("pollution_by_wind", hours=hours),
+        "fill_station_gaps": load_sql("filled_station_days", latest=latest),
+        "district_headlines": load_sql("district_headlines"),
         "metric_correlations": load_sql("metric_correlations", latest=latest),
         "grid_coverage_gaps": load_sql("grid_coverage_gaps", grid_hours=load_sql("grid_hours", payloads="grid_payloads")),
     }

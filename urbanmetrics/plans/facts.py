@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from urbanmetrics.functions.colour import scale_bounds, scale_color
 from urbanmetrics.functions.dates import to_day
+from urbanmetrics.operators.forecast import forecast_series
 from urbanmetrics.operators.joins import bounded_broadcast
 from urbanmetrics.operators.merge import TRIPLE, latest_stored
+from urbanmetrics.plans.districts import LAST_POLLUTANT
 from urbanmetrics.session import new_run_folder
 from urbanmetrics.tables import Tables
 
@@ -191,3 +193,9 @@ def seed_dimensions(spark: SparkSession, tables: str, out: str | None = None) ->
     metrics.write.mode("overwrite").parquet(f"{out}/dim_metric")
     stations.write.mode("overwrite").parquet(f"{out}/dim_station")
     return spark.read.schema(DIM_STATION_SCHEMA).parquet(f"{out}/dim_station")
+
+
+def forecast_pollutants(spark: SparkSession, tables: str, as_of: str = "2024-12-01") -> DataFrame:
+    """Every station's pollutant levels for the seven days after ``as_of``, learned from the facts up to that day."""
+    facts = Tables(spark, tables).fact_measure.where(F.col("metric_id").between(1, LAST_POLLUTANT))
+    return forecast_series(latest_stored(facts), to_day(as_of))

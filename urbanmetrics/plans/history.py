@@ -1,4 +1,4 @@
-"""Histories finer or longer than the daily facts: single hours, and yearly noise exposure."""
+"""Histories finer or longer than the daily facts: single hours, levels by wind, and yearly noise exposure."""
 
 from __future__ import annotations
 
@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from urbanmetrics.functions.dates import date_from_parts
 from urbanmetrics.functions.measures import FLAG_COLUMNS, HOUR_COLUMNS, code_text
 from urbanmetrics.operators.codes import map_codes
+from urbanmetrics.plans.districts import LAST_POLLUTANT, WEATHER_METRICS
 from urbanmetrics.session import new_run_folder
 from urbanmetrics.sinks.files import write_table
 from urbanmetrics.tables import Tables
 
+WIND_DIRECTION = WEATHER_METRICS["wind_direction"]
+#: Eighths of the compass, clockwise; north lies around 0 degrees.
+COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
 def _latest_hours(raw: DataFrame, code_map: DataFrame, feed: str) -> DataFrame:
     """Per metric, station and day one column for each hour: its value in the latest landing that has one.
@@ -29,6 +33,13 @@ def _latest_hours(raw: DataFrame, code_map: DataFrame, feed: str) -> DataFrame:
     return rows.groupBy("metric_id", "station_id", "date").agg(*map(latest, HOUR_COLUMNS, FLAG_COLUMNS))
 
 
+def _hours_by_day(t: Tables) -> DataFrame:
+    """The latest readings of both hour-wide feeds, a row for each metric, station and day."""
+    days = _latest_hours(t.air_hourly, t.code_map, "air").union(_latest_hours(t.weather_hourly, t.code_map, "weather"))
+    # Both feeds may report the same metric of a station.
+    return days.groupBy("metric_id", "station_id", "date").agg(*[F.max(h).alias(h) for h in HOUR_COLUMNS])
+
+
 def hourly_history(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Every hour of air quality and municipal weather, written by day.
 
@@ -36,10 +47,7 @@ def hourly_history(spark: SparkSession, tables: str, out: str | None = None) ->
     erase it.  Of two values in one landing the larger one stays.  ``valid`` says
     whether the value was published as valid; invalid ones are kept, too.
     """
-    t = Tables(spark, tables)
-    days = _latest_hours(t.air_hourly, t.code_map, "air").union(_latest_hours(t.weather_hourly, t.code_map, "weather"))
-    # Both feeds may report the same metric of a station.
-    days = days.groupBy("metric_id", "station_id", "date").agg(*[F.max(h).alias(h) for h in HOUR_COLUMNS])
+    days = _hours_by_day(Tables(spark, tables))
     hours = days.select("metric_id", "station_id", "date", F.posexplode(F.array(*HOUR_COLUMNS)).alias("hour", "reading"))
     hours = hours.where(F.col("reading").isNotNull()).select(
         "metric_id", "station_id", "date", (F.col("hour") + 1).alias("hour"), "reading.value", "reading.valid",
@@ -49,6 +57,24 @@ def hourly_history(spark: SparkSession, tables: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/hours").select(*hours.columns)
 
 
+def pollution_by_wind(spark: SparkSession, tables: str) -> DataFrame:
+    """Each station's pollutant levels by the eighth of the compass the hour's wind came from.
+
+    Only hours published as valid count, since invalid ones are often 0, which
+    would read as north wind.  Pollutants meet the wind by whole days, hours side by side.
+    """
+    days = _hours_by_day(Tables(spark, tables)).select("metric_id", "station_id", "date", F.array(*HOUR_COLUMNS).alias("hours"))
+    wind = days.where(F.col("metric_id") == WIND_DIRECTION).select("station_id", "date", F.col("hours").alias("wind"))
+    pairs = (days.where(F.col("metric_id").between(1, LAST_POLLUTANT)).join(wind, ["station_id", "date"])
+             .select("station_id", "metric_id", F.explode(F.arrays_zip("hours", "wind")).alias("pair"))
+             .where("pair.hours.valid and pair.wind.valid and pair.wind.value between 0 and 360"))
+    eighth = (F.floor((F.col("pair.wind.value") + 22.5) / 45) % 8).cast("int")
+    level = F.col("pair.hours.value")
+    return pairs.groupBy("station_id", "metric_id", F.get(F.array(*map(F.lit, COMPASS)), eighth).alias("sector")).agg(
+        F.count(F.lit(1)).alias("hours"), (F.sum(level).cast("double") / F.count(level)).alias("mean_value"),
+        F.median(level.cast("double")).alias("median_value"))
+
+
 def _energy(level: Column | str) -> Column:
     """Sound energy of a level in decibels."""
     return F.pow(F.lit(10.0), (F.col(level) if isinstance(level, str) else level) / 10)

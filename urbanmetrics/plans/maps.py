@@ -9,6 +9,7 @@ from urbanmetrics.functions.dates import date_from_parts
 from urbanmetrics.functions.measures import code_text
 from urbanmetrics.operators.codes import code_lookup
 from urbanmetrics.operators.joins import bounded_broadcast
+from urbanmetrics.operators.merge import latest_stored
 from urbanmetrics.operators.spatial import nearest_sites, voronoi_cells
 from urbanmetrics.session import ensure_spark_checkpoint
 from urbanmetrics.tables import Tables
@@ -82,3 +83,25 @@ def nearest_station(spark: SparkSession, tables: str) -> DataFrame:
     points = t.noise_stations.select("NMT", F.col("LONGITUD").cast("double").alias("x"),
                                      F.col("LATITUD").cast("double").alias("y"))
     return nearest_sites(points, station_sites(t.dim_station), point_key="NMT")
+
+
+def fill_station_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Every series' days from its first to its last fact, gaps filled from the nearest station that reported.
+
+    ``source_station_id`` and ``distance`` say where a value comes from; they and
+    ``measure`` are NULL on days without any report of the metric.  Only stored
+    facts serve as sources.
+    """
+    t = Tables(spark, tables)
+    ensure_spark_checkpoint(spark)
+    facts = latest_stored(t.fact_measure).join(bounded_broadcast(station_sites(t.dim_station)), "station_id")
+    facts = facts.select("metric_id", "station_id", "date", "measure", "x", "y").checkpoint()  # read by every step below
+    spans = facts.groupBy("metric_id", "station_id", "x", "y").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    days = spans.select("metric_id", "station_id", "x", "y", F.explode(F.sequence("first", "last")).alias("date"))
+    missing = days.join(facts, ["metric_id", "station_id", "date"], "left_anti").withColumnRenamed("station_id", "place_id")
+    nearest = nearest_sites(missing, facts, "place_id", ["metric_id", "date"])
+    filled = nearest.join(facts.select("metric_id", "date", "station_id", "measure"), ["metric_id", "date", "station_id"], "left")
+    own = facts.select("metric_id", "station_id", "date", "measure", F.col("station_id").alias("source_station_id"),
+                       F.lit(0.0).alias("distance"))
+    return own.unionByName(filled.select("metric_id", F.col("place_id").alias("station_id"), "date", "measure",
+                                         F.col("station_id").alias("source_station_id"), "distance"))
