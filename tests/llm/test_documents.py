@@ -109,6 +109,23 @@ def test_exact_copies_and_second_batch(spark):
     assert keep_new_documents(docs.limit(0), DigestIndex(spark, path, buckets=4)).count() == 0
 
 
+def test_a_repeated_batch_keeps_its_own_documents(spark):
+    path = f"{new_run_folder(spark, 'index')}/digests"
+    first = spark.createDataFrame([(1, "a b", "s", "x"), (2, "a  b", "s", "x"), (3, None, "s", "x")], SCHEMA)
+    second = spark.createDataFrame([(4, "a b", "s", "x"), (5, "c", "s", "x")], SCHEMA)
+
+    def kept(docs, batch):
+        return sorted(r.doc_id for r in keep_new_documents(docs, DigestIndex(spark, path, buckets=4), batch=batch).collect())
+
+    # The documents of an attempt may be lost after its digests were added.
+    assert [kept(first, "one"), kept(first, "one"), kept(second, "two"), kept(second, "two"), kept(first, "three")] == [
+        [1, 3], [1, 3], [5], [5], []]
+    index = DigestIndex(spark, path, buckets=4)
+    assert index.rows().count() == 3
+    again = report_duplicates(first, index, batch="one").collect()
+    assert sorted((r.doc_id, r.keep_id, r.kept) for r in again) == [(1, 1, True), (2, 1, False), (3, 3, True)]
+
+
 def test_languages_of_held_out_documents(spark, tables_sf001):
     docs = spark.read.parquet(f"{tables_sf001}/documents.parquet")
     model = fit_languages(docs.where("doc_id % 4 <> 2"))

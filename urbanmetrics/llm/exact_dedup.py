@@ -4,6 +4,10 @@ The index is a Parquet table with one row per distinct text, bucketed and
 sorted by the text's digest.  New documents collapse to one row per digest, a
 sort-merge anti-join with the index finds the digests not seen before, and
 those are appended.  The index side of that join is never shuffled.
+
+Digests are added before the caller has stored the documents.  A caller that
+names its batches may therefore repeat one that failed: a batch never counts the
+digests that it added itself as seen.
 """
 
 from __future__ import annotations
@@ -33,20 +37,24 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int = 64):
         self.spark, self.buckets = spark, buckets
         self.table = f"digest_index_{hashlib.md5(path.encode()).hexdigest()}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id {id_type}) USING parquet "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id {id_type}, batch STRING) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def unseen(self, firsts: DataFrame) -> DataFrame:
-        """The rows whose ``digest`` the index doesn't hold."""
-        return firsts.join(self.rows().select("digest").hint("merge"), "digest", "left_anti")
+    def unseen(self, firsts: DataFrame, batch: str | None = None) -> DataFrame:
+        """The rows whose ``digest`` no other batch has added."""
+        seen = self.rows() if batch is None else self.rows().where(~F.col("batch").eqNullSafe(F.lit(batch)))
+        return firsts.join(seen.select("digest").hint("merge"), "digest", "left_anti")
 
-    def append(self, firsts: DataFrame) -> None:
+    def append(self, firsts: DataFrame, batch: str | None = None) -> None:
         """Add unseen digests, one file for each bucket, however many tasks write them."""
+        if batch is not None:
+            firsts = self.unseen(firsts)  # an earlier attempt may have added them
         bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))  # Spark's own bucket number
-        firsts.select("digest", "keep_id").repartition(self.buckets, bucket).write.insertInto(self.table)
+        firsts.select("digest", "keep_id", F.lit(batch).cast("string").alias("batch")).repartition(
+            self.buckets, bucket).write.insertInto(self.table)
         self.spark.catalog.refreshTable(self.table)
 
 
@@ -56,7 +64,7 @@ def _first(id_col: str, tie: str) -> Column:
 
 
 def report_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
+                      text_col: str = "text", batch: str | None = None) -> DataFrame:
     """Say for every document whether it stays, and add the new texts to the index.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the document that
@@ -65,7 +73,7 @@ def report_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id
     with the smallest id stays; exactly one row stays even if ids repeat, and a
     row without an id stays only where no equal row has one.  Missing texts
     count as empty.  Extra columns are ignored; an empty table gives an empty
-    result.
+    result.  Repeating a named ``batch`` gives the same result again.
     """
     hashed = materialise(docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest"),
                                      F.monotonically_increasing_id().alias("row")), "digests")
@@ -73,8 +81,8 @@ def report_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id
                                           F.count("*").alias("group_size"))
     groups = materialise(groups.select("digest", "first.keep_id", F.col("first.tie").alias("first_row"), "group_size"),
                          "digest-groups")
-    fresh = materialise(index.unseen(groups), "new-digests")
-    index.append(fresh)
+    fresh = materialise(index.unseen(groups, batch), "new-digests")
+    index.append(fresh, batch)
     decided = (index.rows().join(groups.select("digest", "group_size"), "digest")
                .join(fresh.select("digest", "first_row"), "digest", "left"))
     decided = materialise(decided, "decisions")
@@ -84,7 +92,7 @@ def report_duplicates(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id
 
 
 def keep_new_documents(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
+                       text_col: str = "text", batch: str | None = None) -> DataFrame:
     """The documents that :func:`report_duplicates` would keep, with all their columns.
 
     The choice is made on digests and row hashes alone.  The texts are then read
@@ -99,8 +107,8 @@ def keep_new_documents(docs: DataFrame, index: DigestIndex, id_col: str = "doc_i
     rows = rows.groupBy("digest", "keep_id", "row_hash").agg(F.count("*").alias("copies"))
     firsts = rows.groupBy("digest").agg(F.min_by(F.struct("row_hash", "copies"), _first("keep_id", "row_hash")).alias("row"),
                                         F.min(_first("keep_id", "row_hash")).alias("first"))
-    fresh = materialise(index.unseen(firsts.select("digest", "first.keep_id", "row.*")), "new-digests")
-    index.append(fresh)
+    fresh = materialise(index.unseen(firsts.select("digest", "first.keep_id", "row.*"), batch), "new-digests")
+    index.append(fresh, batch)
     chosen = fresh.select(F.col("row_hash").alias(row_hash), "copies")
     single, repeated = chosen.where("copies = 1").drop("copies"), chosen.where("copies > 1").drop("copies")
     kept = hashed.join(bounded_broadcast(single, bounded_by=fresh), row_hash, "left_semi")
