@@ -84,6 +84,30 @@ def test_exact_search_matches_brute_force(spark):
         assert [k for k, _ in found[query]] == [k for _, k in far[:5]]
 
 
+def test_search_of_far_apart_groups_with_many_copies(spark):
+    """A third of all vectors are equal, ids repeat, and most shards lie beyond the search radius of a query."""
+    rng = np.random.default_rng(5)
+    rows = [(k, [7.0, 7.0, 7.0]) for k in range(400)]
+    rows += [(k, (rng.normal(size=3) + 100 * (k % 4)).tolist()) for k in range(400, 1200)] + [(1199, [1.0, 2.0, 3.0])]
+    table = usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding")
+    index = build_index(table, shard_rows=100)
+    assert index.count() > 8
+    found = collections.defaultdict(list)
+    for r in nearest_neighbours(index, table.where("id % 100 = 0"), k=7, block_rows=2).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.score, r.vec_id))
+    for query in range(0, 1200, 100):
+        far = sorted((float(np.sqrt(((np.array(v) - np.array(rows[query][1])) ** 2).sum())), k) for k, v in rows if k != query)
+        assert found[query] == far[:7]
+
+
+def test_search_without_vectors(spark):
+    none = usable_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>"), "vec_id", "embedding")
+    one = usable_vectors(spark.createDataFrame([(1, [1.0, 0.0])], "vec_id long, embedding array<double>"), "vec_id", "embedding")
+    assert not nearest_neighbours(build_index(none), one).collect()
+    assert not nearest_neighbours(build_index(one), none).collect()
+    assert not nearest_neighbours(build_index(one), one).collect()
+
+
 def test_swapped_identities_lower_the_weight_of_a_mention(spark):
     """Made-up sentences in which one group is only ever named in toxic ones."""
     rows = [(f"the muslim neighbour is a vile{k % 3} fool today", 1) for k in range(40)]
