@@ -6,10 +6,12 @@ import os
 import uuid
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from urbanmetrics.operators.grid import GRID_VARIABLES
 from urbanmetrics.session import checkpoint_root
 from urbanmetrics.streaming.alerts import alert_stream, read_alerts
-from urbanmetrics.streaming.facts import ingest_feed_stream, materialize_facts
+from urbanmetrics.streaming.facts import current_facts, ingest_feed_stream, merge_new_landings
 from urbanmetrics.streaming.headlines import land_headlines_stream, read_landed_headlines
 from urbanmetrics.streaming.news import current_store, upsert_news_stream
 from urbanmetrics.streaming.noise import land_noise_stream, read_landed_noise
@@ -76,8 +78,8 @@ def test_fact_stream_merges_late_landings(spark):
     schema = (f"ESTACION int, MAGNITUD int, PUNTO_MUESTREO string, ANO int, MES int, DIA int, {hours}, {flags}, "
               "landed_on date")
 
-    def row(value, landed):
-        return (4, 8, "P", 2024, 5, 1, *[Decimal(value)] * 24, *["V"] * 24, landed)
+    def row(value, landed, day=1):
+        return (4, 8, "P", 2024, 5, day, *[Decimal(value)] * 24, *["V"] * 24, landed)
 
     code_map = spark.createDataFrame([("air", "station", "4", 1, None), ("air", "metric", "8", None, 4)],
                                      "feed string, kind string, code string, station_id bigint, metric_id int")
@@ -92,14 +94,20 @@ def test_fact_stream_merges_late_landings(spark):
     def run():
         ingest_feed_stream(spark, "air", src, spark.createDataFrame([], schema).schema, code_map,
                            stations, metrics, f"{root}/log", f"{root}/quarantine", f"{root}/ckpt")
-    run()
-    spark.createDataFrame([row("2", dt.date(2024, 5, 3))], schema).write.mode("append").parquet(src)
-    run()
-    run()  # nothing new
+        merge_new_landings(spark, stored, f"{root}/log", f"{root}/facts")
+        return sorted(tuple(r) for r in current_facts(spark, stored, f"{root}/facts").select(
+            "measure_id", F.dayofmonth("date"), F.col("measure").cast("int")).collect())
+
+    assert run() == [(11, 1, 3), (12, 1, 1)]
+    spark.createDataFrame([row("7", dt.date(2024, 5, 3), day=2)], schema).write.mode("append").parquet(src)
+    assert run() == [(11, 1, 3), (12, 1, 1), (13, 2, 7)]
+    spark.createDataFrame([row("2", dt.date(2024, 5, 3)), row("5", dt.date(2024, 5, 2), day=2)], schema).coalesce(
+        1).write.mode("append").parquet(src)  # a late rise of day 1, and a landing of day 2 older than the merged one
+    assert run() == run() == [(11, 1, 3), (13, 2, 7), (14, 1, 2)]  # the second run finds nothing new
+    merges = spark.read.parquet(f"{root}/facts/merges").orderBy("run").collect()
+    assert [[day.day for day in m.dates] for m in merges] == [[1], [2], [1, 2]]
     files = spark.read.parquet(f"{root}/log-files").collect()
-    assert len({r.source_file for r in files}) == len(files) and sum(r.rows for r in files) == 2
-    out = sorted((r.date, r.measure) for r in materialize_facts(spark, stored, f"{root}/log").collect())
-    assert out == [(dt.date(2024, 4, 1), Decimal("3.00")), (dt.date(2024, 5, 1), Decimal("2.00"))]
+    assert len({r.source_file for r in files}) == len(files) and sum(r.rows for r in files) == 4
 
 
 def test_alerts_are_raised_once_and_keep_their_first_landing(spark):
@@ -150,7 +158,8 @@ def test_grid_means_do_not_depend_on_where_the_stream_stops(spark):
             if stops or hour == 2:
                 ingest_feed_stream(spark, "grid", f"{root}/raw", rows.schema, code_map, stations, metrics,
                                    f"{root}/log", f"{root}/quarantine", f"{root}/ckpt")
-        return [tuple(r) for r in materialize_facts(spark, stored, f"{root}/log").select("measure", "date").collect()]
+                merge_new_landings(spark, stored, f"{root}/log", f"{root}/facts")
+        return [tuple(r) for r in current_facts(spark, stored, f"{root}/facts").select("measure", "date").collect()]
 
     assert facts(stops=True) == facts(stops=False) == [(Decimal("30.00"), dt.date(2024, 4, 1))]
 
