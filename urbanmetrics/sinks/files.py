@@ -8,8 +8,9 @@ requested explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
+from urbanmetrics.operators.joins import python_parallelism
 
 # Upper bound on rows per written file, so a large day still splits into several files.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -24,6 +25,18 @@ def cluster_by(df: DataFrame, partition_col: str) -> DataFrame:
     return df.hint("rebalance", partition_col)
 
 
+def range_by(df: DataFrame, partition_col: str) -> DataFrame:
+    """Deal the rows of a whole table to tasks in ranges of the partition column, about as many to each.
+
+    :func:`cluster_by` joins small values into one task, which would then write
+    all folders of a long history.  Here every core writes its share of them,
+    and a value with many rows is split.  Spark samples the rows to find the
+    ranges, so ``df`` should be cheap to read twice.
+    """
+    spread_within = F.xxhash64(*[F.col(f"`{name}`") for name in df.columns])
+    return df.repartitionByRange(python_parallelism(df.sparkSession), F.col(partition_col), spread_within)
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df``; others stay untouched."""
     (cluster_by(df, partition_col)
@@ -53,7 +66,7 @@ def write_table(df: DataFrame, path: str, partition_col: str | None = None, mode
     """Write a table version as Parquet."""
     w = df.write.mode(mode)
     if partition_col:
-        w = (cluster_by(df, partition_col).write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        w = (range_by(df, partition_col).write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
              .partitionBy(partition_col))
     w.parquet(path)
 
