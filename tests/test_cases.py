@@ -15,6 +15,9 @@ from urbanmetrics.operators.constraints import check_fact_constraints, split_val
 from urbanmetrics.operators.headlines import extract_headlines, latest_descriptions
 from urbanmetrics.operators.newsstore import upsert_news
 from urbanmetrics.operators.profile import null_profile
+from urbanmetrics.plans.coverage import invalid_hours_impact
+
+from tests.helpers import write_faulty_feed
 
 HOURS = ", ".join(f"H{h:02d} decimal(14,5)" for h in range(1, 25))
 RAW_SCHEMA = f"ESTACION int, MAGNITUD int, PUNTO_MUESTREO string, ANO int, MES int, DIA int, {HOURS}, landed_on date"
@@ -198,3 +201,14 @@ def test_upsert_sets_only_present_fields(spark):
 def test_null_profile(spark):
     df = spark.createDataFrame([(1, None, "a"), (None, None, "b")], "a int, b int, c string")
     assert sorted(map(tuple, null_profile(df).collect())) == [("a", 1), ("b", 2)]
+
+
+def test_hours_beyond_the_declared_precision_count_in_full(spark, tmp_path):
+    for feed in ("air", "weather"):
+        write_faulty_feed(str(tmp_path / f"{feed}_hourly.parquet"))
+    rows = invalid_hours_impact(spark, str(tmp_path)).collect()
+    assert sorted(r.feed for r in rows) == ["air", "weather"]
+    for row in rows:
+        assert (row.rows, row.reported_hours, row.invalid_hours, row.distorted_rows) == (1, 24, 1, 1)
+        assert row.mean_reported == pytest.approx((2 * 1000000001.36936 + 44) / 24)
+        assert row.mean_valid == pytest.approx((1000000001.36936 + 44) / 23)

@@ -10,7 +10,7 @@ from urbanmetrics.functions.dates import date_from_parts, day_spine, to_day
 from urbanmetrics.functions.measures import FLAG_COLUMNS, HOUR_COLUMNS
 from urbanmetrics.operators.grid import flatten_payloads
 from urbanmetrics.operators.joins import bounded_broadcast
-from urbanmetrics.tables import Tables
+from urbanmetrics.tables import Tables, read_wide_hours
 
 
 def fact_series_staleness(spark: SparkSession, tables: str) -> DataFrame:
@@ -134,11 +134,11 @@ def invalid_hours_impact(spark: SparkSession, tables: str) -> DataFrame:
     def mean(hours):
         return F.round(F.try_divide(total(hours), F.size(hours).cast("decimal(2,0)")), 2)
 
-    t = Tables(spark, tables)
     rows = reduce(DataFrame.union, [
-        raw.select(F.lit(feed).alias("feed"), "ESTACION", "MAGNITUD", F.array(*HOUR_COLUMNS).alias("hours"),
-                   F.array(*FLAG_COLUMNS).alias("flags"))
-        for feed, raw in (("air", t.air_hourly), ("weather", t.weather_hourly))])
+        read_wide_hours(spark, tables, f"{feed}_hourly").select(
+            F.lit(feed).alias("feed"), "ESTACION", "MAGNITUD", F.array(*HOUR_COLUMNS).alias("hours"),
+            F.array(*FLAG_COLUMNS).alias("flags"))
+        for feed in ("air", "weather")])
     reported = F.filter("hours", lambda x: x.isNotNull())
     valid = F.filter("hours", lambda x, i: x.isNotNull() & (F.get("flags", i) == "V"))
     rows = rows.select("feed", "ESTACION", "MAGNITUD", reported.alias("reported"), valid.alias("valid"))
