@@ -7,8 +7,6 @@ type columns by name.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from urbanmetrics.functions.dates import stamp_date
@@ -28,8 +26,12 @@ NOISE_TYPES = [("NMT", "int"), ("anio", "int"), ("mes", "int"), ("dia", "int"),
 
 
 def _typed(value, typ: str):
-    """Empty field -> NULL, otherwise cast (malformed values fail the job)."""
-    return F.when(value == "", F.lit(None)).otherwise(value).cast(typ)
+    """Empty field -> NULL, otherwise cast (malformed values fail the job).
+
+    A number too large for its decimal type (sensor faults near 10^9) is NULL, too.
+    """
+    text = F.when(value == "", F.lit(None)).otherwise(value)
+    return text.cast("decimal(38,5)").try_cast(typ) if typ.startswith("decimal") else text.cast(typ)
 
 
 def read_hourly_csv(spark: SparkSession, path: str, sep: str = ";", day_col: str = "landed_on") -> DataFrame:
@@ -52,17 +54,16 @@ def read_hourly_csv(spark: SparkSession, path: str, sep: str = ";", day_col: str
     lines = lines.withColumn("_fields", fields).withColumn("_is_header", is_header)
     # One row for each file, kept so that the checks and the join below don't scan the files again.
     ensure_spark_checkpoint(spark)
-    headers = lines.where("_is_header").select("_file", F.col("_fields").alias("_header")).checkpoint(eager=True)
-    missing = headers.select("_file", *[F.array_position("_header", n).alias(n) for n in names])
-    bad = missing.where(reduce(lambda a, b: a | b, [F.col(n) == 0 for n in names]))
+    places = F.array(*[F.array_position("_fields", n).cast("int") for n in names])
+    headers = lines.where("_is_header").select("_file", places.alias("_places")).checkpoint(eager=True)
+    bad = headers.where(F.array_contains("_places", 0))
     if not bad.isEmpty():
         raise ValueError("hour-wide file header lacks a needed column: " + bad.first()["_file"])
     data = lines.where(~F.col("_is_header")).join(bounded_broadcast(headers), "_file", "left")
     # A data line from a file without a header fails the read itself (no extra pass).
-    data = data.withColumn("_header", F.when(F.col("_header").isNotNull(), F.col("_header")).otherwise(
+    data = data.withColumn("_places", F.when(F.col("_places").isNotNull(), F.col("_places")).otherwise(
         F.raise_error(F.concat(F.lit("hour-wide file without a header line: "), F.col("_file")))))
-    cols = [_typed(F.element_at("_fields", F.array_position("_header", n).cast("int")), t).alias(n)
-            for n, t in HOURLY_TYPES]
+    cols = [_typed(F.element_at("_fields", F.get("_places", F.lit(i))), t).alias(n) for i, (n, t) in enumerate(HOURLY_TYPES)]
     return data.select(*cols, stamp_date(F.col("_name")).alias(day_col))
 
 
