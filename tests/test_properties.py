@@ -5,12 +5,13 @@ import math
 import random
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings, strategies as st
 
 from urbanmetrics.operators.keys import assign_measure_ids
 from urbanmetrics.operators.merge import merge_facts
-from urbanmetrics.operators.spatial import cell_around, nearest_sites, polygon_area, voronoi_cells
+from urbanmetrics.operators.spatial import cell_around, cells_of_group, nearest_sites, polygon_area, voronoi_cells
 
 SLOW = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 coords = st.lists(st.tuples(st.integers(0, 400), st.integers(0, 400)), min_size=1, max_size=25)
@@ -91,6 +92,50 @@ def test_dense_clusters_are_exact_and_meet_few_sites(spark, monkeypatch):
         assert abs(got[i] - polygon_area(cell_around(*points[i], points + corners, 1e3)[0])) < 1e-9
 
 
+@pytest.mark.parametrize("spread_out", [True, False])
+def test_cells_of_a_whole_group_match_brute_force(spread_out):
+    rnd = random.Random(7)
+    centres = [(rnd.uniform(0, 3), rnd.uniform(0, 2)) for _ in range(900 if spread_out else 5)]
+    points = sorted({(cx + rnd.gauss(0, 0.01), cy + rnd.gauss(0, 0.01)) for cx, cy in centres for _ in range(900 // len(centres))})
+    cells = cells_of_group(np.array([p[0] for p in points]), np.array([p[1] for p in points]), 0.2)
+    corners = [(f(p[0] for p in points) + dx, g(p[1] for p in points) + dy)
+               for f, dx in ((min, -0.2), (max, 0.2)) for g, dy in ((min, -0.2), (max, 0.2))]
+    for i in range(0, len(points), 3):
+        expected = cell_around(*points[i], points + corners, 1e3)[0]
+        assert len(cells[i]) == len(expected)
+        assert abs(polygon_area(cells[i]) - polygon_area(expected)) < 1e-9
+
+
+def test_maps_of_bounded_groups_shuffle_each_site_once(spark, monkeypatch):
+    import urbanmetrics.operators.spatial as spatial
+    rows = [(day, i, float(i % 10), float(i // 10), f"s{i}") for day in (1, 2) for i in range(100 - day)]
+    df = spark.createDataFrame(rows, "day int, station_id bigint, x double, y double, name string")
+    parted = {(r.day, r.station_id): r for r in voronoi_cells(df, ["day"], keep=["name"]).collect()}
+    monkeypatch.setattr(spatial, "site_tree", None)  # the tree holds every site many times over
+    whole = voronoi_cells(df, ["day"], keep=["name"], most=100).collect()
+    assert len(whole) == len(parted) == len(rows)
+    for r in whole:
+        other = parted[(r.day, r.station_id)]
+        assert r.name == other.name and abs(r.area - other.area) < 1e-9
+
+
+def test_nearest_in_bounded_groups_match_brute_force(spark, monkeypatch):
+    import urbanmetrics.operators.spatial as spatial
+    monkeypatch.setattr(spatial, "site_tree", None)
+    rnd = random.Random(3)
+    # On a coarse grid many sites are equally near; group 3 has no site, and one point has no place.
+    sites = [(g, i, float(rnd.randrange(30)), float(rnd.randrange(30)), f"v{i}") for g in (1, 2) for i in range(150)]
+    points = [(g, f"p{i}", float(rnd.randrange(40)), float(rnd.randrange(40))) for g in (1, 2, 3) for i in range(200)]
+    got = {(r.g, r.point_id): (r.station_id, r.distance, r.value) for r in nearest_sites(
+        spark.createDataFrame([*points, (1, "nowhere", None, None)], "g int, point_id string, x double, y double"),
+        spark.createDataFrame(sites, "g int, station_id bigint, x double, y double, value string"),
+        group_cols=["g"], keep=["value"], most=351).collect()}
+    assert len(got) == 601 and got[(1, "nowhere")] == (None, None, None)
+    for g, pid, px, py in points:
+        best = min((((x - px) ** 2 + (y - py) ** 2, i) for h, i, x, y, _ in sites if h == g), default=None)
+        assert got[(g, pid)] == ((best[1], pytest.approx(math.sqrt(best[0])), f"v{best[1]}") if best else (None, None, None))
+
+
 @SLOW
 @given(coords, st.lists(st.tuples(st.integers(-200, 600), st.integers(-200, 600)), min_size=1, max_size=15))
 def test_nearest_matches_brute_force(spark, leaf_sites, sites, pts):

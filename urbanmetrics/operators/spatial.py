@@ -16,6 +16,10 @@ away to matter:
   each square narrows the cell, and so the circles, before the next level.
 * For a nearest station, squares farther away than the closest site known so far
   are left out.
+
+Maps of many days have many groups of bounded size.  When the caller knows such a
+bound (``most``), every group is searched whole in one task: its rows are shuffled once,
+groups are spread over all cores, and no tree is built.
 """
 
 from __future__ import annotations
@@ -23,7 +27,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from urbanmetrics.operators.joins import bounded_broadcast, spread
@@ -37,6 +43,8 @@ MIN_SIZE = 1e-3
 LEAF_SITES = 64
 # Squares of this level, about a millionth of the extent wide, are not parted further.
 MAX_DEPTH = 20
+# A group with no more rows than this may be searched whole in one task.
+WHOLE_GROUP = 50_000
 # Distances below this many degrees are rounding.
 TINY = 1e-13
 
@@ -127,6 +135,120 @@ def polygon_area(poly) -> float:
     return abs(s) / 2.0
 
 
+class _Packed:
+    """Sites in small packs of neighbours, each with its extent."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, size: int):
+        strips = math.ceil(math.sqrt(len(x) / size))
+        rank = np.empty(len(x), dtype=np.int64)
+        rank[np.argsort(x, kind="stable")] = np.arange(len(x))
+        order = np.lexsort((y, rank * strips // len(x)))
+        starts = np.arange(0, len(x), size)
+        self.members = np.split(order, starts[1:])
+        self.left, self.right = np.minimum.reduceat(x[order], starts), np.maximum.reduceat(x[order], starts)
+        self.bottom, self.top = np.minimum.reduceat(y[order], starts), np.maximum.reduceat(y[order], starts)
+
+    def gaps2(self, left, right, bottom, top) -> np.ndarray:
+        """Squared distance of every pack's extent from the given one."""
+        dx = np.maximum(np.maximum(self.left - right, left - self.right), 0.0)
+        dy = np.maximum(np.maximum(self.bottom - top, bottom - self.top), 0.0)
+        return dx * dx + dy * dy
+
+
+def cells_of_group(x: np.ndarray, y: np.ndarray, pad: float) -> list:
+    """The cells of distinct sites against each other and the four corner sites.
+
+    A cell is cut by its nearest sites first.  Unless all others are too far away to
+    cut it, those closer to one of its vertices than its own site follow.
+    """
+    x0, x1, y0, y1 = x.min() - pad, x.max() + pad, y.min() - pad, y.max() + pad
+    corners = [(float(cx), float(cy)) for cx, cy in ((x0, y0), (x1, y0), (x1, y1), (x0, y1))]
+    side = 2.0 * float(max(x1 - x0, y1 - y0))
+    packs, cells = _Packed(x, y, 8), [None] * len(x)
+
+    for k, own in enumerate(packs.members):
+        gaps = packs.gaps2(packs.left[k], packs.right[k], packs.bottom[k], packs.top[k])
+        near, beyond = np.arange(len(gaps)), np.inf
+        if len(gaps) > 12:
+            near = np.argpartition(gaps, 12)
+            near, beyond = near[:12], gaps[near[12]]
+        around = np.concatenate([packs.members[i] for i in near])
+        d2 = (x[around] - x[own][:, None]) ** 2 + (y[around] - y[own][:, None]) ** 2
+        nearest = np.argsort(d2, axis=1)
+        for i, site in enumerate(own.tolist()):
+            chosen, known2 = around[nearest[i, :32]], beyond
+            if len(around) > 32:
+                known2 = min(known2, d2[i, nearest[i, 32]])
+            sx, sy, size = float(x[site]), float(y[site]), side
+            cands = [*zip(x[chosen].tolist(), y[chosen].tolist()), *corners]
+            poly, radius = cell_around(sx, sy, cands, size)
+            # The corner sites bound every cell, but a flat one may reach beyond the starting square.
+            while radius >= size:
+                size *= 8.0
+                poly, radius = cell_around(sx, sy, cands, size)
+            if 4.0 * radius * radius * (1 + 1e-9) >= known2:
+                vx, vy = np.array(poly).T[:, :, None]
+                reach2 = ((vx - sx) ** 2 + (vy - sy) ** 2) * (1 + 1e-12)
+                cutting = (((x - vx) ** 2 + (y - vy) ** 2) < reach2).any(axis=0)
+                cutting[chosen] = False
+                if cutting.any():
+                    poly, _ = narrow_cell(sx, sy, [(vx - sx, vy - sy) for vx, vy in poly],
+                                          zip(x[cutting].tolist(), y[cutting].tolist()))
+            cells[site] = poly
+    return cells
+
+
+def _whole_group_cells(pad: float):
+    """Add its cell to every row of a group."""
+    def run(rows: pa.Table) -> pa.Table:
+        places, which = np.unique(rows["x"].to_numpy() + 1j * rows["y"].to_numpy(), return_inverse=True)
+        cells = cells_of_group(places.real.copy(), places.imag.copy(), pad)
+        lats, lons = zip(*map(ordered_coordinates, cells))
+        areas = np.array([polygon_area(poly) for poly in cells])
+        offsets = np.concatenate([[0], np.cumsum([len(lats[i]) for i in which])]).astype(np.int32)
+        corners = pa.StructArray.from_arrays([pa.array([v for i in which for v in lats[i]], pa.float64()),
+                                              pa.array([v for i in which for v in lons[i]], pa.float64())], ["lat", "lon"])
+        return (rows.drop_columns(["x", "y"]).append_column("vertices", pa.ListArray.from_arrays(offsets, corners))
+                .append_column("area", pa.array(areas[which])))
+    return run
+
+
+def nearest_of_group(px, py, x, y) -> tuple[np.ndarray, np.ndarray]:
+    """The place in ``x``, ``y`` of every point's nearest site (ties: the first), and the squared distance."""
+    found, best2 = np.zeros(len(px), dtype=np.int64), np.zeros(len(px))
+    points, sites = _Packed(px, py, 64), _Packed(x, y, 16)
+    for k, some in enumerate(points.members):
+        gaps = sites.gaps2(points.left[k], points.right[k], points.bottom[k], points.top[k])
+        first = sites.members[int(np.argmin(gaps))]
+        sx, sy = px[some][:, None], py[some][:, None]
+        known2 = ((x[first] - sx) ** 2 + (y[first] - sy) ** 2).min(axis=1).max()
+        # In order, so that the first of equally near sites is found.
+        near = np.sort(np.concatenate([sites.members[i] for i in np.flatnonzero(gaps <= known2 * (1 + 1e-12))]))
+        d2 = (x[near] - sx) ** 2 + (y[near] - sy) ** 2
+        at = d2.argmin(axis=1)
+        found[some], best2[some] = near[at], d2[np.arange(len(some)), at]
+    return found, best2
+
+
+def _whole_group_nearest(columns: list[str], taken: list[str]):
+    """The points of a group with the ``taken`` columns of their nearest site and its distance."""
+    def run(rows: pa.Table) -> pa.Table:
+        is_site = rows["_is_site"].to_numpy()
+        points, sites = rows.filter(pa.array(~is_site)), rows.filter(pa.array(is_site)).sort_by("station_id")
+        at, distance = pa.nulls(len(points), pa.int64()), pa.nulls(len(points), pa.float64())
+        placed = points["x"].is_valid().to_numpy() & points["y"].is_valid().to_numpy()
+        if len(sites) and placed.any():
+            some = points.filter(pa.array(placed))
+            found, best2 = nearest_of_group(*(t[c].to_numpy() for t in (some, sites) for c in ("x", "y")))
+            all_found, all_best2 = np.zeros(len(points), dtype=np.int64), np.zeros(len(points))
+            all_found[placed], all_best2[placed] = found, best2
+            at, distance = pa.array(all_found, mask=~placed), pa.array(np.sqrt(all_best2), mask=~placed)
+        for name in taken:
+            points = points.set_column(points.column_names.index(name), name, sites[name].take(at))
+        return points.append_column("distance", distance).select(columns)
+    return run
+
+
 def _leaf_cells(keys: list[str]):
     """The cells of all sites of a square against each other and the four corner sites."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -259,23 +381,30 @@ def _settle(cells: DataFrame, nodes: DataFrame, leaf_sites: DataFrame, g: list[s
     return _narrow(cells, near.select(*site, "cx", "cy"), site)
 
 
-def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFrame:
+def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD, keep=(), most: int | None = None) -> DataFrame:
     """Nearest-site cells of every site, per group.
 
     ``sites`` has the ``group_cols``, ``station_id``, ``x`` and ``y``.  Per
     group the sites' extent widened by ``pad`` on every side gives four corner
     sites that bound the outer cells; corner cells are not returned.  Stations
     sharing a location share its cell.  Returns the group columns,
-    ``station_id``, ``vertices array<struct<lat, lon>>`` (counter-clockwise
-    from the smallest (lat, lon)) and ``area``.
+    ``station_id``, the columns to ``keep``, ``vertices array<struct<lat, lon>>``
+    (counter-clockwise from the smallest (lat, lon)) and ``area``.  No group has more
+    than ``most`` rows, if given.
     """
     spark = sites.sparkSession
     ship_package(spark)
+    if group_cols and most is not None and most <= WHOLE_GROUP:
+        rows = sites.select(*group_cols, "station_id", *keep, F.col("x").cast("double"), F.col("y").cast("double"))
+        rows = rows.dropna(subset=[*group_cols, "x", "y"])
+        schema = T.StructType([*rows.drop("x", "y").schema, T.StructField("vertices", VERTEX_TYPE),
+                               T.StructField("area", T.DoubleType())])
+        return spread(rows, *group_cols).groupBy(*group_cols).applyInArrow(_whole_group_cells(pad), schema)
     ensure_spark_checkpoint(spark)
     g = list(group_cols) or ["_all"]
     if not group_cols:
         sites = sites.withColumn("_all", F.lit(0))
-    keyed = sites.select(*g, "station_id", F.col("x").cast("double"), F.col("y").cast("double"))
+    keyed = sites.select(*g, "station_id", *keep, F.col("x").cast("double"), F.col("y").cast("double"))
     nodes, placed = site_tree(keyed.select(*g, "x", "y").distinct(), g)
     square, site = [*g, "level", "ix", "iy"], [*g, "x", "y"]
     in_leaf = placed.join(nodes.where("leaf").select(*square), square)
@@ -295,17 +424,22 @@ def voronoi_cells(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFram
         cells = cells.where("level = 0").unionByName(part)
     vertices = F.arrays_zip(F.col("_lat").alias("lat"), F.col("_lon").alias("lon")).cast(VERTEX_TYPE)
     out = keyed.join(cells.select(*site, vertices.alias("vertices"), "area"), site)
-    return out.select(*group_cols, "station_id", "vertices", "area")
+    return out.select(*group_cols, "station_id", *keep, "vertices", "area")
 
 
-def nearest_sites(points: DataFrame, sites: DataFrame, point_key: str = "point_id", group_cols=()) -> DataFrame:
+def nearest_sites(points: DataFrame, sites: DataFrame, point_key: str = "point_id", group_cols=(), keep=(),
+                  most: int | None = None) -> DataFrame:
     """For each point, the site of its group at the smallest Euclidean distance (ties: lowest ``station_id``).
 
     ``points`` has the ``group_cols``, ``point_key``, ``x``, ``y``; ``sites`` has the
     ``group_cols``, ``station_id``, ``x``, ``y``.  Returns one row per group and key:
-    the group columns, ``point_key``, ``station_id``, ``distance``; both are NULL for a
-    point without coordinates and where there are no sites.  Everything runs in the JVM.
+    the group columns, ``point_key``, ``station_id``, ``distance`` and the site's columns
+    to ``keep``; they are NULL for a point without coordinates and where there are no
+    sites.  If ``most`` is given, no group has more points and sites together, and no key
+    or ``station_id`` twice.
     """
+    if group_cols and most is not None and most <= WHOLE_GROUP:
+        return _nearest_in_whole_groups(points, sites, point_key, list(group_cols), list(keep))
     ensure_spark_checkpoint(sites.sparkSession)
     g = list(group_cols) or ["_all"]
     if not group_cols:
@@ -333,8 +467,21 @@ def nearest_sites(points: DataFrame, sites: DataFrame, point_key: str = "point_i
     d2 = (F.col("x") - F.col("_px")) ** 2 + (F.col("y") - F.col("_py")) ** 2
     best = reached.select(*point, *square).join(leaf_sites, square).groupBy(*key).agg(
         F.min(F.struct(d2.alias("d2"), F.col("station_id"))).alias("_b"))
-    return points.select(*key).distinct().join(best, key, "left").select(
-        *group_cols, point_key, F.col("_b.station_id").alias("station_id"), F.sqrt("_b.d2").alias("distance"))
+    found = points.select(*key).distinct().join(best, key, "left").select(
+        *g, point_key, F.col("_b.station_id").alias("station_id"), F.sqrt("_b.d2").alias("distance"))
+    if keep:
+        found = found.join(sites.select(*g, "station_id", *keep), [*g, "station_id"], "left")
+    return found.select(*group_cols, point_key, "station_id", "distance", *keep)
+
+
+def _nearest_in_whole_groups(points: DataFrame, sites: DataFrame, point_key: str, g: list[str], keep: list[str]) -> DataFrame:
+    ship_package(sites.sparkSession)
+    x, y = F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y")
+    of_sites = sites.select(*g, "station_id", *keep, x, y, F.lit(True).alias("_is_site")).dropna(subset=[*g, "x", "y"])
+    rows = points.select(*g, point_key, x, y, F.lit(False).alias("_is_site")).unionByName(of_sites, allowMissingColumns=True)
+    columns = [*g, point_key, "station_id", "distance", *keep]
+    schema = T.StructType([T.StructField(c, T.DoubleType() if c == "distance" else rows.schema[c].dataType) for c in columns])
+    return spread(rows, *g).groupBy(*g).applyInArrow(_whole_group_nearest(columns, ["station_id", *keep]), schema)
 
 
 def padded_bounds(sites: DataFrame, group_cols=(), pad: float = PAD) -> DataFrame:

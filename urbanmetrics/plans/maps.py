@@ -8,7 +8,7 @@ from urbanmetrics.functions.colour import scale_bounds, scale_color
 from urbanmetrics.functions.dates import date_from_parts
 from urbanmetrics.functions.measures import code_text
 from urbanmetrics.operators.codes import code_lookup
-from urbanmetrics.operators.joins import bounded_broadcast
+from urbanmetrics.operators.joins import bounded_broadcast, table_size
 from urbanmetrics.operators.merge import latest_stored
 from urbanmetrics.operators.spatial import nearest_sites, voronoi_cells
 from urbanmetrics.session import ensure_spark_checkpoint
@@ -35,15 +35,14 @@ def metric_map(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     first = t.fact_measure.groupBy("metric_id", "date", "station_id").agg(
         F.min_by("measure", "measure_id").alias("measure"))
-    stations = bounded_broadcast(t.dim_station.select(F.col("station_id").cast("bigint"), "station_name",
-                                                      (-F.col("longitude").cast("double")).alias("x"),
-                                                      F.col("latitude").cast("double").alias("y")))
-    ensure_spark_checkpoint(spark)
-    reporting = first.join(stations, "station_id").checkpoint()  # read again by every step of the search
-    cells = voronoi_cells(reporting.select("metric_id", "date", "station_id", "x", "y"), ["metric_id", "date"])
+    sites = station_sites(t.dim_station)
+    cells = voronoi_cells(first.join(bounded_broadcast(sites), "station_id"), ["metric_id", "date"], keep=["measure"],
+                          most=table_size(sites)[0])
+    # Names and scales join the finished cells, so that the facts travel without them.
+    names = bounded_broadcast(t.dim_station.select(F.col("station_id").cast("bigint"), "station_name"))
     scales = bounded_broadcast(t.dim_metric.select("metric_id", "scale_min", "scale_max"))
     lo, hi = scale_bounds("scale_min", "scale_max")
-    out = reporting.join(cells, ["metric_id", "date", "station_id"]).join(scales, "metric_id", "left")
+    out = cells.join(names, "station_id").join(scales, "metric_id", "left")
     return out.select("metric_id", "date", "station_id", "station_name", "measure",
                       scale_color("measure", lo, hi).alias("color"), "vertices")
 
