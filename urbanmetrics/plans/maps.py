@@ -93,13 +93,17 @@ def fill_station_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """
     t = Tables(spark, tables)
     ensure_spark_checkpoint(spark)
-    facts = latest_stored(t.fact_measure).join(bounded_broadcast(station_sites(t.dim_station)), "station_id")
-    facts = facts.select("metric_id", "station_id", "date", "measure", "x", "y").checkpoint()  # read by every step below
-    spans = facts.groupBy("metric_id", "station_id", "x", "y").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    days = spans.select("metric_id", "station_id", "x", "y", F.explode(F.sequence("first", "last")).alias("date"))
-    missing = days.join(facts, ["metric_id", "station_id", "date"], "left_anti").withColumnRenamed("station_id", "place_id")
-    nearest = nearest_sites(missing, facts, "place_id", ["metric_id", "date"])
-    filled = nearest.join(facts.select("metric_id", "date", "station_id", "measure"), ["metric_id", "date", "station_id"], "left")
+    sites = station_sites(t.dim_station)
+    places = bounded_broadcast(sites)
+    facts = latest_stored(t.fact_measure).join(places, "station_id")
+    facts = facts.select("metric_id", "station_id", "date", "measure").checkpoint()  # read by every step below
+    spans = facts.groupBy("metric_id", "station_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    days = spans.select("metric_id", "station_id", F.explode(F.sequence("first", "last")).alias("date"))
+    missing = days.join(facts, ["metric_id", "station_id", "date"], "left_anti")
+    # A station either reports a metric on a day or lacks it, so no group has more rows than there are stations.
+    filled = nearest_sites(missing.join(places, "station_id").withColumnRenamed("station_id", "place_id"),
+                           facts.join(places, "station_id"), "place_id", ["metric_id", "date"], keep=["measure"],
+                           most=table_size(sites)[0])
     own = facts.select("metric_id", "station_id", "date", "measure", F.col("station_id").alias("source_station_id"),
                        F.lit(0.0).alias("distance"))
     return own.unionByName(filled.select("metric_id", F.col("place_id").alias("station_id"), "date", "measure",
