@@ -58,21 +58,18 @@ def noise_period_map(spark: SparkSession, tables: str, period: str = "N") -> Dat
         code_text("NMT").alias("_code"), date_from_parts("anio", "mes", "dia").alias("date"), "LAEQ",
         "published_on").where(F.col("date").isNotNull())
     codes = bounded_broadcast(code_lookup(t.code_map, "noise", "station", "_code"))
-    stations = bounded_broadcast(t.dim_station.select(F.col("station_id").cast("bigint"),
-                                                      (-F.col("longitude").cast("double")).alias("x"),
-                                                      F.col("latitude").cast("double").alias("y")))
-    rows = rows.join(codes, "_code").join(stations, "station_id")
+    sites = station_sites(t.dim_station)
+    rows = rows.join(codes, "_code").join(bounded_broadcast(sites), "station_id")
     pick = F.min(F.struct(F.col("published_on"), F.col("LAEQ").isNull().alias("_null"), (-F.col("LAEQ")).alias("_neg"),
                           F.col("LAEQ").alias("laeq")))
     daily = rows.groupBy("date", "station_id", "x", "y").agg(pick.alias("_p")).select(
         "date", "station_id", "x", "y", F.col("_p.laeq").alias("laeq"))
-    cells = voronoi_cells(daily.select("date", "station_id", "x", "y"), ["date"])
+    cells = voronoi_cells(daily, ["date"], keep=["laeq"], most=table_size(sites)[0])
     laeq_metric = code_lookup(t.code_map, "noise", "metric", "_m").where(F.col("_m") == "LAEQ")
     scale = bounded_broadcast(t.dim_metric.join(laeq_metric, "metric_id").select("scale_min", "scale_max"))
     lo, hi = scale_bounds("scale_min", "scale_max")
     # The one-row scale joins on a constant key (a broadcast equi-join).
-    out = daily.join(cells, ["date", "station_id"]).withColumn("_k", F.lit(1)).join(
-        scale.withColumn("_k", F.lit(1)), "_k", "left")
+    out = cells.withColumn("_k", F.lit(1)).join(scale.withColumn("_k", F.lit(1)), "_k", "left")
     return out.select("date", "station_id", "laeq", scale_color("laeq", lo, hi).alias("color"), "vertices")
 
 
